@@ -1,0 +1,71 @@
+"""Mergeable bottom-k sketch for approximate distinct counts.
+
+Each value is hashed with Spark's 64-bit xxhash.  A group's sketch is the set of its k
+smallest distinct hashes: exact while the group has fewer than k distinct values, and
+otherwise estimated as ``(k - 1) / u_k`` where ``u_k`` is the k-th smallest hash mapped
+to (0, 1] (relative standard error about ``1 / sqrt(k - 2)``).  The set of k smallest
+hashes does not depend on row order or partitioning, so neither does the estimate.
+
+The work is a two-phase aggregate, like Spark's own partial aggregation:
+
+1. ``mapInPandas`` keeps at most k hashes per group and task (vectorized pandas);
+2. partial sketches are merged in a fan-in level and then per group with
+   ``applyInPandas``; every merge input is bounded by ``fan_in * k`` hashes, so a hot
+   group never gathers its raw rows in one place.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _smallest(pdf: pd.DataFrame, groups: list[str], k: int) -> pd.DataFrame:
+    pdf = pdf.drop_duplicates(groups + ["_h"]).sort_values(groups + ["_h"])
+    return pdf.groupby(groups, dropna=False, sort=False).head(k)
+
+
+def _estimate(hashes: np.ndarray, k: int) -> int:
+    n = len(hashes)
+    if n < k:
+        return n
+    u = (float(hashes[k - 1]) + 2.0 ** 63 + 1.0) / 2.0 ** 64
+    return int(round((k - 1) / u))
+
+
+def approx_distinct(df: DataFrame, groups: list[str], value: str, k: int = 16384, fan_in: int = 64,
+                    out_col: str = "estimate") -> DataFrame:
+    """One row per group with ``out_col`` = estimated number of distinct non-null ``value``s."""
+    gfields = [df.schema[g] for g in groups]
+    part_schema = T.StructType(gfields + [T.StructField("_hs", T.ArrayType(T.LongType()))])
+    hashed = df.where(F.col(value).isNotNull()).select(*groups, F.xxhash64(F.col(value)).alias("_h"))
+
+    def partial(batches):
+        acc = None
+        for pdf in batches:
+            cur = _smallest(pdf, groups, k)
+            acc = cur if acc is None else _smallest(pd.concat([acc, cur], ignore_index=True), groups, k)
+        if acc is not None and len(acc):
+            out = acc.groupby(groups, dropna=False, sort=False)["_h"].agg(list).reset_index()
+            yield out[groups + ["_h"]].rename(columns={"_h": "_hs"})
+
+    def merge_lists(pdf: pd.DataFrame) -> np.ndarray:
+        flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["_hs"]])
+        return np.unique(flat)[:k]
+
+    def fan(key, pdf):
+        keys = dict(zip(groups + ["_fan"], key))
+        return pd.DataFrame({**{g: [keys[g]] for g in groups}, "_hs": [merge_lists(pdf).tolist()]})
+
+    def final(key, pdf):
+        keys = dict(zip(groups, key))
+        return pd.DataFrame({**{g: [keys[g]] for g in groups}, out_col: [_estimate(merge_lists(pdf), k)]})
+
+    partials = hashed.mapInPandas(partial, part_schema)
+    fanned = (partials.withColumn("_fan", F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(fan_in)))
+              .groupBy(*groups, "_fan").applyInPandas(fan, part_schema))
+    out_schema = T.StructType(gfields + [T.StructField(out_col, T.LongType())])
+    return fanned.groupBy(*groups).applyInPandas(final, out_schema)
