@@ -21,12 +21,13 @@ def side_value(side: DataFrame, agg: Column) -> Column:
     return side.agg(agg).scalar()
 
 
-def side_list(side: DataFrame, value: Column, max_rows: int = MAX_SIDE_ROWS) -> Column:
-    """All values of ``side`` as one array Column, after checking the side's row count."""
+def side_list(side: DataFrame, value: Column, max_rows: int = MAX_SIDE_ROWS, sort: bool = False) -> Column:
+    """All values of ``side`` as one array Column (ascending when ``sort``), after checking its row count."""
     n = side.count()
     if n > max_rows:
         raise ValueError(f"side input has {n} rows, above the {max_rows} rows allowed in every task")
-    return side.agg(F.collect_list(value)).scalar()
+    values = F.collect_list(value)
+    return side.agg(F.sort_array(values) if sort else values).scalar()
 
 
 def join_side(main: DataFrame, side: DataFrame, on, how: str = "inner", max_rows: int = MAX_SIDE_ROWS) -> DataFrame:
