@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import (ALPHA_SEPARATORS, UNICODE_SEPARATORS, WORD_SEPARATORS, code_points,
                                      java_utf16_length, report_line, split_tokens, utf8_bytes)
+from riverbed.operators.lifecycle import TaskFunction, apply_task_function
 from riverbed.operators.running import running_totals
 from riverbed.operators.sketches import approx_distinct
 from riverbed.operators.text import tokenize, words
@@ -311,3 +312,49 @@ def approx_distinct_words_per_file(spark: SparkSession, data_dir: str, k: int =
     toks = (corpus(spark, data_dir).select("file_name", F.explode(split_tokens("line")).alias("word"))
             .where(F.col("word") != ""))
     return approx_distinct(toks, ["file_name"], "word", k=k, out_col="words")
+
+
+LIFECYCLE_TOKENIZE_SQL = TOKENIZE_WORD_SQL
+
+TOKEN_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                             T.StructField("position", T.IntegerType()), T.StructField("token", T.StringType())])
+
+
+class LineTokenizer(TaskFunction):
+    """Per-row tokenizing user function (the same splitting rule as :func:`split_tokens`)."""
+
+    def __init__(self, separators: str = "[^A-Za-z0-9_]+"):
+        self.separators = separators
+
+    def setup(self) -> None:
+        import re
+        self.sep = re.compile(self.separators, re.ASCII)
+        self.trailing = re.compile("(?:" + self.separators + r")\Z", re.ASCII)
+
+    def start(self) -> None:
+        self.rows = 0
+
+    def tokens(self, line: str) -> list[str]:
+        if line == "":
+            return [""]
+        body = self.trailing.sub("", line)
+        return self.sep.split(body) if body else []
+
+    def process(self, batch: pd.DataFrame) -> pd.DataFrame:
+        out = {"file_name": [], "line_no": [], "position": [], "token": []}
+        for f, n, line in zip(batch["file_name"], batch["line_no"], batch["line"]):
+            for i, t in enumerate(self.tokens(line)):
+                out["file_name"].append(f)
+                out["line_no"].append(n)
+                out["position"].append(i)
+                out["token"].append(t)
+        self.rows += len(batch)
+        return pd.DataFrame(out)
+
+    def teardown(self) -> None:
+        self.sep = self.trailing = None
+
+
+def lifecycle_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens cut by a user function with per-task setup, start, finish and teardown."""
+    return apply_task_function(corpus(spark, data_dir), LineTokenizer, TOKEN_SCHEMA)
