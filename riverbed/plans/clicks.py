@@ -66,7 +66,7 @@ def running_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("click_id", "user_name", "ts", F.col("seen").cast("long"), "clicks_so_far")
 
 
-SESSIONS_SQL = """
+USER_SESSIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM user_clicks WHERE user_name IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS st
       FROM d WINDOW w AS (PARTITION BY user_name ORDER BY ts, click_id)),
@@ -85,7 +85,7 @@ def sessions(d: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
 
 
 CLICKS_PER_USER_SESSION_SQL = f"""
-SELECT user_name, session_start, last_ts + INTERVAL 5 MINUTE AS session_end, clicks, events FROM ({SESSIONS_SQL})
+SELECT user_name, session_start, last_ts + INTERVAL 5 MINUTE AS session_end, clicks, events FROM ({USER_SESSIONS_SQL})
 """
 
 
@@ -99,7 +99,7 @@ def clicks_per_user_session(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_SUMMARY_SQL = f"""
 SELECT user_name, count(*) AS sessions, CAST(sum(clicks) AS BIGINT) AS clicks,
        max(epoch(last_ts) - epoch(session_start)) AS longest, sum(events) / count(*) AS mean_events
-FROM ({SESSIONS_SQL}) GROUP BY user_name
+FROM ({USER_SESSIONS_SQL}) GROUP BY user_name
 """
 
 

@@ -18,7 +18,7 @@ from riverbed.sources.tables import distinct_by, read_table
 
 SOURCES = ["alpha", "beta", "gamma"]
 
-PAIRS_SQL = "(SELECT DISTINCT * FROM keyed_values)"
+DISTINCT_PAIRS_SQL = "(SELECT DISTINCT * FROM keyed_values)"
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ SELECT key,
   coalesce(list_sort(list(value ORDER BY value) FILTER (WHERE source = 'alpha'), 'ASC', 'NULLS LAST'), []) AS alpha,
   coalesce(list_sort(list(value ORDER BY value) FILTER (WHERE source = 'beta'), 'ASC', 'NULLS LAST'), []) AS beta,
   coalesce(list_sort(list(value ORDER BY value) FILTER (WHERE source = 'gamma'), 'ASC', 'NULLS LAST'), []) AS gamma
-FROM {PAIRS_SQL} GROUP BY key
+FROM {DISTINCT_PAIRS_SQL} GROUP BY key
 """
 
 
@@ -45,7 +45,7 @@ SELECT key,
   CAST(coalesce(sum(value) FILTER (WHERE source = 'alpha'), 0) AS BIGINT) AS alpha,
   CAST(coalesce(sum(value) FILTER (WHERE source = 'beta'), 0) AS BIGINT) AS beta,
   CAST(coalesce(sum(value) FILTER (WHERE source = 'gamma'), 0) AS BIGINT) AS gamma
-FROM {PAIRS_SQL} GROUP BY key
+FROM {DISTINCT_PAIRS_SQL} GROUP BY key
 """
 
 
@@ -61,7 +61,7 @@ def cogroup_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BRANCH_COGROUP_SQL = f"""
-WITH p AS (SELECT * FROM {PAIRS_SQL} WHERE key IS NOT NULL AND value IS NOT NULL),
+WITH p AS (SELECT * FROM {DISTINCT_PAIRS_SQL} WHERE key IS NOT NULL AND value IS NOT NULL),
 b1 AS (SELECT key, value FROM p WHERE source = 'alpha' AND value % 2 = 0),
 b2 AS (SELECT key, CAST(value AS BIGINT) * 2 AS value FROM p WHERE source = 'beta'),
 u AS (SELECT key, 1 AS br, value FROM b1 UNION ALL SELECT key, 2, value FROM b2)
@@ -88,7 +88,7 @@ def branch_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALUES_PER_KEY_SQL = f"""
-SELECT key, list_sort(list(value), 'ASC', 'NULLS LAST') AS vals FROM {PAIRS_SQL} GROUP BY key
+SELECT key, list_sort(list(value), 'ASC', 'NULLS LAST') AS vals FROM {DISTINCT_PAIRS_SQL} GROUP BY key
 """
 
 
@@ -99,7 +99,7 @@ def values_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUM_PER_SOURCE_KEY_SQL = f"""
-SELECT source, key, CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM {PAIRS_SQL} GROUP BY source, key
+SELECT source, key, CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM {DISTINCT_PAIRS_SQL} GROUP BY source, key
 """
 
 
@@ -108,7 +108,7 @@ def sum_per_source_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs(spark, data_dir).groupBy("source", "key").agg(_sum_where(F.lit(True)).alias("total"))
 
 
-PAIRS_PER_KEY_SQL = f"SELECT key, count(*) AS n FROM {PAIRS_SQL} GROUP BY key"
+PAIRS_PER_KEY_SQL = f"SELECT key, count(*) AS n FROM {DISTINCT_PAIRS_SQL} GROUP BY key"
 
 
 def pairs_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +117,9 @@ def pairs_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_PER_KEY_COMBINE_SQL = f"""
-SELECT 'key' AS scope, key, count(value) AS n, avg(value) AS mean FROM {PAIRS_SQL} GROUP BY key
+SELECT 'key' AS scope, key, count(value) AS n, avg(value) AS mean FROM {DISTINCT_PAIRS_SQL} GROUP BY key
 UNION ALL
-SELECT 'all', NULL, count(value), avg(value) FROM {PAIRS_SQL}
+SELECT 'all', NULL, count(value), avg(value) FROM {DISTINCT_PAIRS_SQL}
 """
 
 

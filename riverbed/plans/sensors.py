@@ -19,7 +19,7 @@ from riverbed.session import work_path
 from riverbed.sources.tables import distinct_by, read_table
 
 ERROR_CODE = -9999.0
-READINGS_SQL = "(SELECT DISTINCT * FROM sensor_readings)"
+DISTINCT_READINGS_SQL = "(SELECT DISTINCT * FROM sensor_readings)"
 
 
 def readings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def _out_of_range() -> F.Column:
 
 SENSOR_WINDOW_MEAN_SQL = f"""
 SELECT sensor_id, time_bucket(INTERVAL 10 SECOND, ts) AS window_start, avg(value) AS mean_value, count(*) AS readings
-FROM {READINGS_SQL} GROUP BY ALL
+FROM {DISTINCT_READINGS_SQL} GROUP BY ALL
 """
 
 
@@ -57,7 +57,7 @@ def sensor_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_READINGS_SQL = f"""
 WITH r AS (SELECT *, time_bucket(INTERVAL 10 SECOND, ts) AS window_start,
                   row_number() OVER (PARTITION BY sensor_id, time_bucket(INTERVAL 10 SECOND, ts) ORDER BY ts, reading_id) - 1 AS k
-           FROM {READINGS_SQL})
+           FROM {DISTINCT_READINGS_SQL})
 SELECT sensor_id, window_start, CAST(k // 3 AS INTEGER) AS batch_no,
        list(reading_id ORDER BY k) AS reading_ids, list(value ORDER BY k) AS "values"
 FROM r GROUP BY sensor_id, window_start, k // 3
@@ -102,7 +102,7 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TAGGED_READINGS_SQL = f"""
-WITH j AS (SELECT r.*, s.sensor_id AS known, s.min_valid, s.max_valid FROM {READINGS_SQL} r
+WITH j AS (SELECT r.*, s.sensor_id AS known, s.min_valid, s.max_valid FROM {DISTINCT_READINGS_SQL} r
            LEFT JOIN sensors s ON r.sensor_id = s.sensor_id),
 t AS (SELECT reading_id, sensor_id, ts, value, list_filter([
         CASE WHEN value IS NULL THEN 'missing' END,
@@ -125,9 +125,9 @@ def tagged_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 READINGS_VS_GLOBAL_MEAN_SQL = f"""
-SELECT reading_id, sensor_id, value, (SELECT avg(value) FROM {READINGS_SQL}) AS global_mean,
-       value - (SELECT avg(value) FROM {READINGS_SQL}) AS deviation
-FROM {READINGS_SQL}
+SELECT reading_id, sensor_id, value, (SELECT avg(value) FROM {DISTINCT_READINGS_SQL}) AS global_mean,
+       value - (SELECT avg(value) FROM {DISTINCT_READINGS_SQL}) AS deviation
+FROM {DISTINCT_READINGS_SQL}
 """
 
 
@@ -140,7 +140,7 @@ def readings_vs_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READINGS_WITH_SENSOR_SQL = f"""
 SELECT r.reading_id, r.sensor_id, r.ts, r.value, s.site, s.kind, s.unit, s.min_valid, s.max_valid
-FROM {READINGS_SQL} r JOIN sensors s ON r.sensor_id = s.sensor_id
+FROM {DISTINCT_READINGS_SQL} r JOIN sensors s ON r.sensor_id = s.sensor_id
 """
 
 
@@ -151,7 +151,7 @@ def readings_with_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_QUALITY_REPORT_SQL = f"""
-WITH j AS (SELECT r.value, s.site, s.kind, s.min_valid, s.max_valid FROM {READINGS_SQL} r JOIN sensors s USING (sensor_id)),
+WITH j AS (SELECT r.value, s.site, s.kind, s.min_valid, s.max_valid FROM {DISTINCT_READINGS_SQL} r JOIN sensors s USING (sensor_id)),
 c AS (SELECT site, kind,
         CASE WHEN value IS NULL THEN 'missing' WHEN value = -9999.0 THEN 'error_code'
              WHEN min_valid IS NOT NULL AND max_valid IS NOT NULL AND (value < min_valid OR value > max_valid)
@@ -180,7 +180,7 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATED_SENSOR_MEAN_SQL = f"""
-WITH j AS (SELECT r.*, s.sensor_id AS known, s.min_valid, s.max_valid FROM {READINGS_SQL} r
+WITH j AS (SELECT r.*, s.sensor_id AS known, s.min_valid, s.max_valid FROM {DISTINCT_READINGS_SQL} r
            LEFT JOIN sensors s ON r.sensor_id = s.sensor_id),
 v AS (SELECT sensor_id, time_bucket(INTERVAL 10 SECOND, ts) AS window_start, value,
         known IS NOT NULL AND value IS NOT NULL AND value <> -9999.0
@@ -222,7 +222,7 @@ SENSOR_RANGE_CHECK_SQL = f"""
 SELECT r.reading_id, r.sensor_id, r.value,
        CASE WHEN r.value IS NULL OR s.min_valid IS NULL OR s.max_valid IS NULL THEN NULL
             ELSE r.value >= s.min_valid AND r.value <= s.max_valid END AS in_range
-FROM {READINGS_SQL} r LEFT JOIN sensors s ON r.sensor_id = s.sensor_id
+FROM {DISTINCT_READINGS_SQL} r LEFT JOIN sensors s ON r.sensor_id = s.sensor_id
 """
 
 RANGE_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("sensor_id", T.StringType()),

@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options that round-trip every string exactly: no trimming on write, RFC 4180
-# quote doubling (so backslashes are plain characters), quoted empty strings kept
-# apart from nulls (an empty unquoted field), microsecond timestamps with offset.
+# CSV options that round-trip every string exactly: no trimming, RFC 4180 quote doubling
+# (so backslashes are plain characters), microsecond timestamps with offset.  A null is
+# written as an empty unquoted field and an empty string as a quoted "" (Spark's default).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
     "mode": "FAILFAST",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+# On read, the parser already turns an unquoted empty field into null; ``nullValue`` is set
+# to a lone NUL character so that a quoted "" stays the empty string instead of null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
 
@@ -33,11 +35,11 @@ def append_table(spark: SparkSession, df: DataFrame, table: str, location: str)
 
 
 def write_csv_records(df: DataFrame, path: str) -> None:
-    df.write.options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:

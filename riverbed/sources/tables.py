@@ -17,12 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` for tables whose repeated deliveries are exact copies.
+    """One row per ``key`` for tables whose rows equal in ``key`` are exact copies.
 
-    Hash-partitions on a near-unique id, so the shuffle is evenly spread however skewed
-    the other columns are.
+    Because copies are equal in every column, whole-row ``distinct`` gives the same rows as
+    de-duplicating on ``key``; it runs as a hash aggregate with map-side de-duplication
+    (``dropDuplicates`` on a key keeps other string columns with ``first`` and falls back
+    to a sort-based aggregate).  The shuffle is spread by the whole row, ``key`` included,
+    so it stays even however skewed the other columns are.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column of {df.columns}")
+    return df.distinct()
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,7 @@ from riverbed.operators.upsert import merge_latest, read_upserted
 from riverbed.plans.accounts import ACCOUNT_COLUMNS, typed
 from riverbed.plans.people import PEOPLE_COLUMNS, parsed_people
 from riverbed.session import work_path
+from riverbed.sources.paths import path_exists
 from riverbed.sources.sinks import append_table
 from riverbed.streaming.sources import (ACCOUNT_FEED_SCHEMA, CLICK_SCHEMA, CONTROL, LINE_SCHEMA, NUMBER_SCHEMA,
                                         PERSON_SCHEMA, READING_SCHEMA, drain, run_to_end, sink_rows, start,
@@ -51,10 +52,9 @@ def write_batches(out: str):
 
 def batch_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """Rows written by :func:`write_batches` (``batch_id`` included)."""
-    try:
+    if path_exists(spark, out):
         return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.createDataFrame([], schema + ", batch_id int")
 
 
 # -- element-wise streams -------------------------------------------------------------
@@ -118,11 +118,8 @@ def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
     """Append rows whose ``key`` is not in the Parquet folder ``path`` yet (idempotent on replay)."""
-    try:
-        seen = spark.read.parquet(path).select(key)
-        df = df.join(seen, key, "left_anti")
-    except Exception:
-        pass
+    if path_exists(spark, path):
+        df = df.join(spark.read.parquet(path).select(key), key, "left_anti")
     df.write.mode("append").parquet(path)
 
 

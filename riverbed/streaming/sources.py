@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.sources.paths import path_exists
+
 CONTROL = "_control"
 # Event time of the drain row: far beyond any event, yet inside the range pandas can hold
 # (stateful user functions see event times as pandas timestamps).
@@ -65,9 +67,7 @@ def with_control(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame
     """``stream`` plus the job's control rows, flagged by the ``_control`` column."""
     schema = stream.schema
     folder = control_folder(work)
-    try:
-        spark.read.schema(schema).parquet(folder).limit(0).collect()
-    except Exception:
+    if not path_exists(spark, folder):
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
     ctl = spark.readStream.schema(schema).parquet(folder).withColumn(CONTROL, F.lit(True))
     return stream.withColumn(CONTROL, F.lit(False)).unionByName(ctl)
