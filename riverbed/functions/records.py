@@ -7,7 +7,7 @@ cannot do.  All checks and casts stay in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,7 @@ ISO_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 DIGITS_TEXT = r"^[0-9]+\z"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+STRING_FIELDS = ("user", "name", "email", "city")
 
 
 def _kind(v: Column) -> Column:
@@ -39,77 +38,89 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def account_fields(payload: Column | str) -> Column:
-    """Struct of the typed account fields plus ``ok`` (the payload conforms).
+def _parse(df: DataFrame, payload: str, fields: tuple[str, ...]) -> DataFrame:
+    """Stage 1 parses the JSON once; stage 2 extracts the fields once; stage 3 their types.
 
-    Conforming: a JSON object whose ``account_id`` is a JSON integer that fits 64 bits;
-    ``age`` missing, null, a JSON integer or ASCII-digit text, within 32 bits;
-    ``updated_at`` text ``YYYY-MM-DDTHH:MM:SSZ`` (UTC) or epoch-second digits;
-    ``user``, ``name``, ``email`` and ``city`` missing, null or JSON strings.
+    Separate projections keep Spark from inlining (and so repeating) the parse into every
+    check that reads it.
     """
-    v = F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
-    is_obj = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-
-    acc = _field(v, "account_id")
-    acc_ok = F.coalesce(_kind(acc) == "BIGINT", F.lit(False))
-
-    age = _field(v, "age")
-    age_kind = _kind(age)
-    age_num = F.try_variant_get(age, "$", "bigint")
-    age_txt = F.try_variant_get(age, "$", "string")
-    age_val = (F.when(age_kind == "BIGINT", F.when(age_num.between(INT32_MIN, INT32_MAX), age_num.cast("int")))
-               .when(age_kind == "STRING", F.when(age_txt.rlike(DIGITS_TEXT), age_txt.try_cast("int"))))
-    age_absent = age.isNull() | (age_kind == "VOID")
-    age_ok = age_absent | age_val.isNotNull()
-
-    upd = _field(v, "updated_at")
-    upd_txt = F.when(_kind(upd) == "STRING", F.try_variant_get(upd, "$", "string"))
-    upd_ts = (F.when(upd_txt.rlike(ISO_UTC_TEXT), F.try_to_timestamp(upd_txt, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
-              .when(upd_txt.rlike(DIGITS_TEXT) & (F.length(upd_txt) <= 12),
-                    F.timestamp_seconds(upd_txt.try_cast("long"))))
-    upd_ok = upd_ts.isNotNull()
-
-    strings = {}
-    str_ok = F.lit(True)
-    for name in ("user", "name", "email", "city"):
-        f = _field(v, name)
-        k = _kind(f)
-        strings[name] = F.when(k == "STRING", F.try_variant_get(f, "$", "string"))
-        str_ok = str_ok & (f.isNull() | (k == "VOID") | (k == "STRING"))
-
-    ok = is_obj & acc_ok & F.coalesce(age_ok & upd_ok & str_ok, F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        F.try_variant_get(acc, "$", "bigint").alias("account_id"),
-        strings["user"].alias("user"), strings["name"].alias("name"), age_val.alias("age"),
-        strings["email"].alias("email"), strings["city"].alias("city"), upd_ts.alias("updated_at"))
-
+    v = df.withColumn("_v", F.try_parse_json(F.col(payload)))
+    f = v.withColumns({"_kind": _kind(F.col("_v")),
+                       **{f"_f_{n}": F.variant_get(F.col("_v"), f"$.{n}", "variant") for n in fields}})
+    return f.withColumns({f"_k_{n}": _kind(F.col(f"_f_{n}")) for n in fields})
 
-def account_user(payload: Column | str) -> Column:
-    """The ``user`` of a payload that is a JSON object with a JSON-string user, else null."""
-    v = F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
-    u = _field(v, "user")
-    return F.when(F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False)) & (_kind(u) == "STRING"),
-                  F.try_variant_get(u, "$", "string"))
 
+def _drop_temp(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_v") or c.startswith("_f_") or c.startswith("_k_")
+                     or c == "_kind"])
 
-def account_id_if_integer(payload: Column | str) -> Column:
-    """``account_id`` when it is a JSON integer (fits 64 bits), else null."""
-    v = F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
-    a = _field(v, "account_id")
-    return F.when(_kind(a) == "BIGINT", F.try_variant_get(a, "$", "bigint"))
 
+def with_account_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the typed account fields of ``payload`` and ``ok`` (the payload conforms).
 
-def person_fields(line: Column | str) -> Column:
-    """Struct ``ok, name, age, city`` of a ``name,age,city`` line.
+    Conforming: a JSON object whose ``account_id`` is a JSON integer that fits 64 bits;
+    ``age`` missing, null, a JSON integer or ASCII-digit text, within 32 bits;
+    ``updated_at`` text ``YYYY-MM-DDTHH:MM:SSZ`` (UTC) or epoch-second digits;
+    ``user``, ``name``, ``email`` and ``city`` missing, null or JSON strings.
+    """
+    d = _parse(df, payload, ("account_id", "age", "updated_at") + STRING_FIELDS)
+
+    def k(n: str) -> Column:
+        return F.col(f"_k_{n}")
+
+    def fv(n: str) -> Column:
+        return F.col(f"_f_{n}")
+
+    is_obj = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
+    acc_ok = F.coalesce(k("account_id") == "BIGINT", F.lit(False))
+
+    age_num = F.try_variant_get(fv("age"), "$", "bigint")
+    age_txt = F.try_variant_get(fv("age"), "$", "string")
+    age_val = (F.when(k("age") == "BIGINT", F.when(age_num.between(INT32_MIN, INT32_MAX), age_num.cast("int")))
+               .when(k("age") == "STRING", F.when(age_txt.rlike(DIGITS_TEXT), age_txt.try_cast("int"))))
+    d = d.withColumns({
+        "_v_upd": F.when(k("updated_at") == "STRING", F.try_variant_get(fv("updated_at"), "$", "string")),
+        "age": age_val,
+    })
+    upd = F.col("_v_upd")
+    d = d.withColumn("updated_at", F.when(upd.rlike(ISO_UTC_TEXT),
+                                          F.try_to_timestamp(upd, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+                     .when(upd.rlike(DIGITS_TEXT) & (F.length(upd) <= 12), F.timestamp_seconds(upd.try_cast("long"))))
+    age_ok = fv("age").isNull() | (k("age") == "VOID") | F.col("age").isNotNull()
+    str_ok = F.lit(True)
+    for n in STRING_FIELDS:
+        str_ok = str_ok & (fv(n).isNull() | (k(n) == "VOID") | (k(n) == "STRING"))
+    ok = is_obj & acc_ok & F.coalesce(age_ok & F.col("updated_at").isNotNull() & str_ok, F.lit(False))
+    d = d.withColumns({
+        "ok": ok,
+        "account_id": F.try_variant_get(fv("account_id"), "$", "bigint"),
+        **{n: F.when(k(n) == "STRING", F.try_variant_get(fv(n), "$", "string")) for n in STRING_FIELDS},
+    })
+    return _drop_temp(d)
+
+
+def with_account_identity(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``user`` (when a JSON string) and ``account_id`` (when a JSON integer) of object payloads."""
+    d = _parse(df, payload, ("user", "account_id"))
+    is_obj = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
+    d = d.withColumns({
+        "user": F.when(is_obj & (F.col("_k_user") == "STRING"), F.try_variant_get(F.col("_f_user"), "$", "string")),
+        "account_id": F.when(is_obj & (F.col("_k_account_id") == "BIGINT"),
+                             F.try_variant_get(F.col("_f_account_id"), "$", "bigint")),
+    })
+    return _drop_temp(d)
+
+
+def with_person_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``ok, name, age, city`` of a ``name,age,city`` line.
 
     The line is split at every comma (quotes mean nothing) after dropping trailing
     empty fields; it conforms when at least three fields remain and the second is an
     integer (:func:`parse_int32`).  Fields after the third are ignored; name and city
     are kept exactly as written.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    fields = F.split(F.regexp_replace(c, r",+\z", ""), ",", -1)
-    age = F.when(F.size(fields) >= 3, parse_int32(F.get(fields, 1)))
-    return F.struct(age.isNotNull().alias("ok"), F.get(fields, 0).alias("name"), age.alias("age"),
-                    F.get(fields, 2).alias("city"))
+    d = df.withColumn("_f_fields", F.split(F.regexp_replace(F.col(line), r",+\z", ""), ",", -1))
+    fields = F.col("_f_fields")
+    d = d.withColumn("age", F.when(F.size(fields) >= 3, parse_int32(F.get(fields, 1))))
+    d = d.withColumns({"ok": F.col("age").isNotNull(), "name": F.get(fields, 0), "city": F.get(fields, 2)})
+    return _drop_temp(d)

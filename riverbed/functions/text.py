@@ -35,10 +35,9 @@ def _col(c: Column | str) -> Column:
 def split_tokens(line: Column | str, separators: str = WORD_SEPARATORS) -> Column:
     """Array of the tokens of ``line`` under the splitting rule in the module docstring."""
     line = _col(line)
-    body = F.regexp_replace(line, separators + r"\z", "")
     return (F.when(line == "", F.array(F.lit("")))
-            .when(body == "", F.array().cast("array<string>"))
-            .otherwise(F.split(body, separators, -1)))
+            .when(line.rlike("^(?:" + separators + r")\z"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(line, separators + r"\z", ""), separators, -1)))
 
 
 def java_utf16_length(s: Column | str) -> Column:

@@ -2,11 +2,12 @@
 
 Spark's grouped pandas aggregates see a whole group at once and have no partial phase,
 so a hot key would be gathered into one task.  Here a :class:`Combiner` describes an
-accumulator as a few numeric columns:
+accumulator as a few columns and four vectorized steps over pandas frames:
 
-1. ``mapInPandas`` adds each task's rows into one accumulator per key (vectorized);
-2. accumulators are merged per key with ``applyInPandas`` - a key receives at most one
-   row per input task - and ``extract`` turns the merged accumulator into the result.
+1. ``mapInPandas`` adds each task's rows into one accumulator row per key;
+2. accumulators are hash-partitioned by key - a key receives at most one row per input
+   task - merged per key and turned into results by ``extract``, again one pandas call
+   per task rather than one per key.
 
 A global aggregate is the same with a constant key; it also merges the initial
 accumulator, so empty input still gives one row.
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 
 class Combiner:
-    """Base class: subclasses define the accumulator columns and the four steps."""
+    """Base class: accumulator and result columns plus the four steps, all on pandas frames."""
 
     #: accumulator columns and their Spark types
     accumulator: dict[str, T.DataType] = {}
@@ -29,16 +30,19 @@ class Combiner:
     result: dict[str, T.DataType] = {}
 
     def create(self) -> dict:
+        """The initial (empty) accumulator."""
         raise NotImplementedError
 
-    def add(self, values: pd.Series, keys: pd.DataFrame) -> pd.DataFrame:
-        """Accumulators per key for a batch of inputs (``keys`` columns plus accumulator columns)."""
+    def add(self, frame: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
+        """One accumulator row per key of ``frame`` (key columns plus accumulator columns)."""
         raise NotImplementedError
 
-    def merge(self, accs: pd.DataFrame) -> dict:
+    def merge(self, accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        """Merge accumulator rows with equal keys into one."""
         raise NotImplementedError
 
-    def extract(self, acc: dict) -> dict:
+    def extract(self, accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        """Result columns (with the key columns) from merged accumulators."""
         raise NotImplementedError
 
 
@@ -51,60 +55,75 @@ class MeanCombiner(Combiner):
     def create(self) -> dict:
         return {"n": 0, "total": 0.0}
 
-    def add(self, values: pd.Series, keys: pd.DataFrame) -> pd.DataFrame:
-        frame = keys.assign(_v=values.astype("float64"))
-        g = frame.groupby(list(keys.columns), dropna=False, sort=False)["_v"]
+    def add(self, frame: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
+        g = frame.assign(_v=frame[value].astype("float64")).groupby(keys, dropna=False, sort=False)["_v"]
         return g.agg(n="count", total="sum").reset_index()
 
-    def merge(self, accs: pd.DataFrame) -> dict:
-        return {"n": int(accs["n"].sum()), "total": float(accs["total"].sum())}
+    def merge(self, accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        return accs.groupby(keys, dropna=False, sort=False)[["n", "total"]].sum().reset_index()
 
-    def extract(self, acc: dict) -> dict:
-        return {"n": acc["n"], "mean": acc["total"] / acc["n"] if acc["n"] else None}
+    def extract(self, accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        n = accs["n"].astype("int64")
+        mean = (accs["total"] / n.where(n > 0)).astype("float64")
+        return accs[keys].assign(n=n, mean=mean)
+
+
+def _schema(fields, cols: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType(list(fields) + [T.StructField(c, t) for c, t in cols.items()])
 
 
 def combine_per_key(df: DataFrame, keys: list[str], value: str, combiner: Combiner) -> DataFrame:
     """Apply ``combiner`` to ``value`` per key: one row per key with the result columns."""
     kfields = [df.schema[k] for k in keys]
-    acc_schema = T.StructType(kfields + [T.StructField(c, t) for c, t in combiner.accumulator.items()])
-    out_schema = T.StructType(kfields + [T.StructField(c, t) for c, t in combiner.result.items()])
-    acc_cols = list(combiner.accumulator)
+    acc_schema = _schema(kfields, combiner.accumulator)
+    out_schema = _schema(kfields, combiner.result)
+    acc_cols = keys + list(combiner.accumulator)
 
     def partial(batches):
-        parts = [combiner.add(pdf[value], pdf[keys]) for pdf in batches if len(pdf)]
-        if not parts:
-            return
-        accs = pd.concat(parts, ignore_index=True)
-        merged = [{**dict(zip(keys, k if isinstance(k, tuple) else (k,))), **combiner.merge(g)}
-                  for k, g in accs.groupby(keys, dropna=False, sort=False)]
-        yield pd.DataFrame(merged, columns=keys + acc_cols)
-
-    def final(key, pdf):
-        res = combiner.extract(combiner.merge(pdf[acc_cols]))
-        return pd.DataFrame([{**dict(zip(keys, key)), **res}], columns=keys + list(combiner.result))
+        parts = [combiner.add(pdf, keys, value) for pdf in batches if len(pdf)]
+        if parts:
+            yield combiner.merge(pd.concat(parts, ignore_index=True), keys)[acc_cols]
+
+    def final(batches):
+        parts = [pdf for pdf in batches if len(pdf)]
+        if parts:
+            merged = combiner.merge(pd.concat(parts, ignore_index=True), keys)
+            yield combiner.extract(merged, keys)[keys + list(combiner.result)]
 
     accs = df.select(*keys, value).mapInPandas(partial, acc_schema)
-    return accs.groupBy(*keys).applyInPandas(final, out_schema)
+    return accs.repartition(*keys).mapInPandas(final, out_schema)
 
 
 def combine_globally(df: DataFrame, value: str, combiner: Combiner) -> DataFrame:
     """Apply ``combiner`` to all rows: exactly one row, also for empty input."""
     spark = df.sparkSession
-    keyed = df.select(F.lit(0).alias("_g"), value)
-    acc_schema = T.StructType([T.StructField("_g", T.IntegerType(), False)] +
-                              [T.StructField(c, t) for c, t in combiner.accumulator.items()])
+    g = T.StructField("_g", T.IntegerType(), False)
+    acc_schema = _schema([g], combiner.accumulator)
     init = spark.createDataFrame([{"_g": 0, **combiner.create()}], acc_schema)
-    acc_cols = list(combiner.accumulator)
+    accs = combine_per_key(df.select(F.lit(0).alias("_g"), value), ["_g"], value, _Partial(combiner))
+    out_schema = _schema([], combiner.result)
 
-    def partial(batches):
-        parts = [combiner.add(pdf[value], pdf[["_g"]]) for pdf in batches if len(pdf)]
-        if parts:
-            accs = pd.concat(parts, ignore_index=True)
-            yield pd.DataFrame([{"_g": 0, **combiner.merge(accs)}], columns=["_g"] + acc_cols)
+    def final(batches):
+        parts = [pdf for pdf in batches if len(pdf)]
+        merged = combiner.merge(pd.concat(parts, ignore_index=True), ["_g"])
+        yield combiner.extract(merged, ["_g"])[list(combiner.result)]
+
+    return accs.unionByName(init).coalesce(1).mapInPandas(final, out_schema)
+
+
+class _Partial(Combiner):
+    """A combiner whose result is its merged accumulator (for a further merge)."""
+
+    def __init__(self, inner: Combiner):
+        self.inner = inner
+        self.accumulator = inner.accumulator
+        self.result = inner.accumulator
+
+    def add(self, frame, keys, value):
+        return self.inner.add(frame, keys, value)
 
-    def final(key, pdf):
-        return pd.DataFrame([combiner.extract(combiner.merge(pdf[acc_cols]))], columns=list(combiner.result))
+    def merge(self, accs, keys):
+        return self.inner.merge(accs, keys)
 
-    out_schema = T.StructType([T.StructField(c, t) for c, t in combiner.result.items()])
-    accs = keyed.mapInPandas(partial, acc_schema).unionByName(init)
-    return accs.groupBy("_g").applyInPandas(final, out_schema)
+    def extract(self, accs, keys):
+        return accs

@@ -1,6 +1,6 @@
 """Jobs over ``account_feed`` (record_id, received_at, payload JSON): conform, quarantine, upsert.
 
-Payloads are typed by :func:`riverbed.functions.records.account_fields` against the
+Payloads are typed by :func:`riverbed.functions.records.with_account_fields` against the
 declared :data:`~riverbed.functions.records.ACCOUNT_SCHEMA`; nothing is inferred.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.functions.records import ACCOUNT_SCHEMA, account_fields
+from riverbed.functions.records import ACCOUNT_SCHEMA, with_account_fields
 from riverbed.operators.upsert import merge_latest, read_upserted
 from riverbed.session import work_path
 from riverbed.sources.sinks import read_csv_records, read_json_records, write_csv_records, write_json_records
@@ -57,8 +57,7 @@ def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed(feed: DataFrame) -> DataFrame:
-    return feed.select("record_id", "received_at", "payload", account_fields("payload").alias("a")).select(
-        "record_id", "received_at", "payload", "a.*")
+    return with_account_fields(feed.select("record_id", "received_at", "payload"), "payload")
 
 
 def conformed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.records import account_id_if_integer, account_user
+from riverbed.functions.records import with_account_identity
 from riverbed.operators.routing import random_part, write_outputs
 from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import assign_sessions
@@ -189,8 +189,8 @@ WHERE user_name IN ({ACCOUNT_USERS_SQL})
 
 def account_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ``user`` strings of account payloads."""
-    feed = read_table(spark, data_dir, "account_feed", ["payload"])
-    return feed.select(account_user("payload").alias("user_name")).where(F.col("user_name").isNotNull()).distinct()
+    feed = with_account_identity(read_table(spark, data_dir, "account_feed", ["payload"]))
+    return feed.select(F.col("user").alias("user_name")).where(F.col("user_name").isNotNull()).distinct()
 
 
 def clicks_of_account_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def user_accounts_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_name", F.lit(1).alias("_click"), F.col("clicks").cast("long").alias("clicks"),
         F.lit(None).cast("long").alias("account_id"))
     feed = distinct_by(read_table(spark, data_dir, "account_feed", ["record_id", "payload"]), "record_id")
-    a = (feed.select(account_user("payload").alias("user_name"), account_id_if_integer("payload").alias("account_id"))
+    a = (with_account_identity(feed).select(F.col("user").alias("user_name"), "account_id")
          .where(F.col("user_name").isNotNull() & F.col("account_id").isNotNull())
          .select("user_name", F.lit(0).alias("_click"), F.lit(None).cast("long").alias("clicks"), "account_id"))
     return c.unionByName(a).groupBy("user_name").agg(

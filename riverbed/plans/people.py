@@ -1,6 +1,6 @@
 """Jobs over ``person_lines`` (line_id, file_name, line): ingest ``name,age,city`` uploads.
 
-Valid lines (see :func:`riverbed.functions.records.person_fields`) become typed people
+Valid lines (see :func:`riverbed.functions.records.with_person_fields`) become typed people
 rows; the others go to a quarantine output.  Repeated deliveries share a line_id and
 count once.
 """
@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.records import person_fields
+from riverbed.functions.records import with_person_fields
 from riverbed.functions.text import code_points
 from riverbed.operators.routing import split_valid
 from riverbed.session import work_path
@@ -34,8 +34,8 @@ SELECT line_id, name, age, city FROM p WHERE age IS NOT NULL
 
 def parsed_people(lines: DataFrame) -> DataFrame:
     """``line_id, file_name, line, ok, name, age, city`` for every line."""
-    return lines.select("line_id", "file_name", "line", person_fields("line").alias("f")).select(
-        "line_id", "file_name", "line", "f.*")
+    return with_person_fields(lines.select("line_id", "file_name", "line"), "line").select(
+        "line_id", "file_name", "line", "ok", "name", "age", "city")
 
 
 def valid_people(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -292,27 +292,50 @@ def stream_processing_time_trigger(spark: SparkSession, data_dir: str, out_dir:
 # -- custom state ---------------------------------------------------------------------
 
 COUNT_EVERY = 3
+WINDOW_MS = 60_000
+COUNT_OUTPUT = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("window_ms", T.LongType()),
+                             T.StructField("seen", T.LongType())])
+COUNT_STATE = T.StructType([T.StructField("windows", T.ArrayType(T.LongType())),
+                            T.StructField("counts", T.ArrayType(T.LongType()))])
 
 
 def _count_emitter(every: int, allowance_ms: int):
+    """State per user: the open minute windows and their counts.
+
+    Each call adds the batch's rows per window, emits every multiple of ``every`` a window
+    crosses, and flushes (emits the count when it is not a multiple) and forgets windows
+    whose end plus the allowance is behind the watermark.  The event-time timeout wakes
+    the user up when its oldest open window is due, so windows close without new rows.
+    """
     def emit(key, batches, state):
-        control, user, window_ms = key
+        control, user = key
         if control:
             return
-        if state.hasTimedOut:
-            (c,) = state.get
+        open_ = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        marks_w, marks_c = [], []
+        if not state.hasTimedOut:
+            frame = pd.concat(list(batches), ignore_index=True)
+            for w, n in frame.groupby("window_ms").size().items():
+                c = open_.get(int(w), 0)
+                for m in range((c // every + 1) * every, c + int(n) + 1, every):
+                    marks_w.append(int(w))
+                    marks_c.append(m)
+                open_[int(w)] = c + int(n)
+        watermark = state.getCurrentWatermarkMs()
+        for w in sorted(open_):
+            if w + WINDOW_MS + allowance_ms <= watermark:
+                c = open_.pop(w)
+                if c % every:
+                    marks_w.append(w)
+                    marks_c.append(c)
+        if open_:
+            ws = sorted(open_)
+            state.update((ws, [open_[w] for w in ws]))
+            state.setTimeoutTimestamp(ws[0] + WINDOW_MS + allowance_ms)
+        else:
             state.remove()
-            if c % every:
-                yield pd.DataFrame({"user_name": [user], "window_ms": [window_ms], "seen": [c]})
-            return
-        c = state.get[0] if state.exists else 0
-        n = c + sum(len(b) for b in batches)
-        marks = list(range((c // every + 1) * every, n + 1, every))
-        state.update((n,))
-        state.setTimeoutTimestamp(int(window_ms) + 60_000 + allowance_ms)
-        if marks:
-            yield pd.DataFrame({"user_name": [user] * len(marks), "window_ms": [window_ms] * len(marks),
-                                "seen": marks})
+        if marks_w:
+            yield pd.DataFrame({"user_name": [user] * len(marks_w), "window_ms": marks_w, "seen": marks_c})
     return emit
 
 
@@ -320,16 +343,13 @@ def start_count_trigger(spark: SparkSession, source: str, work: str, glob: str |
                         every: int = COUNT_EVERY):
     s = _user_clicks(spark, source, work, glob).withWatermark("ts", ALLOWANCE)
     keyed = s.select(CONTROL, "user_name", "ts", F.unix_millis(F.window("ts", "1 minute").start).alias("window_ms"))
-    out = keyed.groupBy(CONTROL, "user_name", "window_ms").applyInPandasWithState(
-        _count_emitter(every, ALLOWANCE_MS),
-        T.StructType([T.StructField("user_name", T.StringType()), T.StructField("window_ms", T.LongType()),
-                      T.StructField("seen", T.LongType())]),
-        T.StructType([T.StructField("count", T.LongType())]), "append", GroupStateTimeout.EventTimeTimeout)
+    out = keyed.groupBy(CONTROL, "user_name").applyInPandasWithState(
+        _count_emitter(every, ALLOWANCE_MS), COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return start(out, work)
 
 
 def stream_count_trigger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A user's minute-window count emitted each time it gathers three more events; the rest at the end."""
+    """A user's minute-window count emitted each time it gathers three more events; the rest when it closes."""
     work = out_dir or work_path(spark, "stream_count_trigger")
     run_to_end(start_count_trigger(spark, data_dir, work, "user_clicks.parquet"))
     drain(spark, work, CLICK_SCHEMA)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_int32
-from riverbed.functions.records import ACCOUNT_SCHEMA, account_fields, person_fields
+from riverbed.functions.records import ACCOUNT_SCHEMA, with_account_fields, with_person_fields
 from riverbed.plans import encoded
 from riverbed.sources.sinks import (append_table, read_csv_records, read_json_records, write_csv_records,
                                     write_json_records)
@@ -26,8 +26,8 @@ def test_parse_int32(spark):
 def test_person_lines(spark):
     lines = ["Ana,30,Rio", "Bo,4,Oslo,x", "Cy,z,Rome", "Di,5,", "", "name,age,city", " Ed , -3 ,São Paulo,,",
              "Fa;1;X", '"Gi,Jo",3,K', "Hu,1.5,Y"]
-    got = [tuple(r) for r in spark.createDataFrame([(v,) for v in lines], "line string").select(
-        person_fields("line").alias("p")).select("p.*").collect()]
+    got = [tuple(r) for r in with_person_fields(spark.createDataFrame([(v,) for v in lines], "line string")).select(
+        "ok", "name", "age", "city").collect()]
     assert got[0] == (True, "Ana", 30, "Rio") and got[1] == (True, "Bo", 4, "Oslo")
     assert got[6] == (True, " Ed ", -3, "São Paulo")
     assert [g[0] for g in got] == [True, True, False, False, False, False, True, False, False, False]
@@ -48,8 +48,7 @@ def test_account_payloads(spark):
         '',
         '[1, 2]',
     ]
-    rows = spark.createDataFrame([(p,) for p in payloads], "p string").select(
-        account_fields("p").alias("a")).select("a.*").collect()
+    rows = with_account_fields(spark.createDataFrame([(p,) for p in payloads], "p string"), "p").collect()
     assert [r.ok for r in rows] == [True, True] + [False] * 9
     assert rows[0].name == "Jâ" and rows[0].age == 12
     assert rows[0].updated_at.replace(tzinfo=None) == dt.datetime(2026, 3, 5, 10, 0, 0)
