@@ -7,8 +7,11 @@ own folder in a single write (the input is computed once, not once per output).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def with_partition_index(df: DataFrame, n: int, index: Column, col: str = "partition") -> DataFrame:
@@ -47,3 +50,21 @@ def write_outputs(df: DataFrame, col: str, path: str, fmt: str = "parquet") -> s
     """Write each routing value to its own ``col=value`` folder under ``path`` in one pass."""
     df.write.partitionBy(col).format(fmt).save(path)
     return path
+
+
+def flatten(dfs: list[DataFrame]) -> DataFrame:
+    """Bag union of same-typed inputs (duplicates kept), matched by column name."""
+    return reduce(DataFrame.unionByName, dfs)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Map ``df`` onto the declared fields of ``schema``: by name, cast to the declared types.
+
+    Fails before any data is read when a declared field is missing; extra columns are
+    dropped.  Values that do not convert become null (``try_cast``), so callers can route
+    them with :func:`split_valid`.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} of the declared schema are missing from {df.columns}")
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -21,6 +21,11 @@ def decode_utf8(df: DataFrame, payload: str = "payload") -> DataFrame:
     return df.withColumns({"status": status, "text": text, "bytes": F.octet_length(p).cast("int")})
 
 
+def encode_utf8(df: DataFrame, text: str = "text", out: str = "payload") -> DataFrame:
+    """Add the UTF-8 bytes of string column ``text`` (the inverse of :func:`decode_utf8` for valid rows)."""
+    return df.withColumn(out, F.encode(F.col(text), "UTF-8"))
+
+
 def encoded_lines_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decoded lines with their status; invalid rows are also written, raw bytes included, to quarantine."""
     out = out_dir or work_path(spark, "encoded_lines_decode")

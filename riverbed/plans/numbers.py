@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_int32
-from riverbed.operators.routing import with_partition_index, write_outputs
+from riverbed.operators.routing import flatten, with_partition_index, write_outputs
 from riverbed.operators.side_inputs import side_list, side_value
 from riverbed.session import work_path
-from riverbed.sources.tables import distinct_by, read_table
+from riverbed.sources.tables import distinct_by, literal_table, read_table
 
 # Reference SQL (DuckDB) for the parsed messages shared by the number jobs.
 PARSED_SQL = """
@@ -115,7 +115,7 @@ def scale_and_total(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = p.select(F.lit("scaled").alias("kind"), (F.col("x").cast("double") * 30.0 / 5.0).alias("value"))
     total = p.agg(F.coalesce(F.sum(F.col("x").cast("decimal(38,0)")), F.lit(0)).alias("s")).select(
         F.lit("total").alias("kind"), (F.col("s") * 6).cast("double").alias("value"))
-    return scaled.unionByName(total)
+    return flatten([scaled, total])
 
 
 PARTITION_EVEN_ODD_SQL = f"""
@@ -159,7 +159,7 @@ LITERAL_SIDE = [7, 7, 7, 7, 7]
 
 def literal_side_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number plus the total of a literal side list created in the job."""
-    side = spark.createDataFrame([(v,) for v in LITERAL_SIDE], "v int")
+    side = literal_table(spark, [(v,) for v in LITERAL_SIDE], "v int")
     s = side_value(side, F.coalesce(F.sum(F.col("v").cast("long")), F.lit(0).cast("long")))
     return parsed_numbers(spark, data_dir).select("msg_id", F.col("x").alias("value"),
                                                   (F.col("x").cast("long") + s).alias("result"))

@@ -19,6 +19,7 @@ from riverbed.operators.running import running_totals
 from riverbed.operators.sketches import approx_distinct
 from riverbed.operators.text import tokenize, words
 from riverbed.session import work_path
+from riverbed.sources.sinks import write_headerless_csv, write_lines
 from riverbed.sources.tables import read_table
 
 CORPUS = "corpus_lines"
@@ -104,8 +105,8 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple
     observed.where(~m).select("word", "n").write.mode("errorifexists").parquet(counts_path)
     stages = {k: int(v) for k, v in obs.get.items()}
     counts = spark.read.parquet(counts_path)
-    counts.write.csv(f"{out_dir}/csv", emptyValue="", header=False)
-    counts.select(report_line("word", "n").alias("line")).write.text(f"{out_dir}/report")
+    write_headerless_csv(counts, f"{out_dir}/csv")
+    write_lines(counts.select(report_line("word", "n").alias("line")), "line", f"{out_dir}/report")
     return counts, stages
 
 
@@ -147,8 +148,7 @@ SELECT word || ': ' || CAST(n AS VARCHAR) AS line FROM ({WORD_COUNT_SQL})
 def word_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``word: n`` report lines, written as text files and read back."""
     out = out_dir or work_path(spark, "word_report_lines")
-    (count_words(corpus(spark, data_dir)).select(report_line("word", "n").alias("line"))
-     .write.text(out))
+    write_lines(count_words(corpus(spark, data_dir)).select(report_line("word", "n").alias("line")), "line", out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 

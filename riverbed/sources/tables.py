@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def literal_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small literal table built in the job (lookup lists, constants); never for bulk data."""
+    return spark.createDataFrame(rows, schema)
+
+
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for tables whose rows equal in ``key`` are exact copies.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.cogroup import cogroup_lists, cogroup_reduce, tag_union
 from riverbed.operators.combine import MeanCombiner, combine_globally, combine_per_key
-from riverbed.operators.routing import outputs, random_part, split_valid, with_partition_index, with_tags
+from riverbed.operators.routing import (conform, flatten, outputs, random_part, split_valid, with_partition_index,
+                                       with_tags)
 from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import assign_sessions
 from riverbed.operators.side_inputs import join_side, side_list, side_value
@@ -165,3 +166,22 @@ def test_merge_latest_is_idempotent_and_order_free(spark, scratch):
     b = read_upserted(spark, scratch + "/b").select("k", "v", "t", "r").collect()
     assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b) == [(1, "d", 20, 4), (2, "c", 5, 3),
                                                                           (3, None, 1, 5)]
+
+
+def test_flatten_keeps_duplicates_and_conform_casts(spark):
+    a = spark.createDataFrame([(1, "x")], "v int, s string")
+    b = spark.createDataFrame([("y", 1), ("z", 2)], "s string, v int")
+    assert sorted(tuple(r) for r in flatten([a, b, a]).collect()) == [(1, "x"), (1, "x"), (1, "y"), (2, "z")]
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    raw = spark.createDataFrame([("Ana", "30", "extra"), ("Bo", "x", None)], "name string, age string, more string")
+    assert [tuple(r) for r in conform(raw, schema).collect()] == [("Ana", 30), ("Bo", None)]
+    with pytest.raises(ValueError):
+        conform(raw.drop("age"), schema)
+
+
+def test_utf8_encode_round_trip(spark):
+    from riverbed.plans.encoded import decode_utf8, encode_utf8
+    df = spark.createDataFrame([(1, "ficção 😀"), (2, "")], "line_id long, text string")
+    back = decode_utf8(encode_utf8(df).select("line_id", "payload")).orderBy("line_id").collect()
+    assert [(r.status, r.text) for r in back] == [("valid", "ficção 😀"), ("valid", "")]
