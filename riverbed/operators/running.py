@@ -38,10 +38,11 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
     for out, c in sums.items():
         local = local.withColumn(f"_s_local_{out}",
                                  F.coalesce(F.sum(F.col(c).cast("long")).over(upto), F.lit(0).cast("long")))
-    per_block = d.groupBy(*kb).agg(
-        F.count(F.lit(1)).alias("_n_block"),
-        *[F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0).cast("long")).alias(f"_s_block_{out}")
-          for out, c in sums.items()])
+    # block totals are read off each block's last numbered row: the numbered rows are
+    # already partitioned by (key, block), so the input is shuffled once for both uses
+    per_block = local.groupBy(*kb).agg(
+        F.max("_n_local").alias("_n_block"),
+        *[F.max_by(f"_s_local_{out}", "_n_local").alias(f"_s_block_{out}") for out in sums])
     before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast("long")
     offsets = per_block.select(

@@ -234,3 +234,34 @@ def user_accounts_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.unionByName(a).groupBy("user_name").agg(
         F.count_if(F.col("_click") == 1).alias("events"), _sum_clicks().alias("clicks"),
         F.array_sort(F.collect_set("account_id")).alias("account_ids"))
+
+
+CLICK_LATENESS_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT click_id, ts, arrival_ts FROM user_clicks),
+l AS (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, epoch(arrival_ts) - epoch(ts) AS delay FROM d)
+SELECT window_start, count(*) AS events,
+       count(*) FILTER (WHERE delay <= 60) AS on_time,
+       count(*) FILTER (WHERE delay > 60 AND delay <= 3600) AS within_hour,
+       count(*) FILTER (WHERE delay > 3600 AND delay <= 172800) AS within_two_days,
+       count(*) FILTER (WHERE delay > 172800) AS later,
+       max(delay) AS max_delay_seconds
+FROM l GROUP BY window_start
+"""
+
+
+def click_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time hour: how late distinct clicks arrive (up to a minute, an hour, two days, later).
+
+    This is the measurement behind a stream's lateness tolerance: the share of rows a
+    watermark delay would keep.
+    """
+    d = clicks(spark, data_dir, ["click_id", "ts", "arrival_ts"])
+    delay = (F.unix_micros("arrival_ts") - F.unix_micros("ts")) / F.lit(1e6)
+    return d.withColumn("_d", delay).groupBy(F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_d") <= 60).alias("on_time"),
+        F.count_if((F.col("_d") > 60) & (F.col("_d") <= 3600)).alias("within_hour"),
+        F.count_if((F.col("_d") > 3600) & (F.col("_d") <= 172800)).alias("within_two_days"),
+        F.count_if(F.col("_d") > 172800).alias("later"),
+        F.max("_d").cast("double").alias("max_delay_seconds")).select(
+        F.col("w.start").alias("window_start"), "events", "on_time", "within_hour", "within_two_days", "later",
+        "max_delay_seconds")

@@ -131,3 +131,20 @@ def mean_per_key_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = combine_globally(p, "value", MeanCombiner()).select(
         F.lit("all").alias("scope"), F.lit(None).cast("string").alias("key"), "n", "mean")
     return per_key.unionByName(overall)
+
+
+SOURCE_KEY_OVERLAP_SQL = f"""
+WITH k AS (SELECT key, array_to_string(list_sort(list(DISTINCT source)), '+') AS sources, count(*) AS pairs
+           FROM {DISTINCT_PAIRS_SQL} GROUP BY key)
+SELECT sources, count(*) AS keys, CAST(sum(pairs) AS BIGINT) AS pairs FROM k GROUP BY sources
+"""
+
+
+def source_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each combination of sources (e.g. ``alpha+beta``): how many keys occur in exactly those, and their pairs.
+
+    A co-group summary: one partially aggregated pass per key, then a tiny second aggregate.
+    """
+    per_key = pairs(spark, data_dir).groupBy("key").agg(
+        F.concat_ws("+", F.array_sort(F.collect_set("source"))).alias("sources"), F.count(F.lit(1)).alias("pairs"))
+    return per_key.groupBy("sources").agg(F.count(F.lit(1)).alias("keys"), F.sum("pairs").cast("long").alias("pairs"))

@@ -91,9 +91,11 @@ def people_by_city_folders(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = out_dir or work_path(spark, "people_by_city_folders")
     rows = valid_people(spark, data_dir)
-    # rebalance: rows of a city meet in few tasks (few files per folder); adaptive
-    # execution splits a hot city over several tasks instead of one.
-    rows.withColumn("city_value", F.col("city")).hint("rebalance", "city").write.partitionBy("city").parquet(out)
+    # rebalance: rows of a city meet in few tasks (few files per folder), over as many
+    # tasks as the cluster runs at once; adaptive execution splits a hot city.
+    tasks = spark.sparkContext.defaultParallelism
+    (rows.withColumn("city_value", F.col("city")).hint("rebalance", tasks, "city")
+     .write.partitionBy("city").parquet(out))
     back = spark.read.schema("line_id bigint, name string, age int, city_value string, city string").parquet(out)
     return back.select("line_id", "name", "age", F.col("city_value").alias("city"))
 
@@ -139,3 +141,16 @@ SELECT line_id, name, CAST(length(name) AS INTEGER) AS length FROM ({VALID_PEOPL
 def name_lengths_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid people whose name has an even number of code points."""
     return valid_people(spark, data_dir).transform(even_name_lengths)
+
+
+def text_to_table(spark: SparkSession, path: str, table: str, location: str, quarantine: str) -> DataFrame:
+    """Load ``name,age,city`` text files (a folder or glob) into ``table``; bad lines go to ``quarantine``.
+
+    Lines are read with their file name; the table is created when missing and appended to.
+    """
+    from riverbed.sources.tables import read_text_lines
+    parsed = with_person_fields(read_text_lines(spark, path), "line").checkpoint(eager=True)
+    valid, invalid = split_valid(parsed, F.col("ok"))
+    append_table(spark, valid.select("name", "age", "city"), table, location)
+    invalid.select("file_name", "line").write.mode("append").parquet(quarantine)
+    return spark.table(table)

@@ -262,3 +262,26 @@ def sensor_range_check(spark: SparkSession, data_dir: str, max_side_rows: int =
             yield range_flags(pdf, bounds)
 
     return d.mapInPandas(check, RANGE_SCHEMA)
+
+
+SENSOR_BURSTS_SQL = f"""
+WITH g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 10 SECOND THEN 1 ELSE 0 END AS st
+           FROM {DISTINCT_READINGS_SQL} WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, reading_id)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY sensor_id ORDER BY ts, reading_id ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT sensor_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS readings, avg(value) AS mean_value
+FROM s GROUP BY sensor_id, sid
+"""
+
+
+def sensor_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
+    """Bursts of each sensor's readings (readings at most ``gap_seconds`` apart): span, readings, mean value.
+
+    Gap sessions per sensor, cut into time blocks so the sensor sending most readings is
+    spread over many tasks (:func:`riverbed.operators.sessions.assign_sessions`).
+    """
+    from riverbed.operators.sessions import assign_sessions
+    d = readings(spark, data_dir)
+    s = assign_sessions(d, "sensor_id", "ts", gap_seconds, tiebreak="reading_id", block_seconds=600,
+                        out_col="burst_start")
+    return s.groupBy("sensor_id", "burst_start").agg(
+        F.max("ts").alias("burst_end"), F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"))

@@ -104,3 +104,16 @@ def test_people_city_folders_read_back_one_city(spark, scratch):
     city = rows.select("city").where(F.col("city").isNotNull()).first().city
     one = people.read_city(spark, out, city)
     assert one.count() == rows.where(F.col("city") == city).count() > 0
+
+
+def test_text_files_to_table(spark, scratch, tmp_path):
+    from riverbed.plans import people
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    # made-up uploads: a header, good rows, a short row, a bad age and a semicolon line
+    (folder / "a.csv").write_text("name,age,city\nAna,30,Rio\nBo,4,Oslo,x\nDi,5,\n", encoding="utf-8")
+    (folder / "b.csv").write_text("Cy,z,Rome\nÉlise, 41 ,Lyon\nFa;1;X\n", encoding="utf-8")
+    table = f"people_{uuid.uuid4().hex[:6]}"
+    got = people.text_to_table(spark, str(folder), table, scratch + "/t", scratch + "/q")
+    assert sorted(tuple(r) for r in got.collect()) == [("Ana", 30, "Rio"), ("Bo", 4, "Oslo"), ("Élise", 41, "Lyon")]
+    assert spark.read.parquet(scratch + "/q").count() == 4
