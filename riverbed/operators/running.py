@@ -26,7 +26,9 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
 
     ``block`` maps block column names to expressions that never decrease along ``order``
     within a key (a coarsening of the order); ``sums`` maps output column to the summed
-    column (nulls count as 0, results are 64-bit).
+    column (nulls count as 0, results are 64-bit).  Keys and blocks must not be null
+    (filter null keys first); the offsets are joined on exactly the partitioning columns,
+    so the rows are not shuffled a second time.
     """
     sums = sums or {}
     bcols = list(block)
@@ -49,7 +51,7 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
         *[F.col(c).alias(f"_o_{c}") for c in kb],
         F.coalesce(F.sum("_n_block").over(before), zero).alias("_off_n"),
         *[F.coalesce(F.sum(f"_s_block_{out}").over(before), zero).alias(f"_off_{out}") for out in sums])
-    on = reduce(lambda a, b: a & b, [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in kb])
+    on = reduce(lambda a, b: a & b, [local[c] == offsets[f"_o_{c}"] for c in kb])
     j = local.join(offsets, on, "inner")
     out_cols = [c for c in df.columns]
     return j.select(*out_cols,

@@ -27,10 +27,15 @@ from riverbed.operators.running import time_block
 
 def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: str | None = None,
                     block_seconds: int = 3600, out_col: str = "session_start") -> DataFrame:
-    """Add ``out_col`` = the start time of each event's session (rows with null ``ts`` are dropped)."""
+    """Add ``out_col`` = the start time of each event's session.
+
+    Rows with a null ``key`` or ``ts`` are dropped.  The block summary is joined back on
+    exactly the columns the events are partitioned by, so the events are not shuffled
+    again whether the summary is broadcast or shuffled.
+    """
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
     order = [F.col(ts)] + ([F.col(tiebreak)] if tiebreak else [])
-    d = df.where(F.col(ts).isNotNull()).withColumn("_blk", time_block(ts, block_seconds))
+    d = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_blk", time_block(ts, block_seconds))
     w_local = Window.partitionBy(key, "_blk").orderBy(*order)
     prev = F.lag(ts).over(w_local)
     local = (d.withColumn("_local_start", F.when(prev.isNotNull() & (F.col(ts) > prev + gap), F.col(ts)))
@@ -47,6 +52,6 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak
                     .select(F.col(key).alias("_bk"), F.col("_blk").alias("_bb"),
                             F.when(F.col("_first_starts"), F.col("_first")).otherwise(F.col("_carry"))
                             .alias("_fallback")))
-    on = local[key].eqNullSafe(blocks["_bk"]) & (local["_blk"] == blocks["_bb"])
+    on = (local[key] == blocks["_bk"]) & (local["_blk"] == blocks["_bb"])
     j = local.join(blocks, on, "inner")
     return j.select(*df.columns, F.coalesce("_latest_local_start", "_fallback").alias(out_col))
