@@ -98,7 +98,7 @@ def clicks_per_user_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_SUMMARY_SQL = f"""
 SELECT user_name, count(*) AS sessions, CAST(sum(clicks) AS BIGINT) AS clicks,
-       max(epoch(last_ts) - epoch(session_start)) AS longest, sum(events) / count(*) AS mean_events
+       max(epoch_us(last_ts) - epoch_us(session_start)) / 1e6 AS longest, sum(events) / count(*) AS mean_events
 FROM ({USER_SESSIONS_SQL}) GROUP BY user_name
 """
 
@@ -238,7 +238,7 @@ def user_accounts_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLICK_LATENESS_PROFILE_SQL = """
 WITH d AS (SELECT DISTINCT click_id, ts, arrival_ts FROM user_clicks),
-l AS (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, epoch(arrival_ts) - epoch(ts) AS delay FROM d)
+l AS (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, (epoch_us(arrival_ts) - epoch_us(ts)) / 1e6 AS delay FROM d)
 SELECT window_start, count(*) AS events,
        count(*) FILTER (WHERE delay <= 60) AS on_time,
        count(*) FILTER (WHERE delay > 60 AND delay <= 3600) AS within_hour,

@@ -9,9 +9,9 @@ from decimal import Decimal
 
 def norm(x):
     if isinstance(x, float):
-        return None if math.isnan(x) else round(x, 6)
+        return None if math.isnan(x) else x
     if isinstance(x, Decimal):
-        return round(float(x), 6)
+        return float(x)
     if isinstance(x, (list, tuple)):
         return tuple(norm(v) for v in x)
     if isinstance(x, datetime.datetime):
@@ -23,13 +23,30 @@ def norm(x):
     return x
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return round(x, 2)
+    if isinstance(x, tuple):
+        return tuple(_coarse(v) for v in x)
+    return x
+
+
 def bag(rows) -> list:
-    return sorted((norm(tuple(r)) for r in rows), key=repr)
+    return sorted((norm(tuple(r)) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_bag(actual, expected):
+    """Equal as bags; floats equal within a relative 1e-9 (sums of doubles depend on their order)."""
     a, b = bag(actual), bag(expected)
-    if a != b:
+    if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
         sa, sb = set(a), set(b)
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only actual: {sorted(sa - sb, key=repr)[:3]}; "
                              f"only expected: {sorted(sb - sa, key=repr)[:3]}")
