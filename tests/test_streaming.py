@@ -177,3 +177,42 @@ def test_early_results_revise_a_window(spark, scratch, tmp_path):
     run_to_end(J.start_early_results(spark, inbox.path, scratch))
     rows = sorted((r.batch_id, r.clicks) for r in J.batch_rows(spark, scratch + "/out", J.MINUTE_SCHEMA).collect())
     assert [c for _, c in rows] == [2, 5]
+
+
+def test_sessions_merge_late_rows_and_drain(spark, scratch, tmp_path):
+    inbox = Inbox(tmp_path)
+    inbox.put(clicks_table([click(1, "u", 0), click(2, "u", 600)]))
+    run_to_end(J.start_sessions(spark, inbox.path, scratch))
+    inbox.put(clicks_table([click(3, "u", 300), click(4, "v", 50)]))  # joins both sessions of u into one
+    run_to_end(J.start_sessions(spark, inbox.path, scratch))
+    drain(spark, scratch, CLICK_SCHEMA)
+    run_to_end(J.start_sessions(spark, inbox.path, scratch))
+    rows = J.batch_rows(spark, scratch + "/out", "user_name string, session_start timestamp, session_end timestamp, "
+                                                 "clicks bigint, events bigint").collect()
+    got = sorted((r.user_name, r.events, (r.session_end - r.session_start).seconds) for r in rows)
+    assert got == [("u", 3, 900), ("v", 1, 300)]
+
+
+def test_sensor_means_stream_equal_batch(spark, scratch, tmp_path):
+    inbox = Inbox(tmp_path)
+    for p in chunks("sensor_readings", "arrival_ts", 3):
+        inbox.put(p)
+    run_to_end(J.start_sensor_mean(spark, inbox.path, scratch))
+    from riverbed.streaming.sources import READING_SCHEMA
+    drain(spark, scratch, READING_SCHEMA)
+    run_to_end(J.start_sensor_mean(spark, inbox.path, scratch))
+    got = J.batch_rows(spark, scratch + "/out", "sensor_id string, window_start timestamp, mean_value double, "
+                                                 "readings bigint").drop("batch_id").collect()
+    assert_same_bag(got, duck("odd").execute(J.STREAM_SENSOR_MEAN_SQL).fetchall())
+
+
+def test_even_numbers_restart_neither_loses_nor_repeats(spark, scratch, tmp_path):
+    inbox, parts = Inbox(tmp_path), chunks("number_feed", "arrival_ts", 3)
+    inbox.put(parts[0])
+    run_to_end(J.start_even_numbers(spark, inbox.path, scratch))
+    inbox.put(parts[1])
+    inbox.put(parts[2])
+    run_to_end(J.start_even_numbers(spark, inbox.path, scratch))
+    run_to_end(J.start_even_numbers(spark, inbox.path, scratch))
+    assert_same_bag(spark.read.parquet(scratch + "/out").collect(),
+                    duck("odd").execute(J.STREAM_EVEN_NUMBERS_SQL).fetchall())
