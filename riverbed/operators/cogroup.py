@@ -20,6 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_keys(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
+    """Attach a constant or derived key column."""
+    return df.withColumn(name, key)
+
+
 def tag_union(inputs: dict[str, DataFrame], key: str, value: str, tag_col: str = "_tag") -> DataFrame:
     """Union of ``key, value`` from every input with the input's tag."""
     parts = [df.select(F.col(key).alias("key"), F.col(value).alias("value"), F.lit(t).alias(tag_col))

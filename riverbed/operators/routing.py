@@ -52,6 +52,15 @@ def write_outputs(df: DataFrame, col: str, path: str, fmt: str = "parquet") -> s
     return path
 
 
+def fan_out(df: DataFrame, transforms: dict) -> dict:
+    """Feed one input to several independent transforms; each output is its own DataFrame.
+
+    Outputs may overlap.  Each action recomputes the shared input, so persist or
+    checkpoint ``df`` first when several outputs are written.
+    """
+    return {name: fn(df) for name, fn in transforms.items()}
+
+
 def flatten(dfs: list[DataFrame]) -> DataFrame:
     """Bag union of same-typed inputs (duplicates kept), matched by column name."""
     return reduce(DataFrame.unionByName, dfs)

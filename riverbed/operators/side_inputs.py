@@ -21,6 +21,12 @@ def side_value(side: DataFrame, agg: Column) -> Column:
     return side.agg(agg).scalar()
 
 
+def side_singleton(side: DataFrame, value: Column) -> Column:
+    """The single value of ``side`` for every row: null when ``side`` is empty, an error when it has
+    more than one row."""
+    return side.select(value).scalar()
+
+
 def side_list(side: DataFrame, value: Column, max_rows: int = MAX_SIDE_ROWS, sort: bool = False) -> Column:
     """All values of ``side`` as one array Column (ascending when ``sort``), after checking its row count."""
     n = side.count()

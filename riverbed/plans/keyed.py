@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.operators.aggregate import count_per_key, group_values, sum_per_key
 from riverbed.operators.cogroup import cogroup_lists as _cogroup_lists
 from riverbed.operators.cogroup import cogroup_reduce
 from riverbed.operators.combine import MeanCombiner, combine_globally, combine_per_key
@@ -94,8 +95,7 @@ SELECT key, list_sort(list(value), 'ASC', 'NULLS LAST') AS vals FROM {DISTINCT_P
 
 def values_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """All values of each key in one sorted list (nulls kept, last)."""
-    return _cogroup_lists(pairs(spark, data_dir).withColumn("_all", F.lit("vals")), ["vals"],
-                          key="key", value="value", tag_col="_all")
+    return group_values(pairs(spark, data_dir), "key", "value", "vals")
 
 
 SUM_PER_SOURCE_KEY_SQL = f"""
@@ -105,7 +105,7 @@ SELECT source, key, CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM {DISTI
 
 def sum_per_source_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of the non-null values of each source and key as a 64-bit integer."""
-    return pairs(spark, data_dir).groupBy("source", "key").agg(_sum_where(F.lit(True)).alias("total"))
+    return sum_per_key(pairs(spark, data_dir), ["source", "key"], "value", "total")
 
 
 PAIRS_PER_KEY_SQL = f"SELECT key, count(*) AS n FROM {DISTINCT_PAIRS_SQL} GROUP BY key"
@@ -113,7 +113,7 @@ PAIRS_PER_KEY_SQL = f"SELECT key, count(*) AS n FROM {DISTINCT_PAIRS_SQL} GROUP
 
 def pairs_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct pairs of each key, whatever their source or value."""
-    return pairs(spark, data_dir).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return count_per_key(pairs(spark, data_dir), "key", "n")
 
 
 MEAN_PER_KEY_COMBINE_SQL = f"""

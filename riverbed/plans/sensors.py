@@ -9,10 +9,11 @@ reading_id.  Classification: ``missing`` (null value), ``error_code`` (-9999.0),
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverbed.operators.aggregate import batch_elements
 from riverbed.operators.routing import with_tags, write_outputs
 from riverbed.operators.side_inputs import MAX_SIDE_ROWS, join_side, side_list, side_value
 from riverbed.session import work_path
@@ -71,13 +72,8 @@ def batch_readings(spark: SparkSession, data_dir: str, size: int = 3) -> DataFra
     the batch aggregate reuses that partitioning (no second shuffle).
     """
     d = readings(spark, data_dir).withColumn("window_start", F.window("ts", "10 seconds").start)
-    w = Window.partitionBy("sensor_id", "window_start").orderBy("ts", "reading_id")
-    k = d.withColumn("_k", F.row_number().over(w) - 1).withColumn("batch_no", F.floor(F.col("_k") / size).cast("int"))
-    batches = k.groupBy("sensor_id", "window_start", "batch_no").agg(
-        F.array_sort(F.collect_list(F.struct("_k", "reading_id", "value"))).alias("_b"))
-    return batches.select("sensor_id", "window_start", "batch_no",
-                          F.transform("_b", lambda s: s["reading_id"]).alias("reading_ids"),
-                          F.transform("_b", lambda s: s["value"]).alias("values"))
+    return batch_elements(d, ["sensor_id", "window_start"], ["ts", "reading_id"], size, ["reading_id", "value"]).select(
+        "sensor_id", "window_start", "batch_no", F.col("reading_id").alias("reading_ids"), F.col("value").alias("values"))
 
 
 def approx_sensor_median(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -8,12 +8,13 @@ such as the empty word are combined before the shuffle.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import (ALPHA_SEPARATORS, UNICODE_SEPARATORS, WORD_SEPARATORS, code_points,
                                      java_utf16_length, report_line, split_tokens, utf8_bytes)
+from riverbed.operators.aggregate import count_per_element, top_by_count
 from riverbed.operators.lifecycle import TaskFunction, apply_task_function
 from riverbed.operators.running import running_totals
 from riverbed.operators.sketches import approx_distinct
@@ -198,7 +199,7 @@ LINE_FREQUENCIES_SQL = "SELECT line, count(*) AS n FROM corpus_lines GROUP BY li
 
 def line_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each exact line text occurs across all files."""
-    return corpus(spark, data_dir).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    return count_per_element(corpus(spark, data_dir).select("line"))
 
 
 TOP_WORDS_SQL = f"""
@@ -208,13 +209,8 @@ FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent words, by count then word, ranked 1..k.
-
-    ``orderBy().limit()`` runs as a distributed top-k; only k rows reach the ranking window.
-    """
-    top = count_words(corpus(spark, data_dir)).orderBy(F.desc("n"), F.asc("word")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))).cast("int")
-    return top.select(rank.alias("rank"), "word", "n")
+    """The ``k`` most frequent words, by count then word, ranked 1..k (a distributed top-k)."""
+    return top_by_count(count_words(corpus(spark, data_dir)), "n", "word", k)
 
 
 FREQUENT_WORD_OCCURRENCES_SQL = f"""

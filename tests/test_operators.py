@@ -185,3 +185,40 @@ def test_utf8_encode_round_trip(spark):
     df = spark.createDataFrame([(1, "ficção 😀"), (2, "")], "line_id long, text string")
     back = decode_utf8(encode_utf8(df).select("line_id", "payload")).orderBy("line_id").collect()
     assert [(r.status, r.text) for r in back] == [("valid", "ficção 😀"), ("valid", "")]
+
+
+def test_general_aggregates(spark):
+    from riverbed.operators.aggregate import (batch_elements, count_per_element, count_per_key, group_values,
+                                              sum_globally, sum_per_key, top_by_count)
+    kv = spark.createDataFrame([("apple", 1), ("banana", 2), ("apple", 3), ("cherry", 4), ("banana", 5),
+                                ("apple", None)], "key string, value int")
+    assert {r.key: r["values"] for r in group_values(kv, "key", "value").collect()} == {
+        "apple": [1, 3, None], "banana": [2, 5], "cherry": [4]}
+    assert {r.key: r.total for r in sum_per_key(kv, ["key"], "value").collect()} == {"apple": 4, "banana": 7,
+                                                                                     "cherry": 4}
+    assert {r.key: r.n for r in count_per_key(kv, "key").collect()} == {"apple": 3, "banana": 2, "cherry": 1}
+    words = spark.createDataFrame([(w,) for w in "the cat in the hat".split()], "w string")
+    assert {r.w: r.n for r in count_per_element(words).collect()} == {"the": 2, "cat": 1, "in": 1, "hat": 1}
+    assert sum_globally(kv.where("false"), "value").collect()[0].total == 0
+    nums = spark.createDataFrame([(1, i) for i in range(1, 11)], "g int, v int")
+    got = sorted((r.batch_no, r.v) for r in batch_elements(nums, ["g"], ["v"], 3, ["v"]).collect())
+    assert got == [(0, [1, 2, 3]), (1, [4, 5, 6]), (2, [7, 8, 9]), (3, [10])]
+    top = top_by_count(count_per_element(words), "n", "w", 2).collect()
+    assert [(r.rank, r.w, r.n) for r in top] == [(1, "the", 2), (2, "cat", 1)]
+
+
+def test_singleton_fan_out_and_keys(spark):
+    from riverbed.operators.cogroup import with_keys
+    from riverbed.operators.routing import fan_out
+    from riverbed.operators.side_inputs import side_singleton
+    main = spark.createDataFrame([(1,), (2,)], "value int")
+    one = spark.createDataFrame([(10,)], "f int")
+    assert sorted(r[0] for r in main.select(F.col("value") * side_singleton(one, F.col("f"))).collect()) == [10, 20]
+    assert main.select(side_singleton(one.where("false"), F.col("f"))).first()[0] is None
+    with pytest.raises(Exception):
+        main.select(side_singleton(one.unionByName(one), F.col("f"))).collect()
+    outs = fan_out(main, {"times30": lambda d: d.select(F.col("value") * 30), "plus12": lambda d: d.select(
+        F.col("value") + 12)})
+    assert sorted(r[0] for r in outs["times30"].collect()) == [30, 60]
+    assert sorted(r[0] for r in outs["plus12"].collect()) == [13, 14]
+    assert {r.key for r in with_keys(main, F.lit("tag1")).collect()} == {"tag1"}
