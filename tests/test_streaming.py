@@ -216,3 +216,18 @@ def test_even_numbers_restart_neither_loses_nor_repeats(spark, scratch, tmp_path
     run_to_end(J.start_even_numbers(spark, inbox.path, scratch))
     assert_same_bag(spark.read.parquet(scratch + "/out").collect(),
                     duck("odd").execute(J.STREAM_EVEN_NUMBERS_SQL).fetchall())
+
+
+def test_processing_time_trigger_emits_stamped_batches(spark, scratch):
+    got = J.stream_processing_time_trigger(spark, data_dir("odd"), out_dir=scratch, every="1 second")
+    rows = got.collect()
+    assert rows and all(r.batch_id is not None for r in rows)
+    latest = {}
+    for r in rows:
+        k = (r.user_name, r.window_start)
+        if k not in latest or r.batch_id > latest[k][0]:
+            latest[k] = (r.batch_id, r.clicks, r.events)
+    final = [(k[0], k[1], v[1], v[2]) for k, v in latest.items()]
+    exp = duck("odd").execute("SELECT user_name, window_start, clicks, events FROM (" + J.STREAM_CLICKS_PER_MINUTE_SQL
+                              + ")").fetchall()
+    assert_same_bag(final, exp)
