@@ -33,7 +33,9 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
     sums = sums or {}
     bcols = list(block)
     kb = keys + bcols
-    d = df.withColumns(block)
+    # explicit not-null filters: the join would infer them on one branch only, and equal
+    # branches let Spark reuse the single shuffle of the rows for both uses
+    d = df.withColumns(block).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in kb]))
     w_local = Window.partitionBy(*kb).orderBy(*order)
     upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.withColumn("_n_local", F.row_number().over(w_local))
