@@ -17,7 +17,7 @@ from riverbed.functions.text import code_points
 from riverbed.operators.routing import split_valid
 from riverbed.session import work_path
 from riverbed.sources.sinks import append_table
-from riverbed.sources.tables import distinct_by, read_table
+from riverbed.sources.tables import distinct_by, read_table, read_text_lines
 
 PEOPLE_COLUMNS = ["line_id", "name", "age", "city"]
 
@@ -148,7 +148,6 @@ def text_to_table(spark: SparkSession, path: str, table: str, location: str, qua
 
     Lines are read with their file name; the table is created when missing and appended to.
     """
-    from riverbed.sources.tables import read_text_lines
     parsed = with_person_fields(read_text_lines(spark, path), "line").checkpoint(eager=True)
     valid, invalid = split_valid(parsed, F.col("ok"))
     append_table(spark, valid.select("name", "age", "city"), table, location)

@@ -21,7 +21,7 @@ from riverbed.operators.sketches import approx_distinct
 from riverbed.operators.text import tokenize, words
 from riverbed.session import work_path
 from riverbed.sources.sinks import write_headerless_csv, write_lines
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, read_text_lines
 
 CORPUS = "corpus_lines"
 
@@ -119,7 +119,6 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def word_count_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Word count over plain text files (a folder or glob), read line by line."""
-    from riverbed.sources.tables import read_text_lines
     counts, _ = run_word_count(spark, read_text_lines(spark, path), out_dir)
     return counts
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from riverbed.functions.numbers import parse_int32
 from riverbed.functions.text import split_tokens
 from riverbed.operators.upsert import merge_latest, read_upserted
+from riverbed.plans import accounts, people, words
 from riverbed.plans.accounts import ACCOUNT_COLUMNS, typed
 from riverbed.plans.people import PEOPLE_COLUMNS, parsed_people
 from riverbed.session import work_path
@@ -430,12 +431,7 @@ FROM user_clicks WHERE user_name IS NOT NULL
 """
 
 
-def _batch_sql(name: str) -> str:
-    from riverbed.plans import accounts, people, words
-    return {"word": words.WORD_COUNT_SQL, "account": accounts.ACCOUNT_UPSERT_SQL,
-            "people": people.PEOPLE_INGEST_SQL}[name]
-
-
-STREAM_WORD_COUNT_SQL = _batch_sql("word")
-STREAM_ACCOUNT_UPSERT_SQL = _batch_sql("account")
-STREAM_PEOPLE_INGEST_SQL = _batch_sql("people")
+# the streamed upserts and counts end equal to their batch jobs
+STREAM_WORD_COUNT_SQL = words.WORD_COUNT_SQL
+STREAM_ACCOUNT_UPSERT_SQL = accounts.ACCOUNT_UPSERT_SQL
+STREAM_PEOPLE_INGEST_SQL = people.PEOPLE_INGEST_SQL
