@@ -265,3 +265,23 @@ def click_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("_d").cast("double").alias("max_delay_seconds")).select(
         F.col("w.start").alias("window_start"), "events", "on_time", "within_hour", "within_two_days", "later",
         "max_delay_seconds")
+
+
+CLICK_REPEATED_DELIVERIES_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, arrival_ts) AS arrival_hour, count(*) AS rows,
+       count(DISTINCT click_id) AS distinct_clicks, count(*) - count(DISTINCT click_id) AS repeated
+FROM user_clicks GROUP BY ALL
+"""
+
+
+def click_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour: delivered rows, distinct click ids and repeated copies - what de-duplication removes.
+
+    Copies of a click share every column, arrival time included, so they fall in the same
+    hour; distinct ids are counted with a distinct aggregate (partially pre-aggregated).
+    """
+    d = read_table(spark, data_dir, "user_clicks", ["click_id", "arrival_ts"])
+    return d.groupBy(F.window("arrival_ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("click_id").alias("distinct_clicks")).select(
+        F.col("w.start").alias("arrival_hour"), "rows", "distinct_clicks",
+        (F.col("rows") - F.col("distinct_clicks")).alias("repeated"))

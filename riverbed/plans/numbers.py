@@ -217,3 +217,32 @@ def squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user table function emitting the square of every parsable value (every row, copies included)."""
     feed = read_table(spark, data_dir, "number_feed", ["msg_id", "value"])
     return SquareOfParsed(feed.asTable())
+
+
+NUMBER_PARSE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT msg_id, value FROM number_feed),
+r AS (SELECT CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN trim(value, ' ') = '' THEN 'empty'
+        WHEN regexp_full_match(trim(value, ' '), '[+-]?[0-9]+')
+          THEN CASE WHEN TRY_CAST(trim(value, ' ') AS INTEGER) IS NULL THEN 'out_of_range' ELSE 'parsed' END
+        WHEN regexp_full_match(trim(value, ' '), '[+-]?([0-9]+[.][0-9]*|[.][0-9]+|[0-9]+([.][0-9]*)?[eE][+-]?[0-9]+)')
+          THEN 'decimal_or_exponent'
+        ELSE 'other' END AS reason FROM d)
+SELECT reason, count(*) AS messages FROM r GROUP BY reason
+"""
+
+
+def number_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct messages per parse outcome: parsed, null, empty, out_of_range, decimal_or_exponent, other.
+
+    The quality report behind the valid / invalid split of the number jobs.
+    """
+    feed = distinct_by(read_table(spark, data_dir, "number_feed", ["msg_id", "value"]), "msg_id")
+    t = F.trim(F.col("value"))
+    decimal = r"^[+-]?([0-9]+[.][0-9]*|[.][0-9]+|[0-9]+([.][0-9]*)?[eE][+-]?[0-9]+)\z"
+    reason = (F.when(F.col("value").isNull(), "null").when(t == "", "empty")
+              .when(t.rlike(r"^[+-]?[0-9]+\z"), F.when(parse_int32("value").isNull(), "out_of_range")
+                    .otherwise("parsed"))
+              .when(t.rlike(decimal), "decimal_or_exponent").otherwise("other"))
+    return feed.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
