@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.records import with_account_identity
 from riverbed.operators.routing import random_part, write_outputs
 from riverbed.operators.running import running_totals, time_block
-from riverbed.operators.sessions import assign_sessions
+from riverbed.operators.sessions import session_aggregates
 from riverbed.operators.sketches import approx_distinct
 from riverbed.session import work_path
 from riverbed.sources.tables import distinct_by, read_table
@@ -79,9 +79,10 @@ FROM s GROUP BY user_name, sid
 
 def sessions(d: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per user and session: ``user_name, session_start, last_ts, clicks, events``."""
-    s = assign_sessions(d, "user_name", "ts", gap_seconds, tiebreak="click_id", block_seconds=HOUR)
-    return s.groupBy("user_name", "session_start").agg(
-        F.max("ts").alias("last_ts"), _sum_clicks().alias("clicks"), F.count(F.lit(1)).alias("events"))
+    s = session_aggregates(d, "user_name", "ts", gap_seconds, {"clicks": ("sum", "clicks")}, tiebreak="click_id",
+                           block_seconds=HOUR, last_col="last_ts", rows_col="events")
+    return s.select("user_name", "session_start", "last_ts",
+                    F.coalesce(F.col("clicks").cast("long"), F.lit(0).cast("long")).alias("clicks"), "events")
 
 
 CLICKS_PER_USER_SESSION_SQL = f"""

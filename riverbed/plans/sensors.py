@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from riverbed.operators.aggregate import batch_elements
 from riverbed.operators.routing import with_tags, write_outputs
-from riverbed.operators.sessions import assign_sessions
+from riverbed.operators.sessions import session_aggregates
 from riverbed.operators.side_inputs import MAX_SIDE_ROWS, join_side, side_list, side_value
 from riverbed.session import work_path
 from riverbed.sources.tables import distinct_by, read_table
@@ -274,10 +274,11 @@ def sensor_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 10) ->
     """Bursts of each sensor's readings (readings at most ``gap_seconds`` apart): span, readings, mean value.
 
     Gap sessions per sensor, cut into time blocks so the sensor sending most readings is
-    spread over many tasks (:func:`riverbed.operators.sessions.assign_sessions`).
+    spread over many tasks (:func:`riverbed.operators.sessions.session_aggregates`).
     """
     d = readings(spark, data_dir)
-    s = assign_sessions(d, "sensor_id", "ts", gap_seconds, tiebreak="reading_id", block_seconds=600,
-                        out_col="burst_start")
-    return s.groupBy("sensor_id", "burst_start").agg(
-        F.max("ts").alias("burst_end"), F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"))
+    s = session_aggregates(d, "sensor_id", "ts", gap_seconds, {"_sum": ("sum", "value"), "_n": ("count", "value")},
+                           tiebreak="reading_id", block_seconds=600, start_col="burst_start", last_col="burst_end",
+                           rows_col="readings")
+    return s.select("sensor_id", "burst_start", "burst_end", "readings",
+                    (F.col("_sum") / F.col("_n")).alias("mean_value"))

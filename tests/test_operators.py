@@ -222,3 +222,28 @@ def test_singleton_fan_out_and_keys(spark):
     assert sorted(r[0] for r in outs["times30"].collect()) == [30, 60]
     assert sorted(r[0] for r in outs["plus12"].collect()) == [13, 14]
     assert {r.key for r in with_keys(main, F.lit("tag1")).collect()} == {"tag1"}
+
+
+@pytest.mark.parametrize("block", [60, 3600])
+def test_session_aggregates_equal_brute_force(spark, block):
+    from riverbed.operators.sessions import session_aggregates
+    rows = _events(700, seed=11)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = session_aggregates(df, "user", "ts", 300, {"clicks": ("sum", "clicks"), "most": ("max", "clicks")},
+                             tiebreak="id", block_seconds=block).collect()
+    starts = _brute_sessions(rows, 300)
+    exp = {}
+    for r in rows:
+        if r[1] is None:
+            continue
+        k = (r[1], starts[r[0]].replace(tzinfo=None))
+        last, n, total, most = exp.get(k, (None, 0, None, None))
+        c = r[3]
+        exp[k] = (max(last, r[2]) if last else r[2], n + 1,
+                  (total or 0) + c if c is not None else total, max(most, c) if c is not None and most is not None
+                  else (c if most is None else most))
+    got_map = {(r.user, r.session_start.replace(tzinfo=None)): (r.session_last, r.rows, r.clicks, r.most) for r in got}
+    assert set(got_map) == set(exp)
+    for k, v in exp.items():
+        g = got_map[k]
+        assert g[0].replace(tzinfo=None) == v[0].replace(tzinfo=None) and g[1:] == v[1:]
