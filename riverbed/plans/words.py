@@ -251,12 +251,12 @@ FROM ({TOKENIZE_WORD_SQL}) WHERE token <> '' GROUP BY token
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each non-empty word, the sorted distinct files containing it.
 
-    (word, file) pairs are de-duplicated by an aggregate first, so each list holds at most
-    one entry per file.
+    ``collect_set`` is partially aggregated, so each task sends at most one entry per
+    (word, file) and the whole job takes one shuffle; a list holds at most one entry per file.
     """
-    pairs = (corpus(spark, data_dir).select("file_name", F.explode(split_tokens("line")).alias("word"))
-             .where(F.col("word") != "").distinct())
-    return (pairs.groupBy("word").agg(F.array_sort(F.collect_list("file_name")).alias("files"))
+    toks = (corpus(spark, data_dir).select("file_name", F.explode(split_tokens("line")).alias("word"))
+            .where(F.col("word") != ""))
+    return (toks.groupBy("word").agg(F.array_sort(F.collect_set("file_name")).alias("files"))
             .select("word", "files", F.size("files").cast("int").alias("n_files")))
 
 
