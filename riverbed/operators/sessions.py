@@ -14,7 +14,10 @@ into time blocks per key:
    session and which session an open block continues;
 3. the block summary is joined back and each event resolves its session start.
 
-The result equals sessionizing each key in one pass.
+The result equals sessionizing each key in one pass.  :func:`assign_sessions` gives every
+row its session start; :func:`session_aggregates` returns per-session aggregates directly
+from mergeable per-block partials, reading its input once and needing no join - prefer it
+when only session-level results are wanted.
 """
 
 from __future__ import annotations
