@@ -1,6 +1,7 @@
 """Jobs over ``user_clicks`` (click_id, user_name, ts, clicks, page, arrival_ts).
 
-Repeated deliveries share a click_id and are dropped with a shuffle on that id.  The
+Repeated deliveries are exact copies sharing a click_id; a whole-row ``distinct`` over the
+selected columns drops them (:func:`riverbed.sources.tables.distinct_by`).  The
 anonymous user ``guest`` holds a large share of the rows, so per-user orderings
 (running counts, sessions) are computed per user *and hour* and stitched together
 (:mod:`riverbed.operators.running`, :mod:`riverbed.operators.sessions`); per-user

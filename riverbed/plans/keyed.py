@@ -1,7 +1,7 @@
 """Jobs over ``keyed_values`` (pair_id, source, key, value): grouping, co-grouping and reducing.
 
-Repeated deliveries share a pair_id and are dropped first (a shuffle on a near-unique
-id, evenly spread).  Keys compare exactly; null keys form one group.  Every reducing job
+Repeated deliveries are exact copies sharing a pair_id and are dropped first with a
+whole-row ``distinct`` (evenly spread, since the id is part of every row).  Keys compare exactly; null keys form one group.  Every reducing job
 aggregates with partial aggregation, so the hot key ``default`` is combined per task
 before the shuffle.
 """

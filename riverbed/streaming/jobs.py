@@ -27,6 +27,7 @@ from riverbed.plans.people import PEOPLE_COLUMNS, parsed_people
 from riverbed.session import work_path
 from riverbed.sources.paths import path_exists
 from riverbed.sources.sinks import append_table
+from riverbed.sources.tables import distinct_by
 from riverbed.streaming.sources import (ACCOUNT_FEED_SCHEMA, CLICK_SCHEMA, CONTROL, LINE_SCHEMA, NUMBER_SCHEMA,
                                         PERSON_SCHEMA, READING_SCHEMA, drain, run_to_end, sink_rows, start,
                                         stream_files, with_control)
@@ -129,7 +130,7 @@ def start_account_upsert(spark: SparkSession, source: str, work: str, glob: str
 
     def merge(df: DataFrame, batch_id: int) -> None:
         sp = df.sparkSession
-        recs = typed(df.dropDuplicates(["record_id"])).checkpoint(eager=True)
+        recs = typed(distinct_by(df, "record_id")).checkpoint(eager=True)
         _append_new(sp, recs.where(~F.col("ok")).select("record_id", "payload"), f"{work}/quarantine", "record_id")
         good = recs.where("ok").select(*ACCOUNT_COLUMNS)
         merge_latest(sp, good, f"{work}/accounts", "account_id", ["updated_at", "record_id"])
@@ -150,7 +151,7 @@ def start_people_ingest(spark: SparkSession, source: str, work: str, table: str,
 
     def ingest(df: DataFrame, batch_id: int) -> None:
         sp = df.sparkSession
-        parsed = parsed_people(df.dropDuplicates(["line_id"])).checkpoint(eager=True)
+        parsed = parsed_people(distinct_by(df, "line_id")).checkpoint(eager=True)
         valid = parsed.where("ok").select(*PEOPLE_COLUMNS)
         if sp.catalog.tableExists(table):
             valid = valid.join(sp.table(table).select("line_id"), "line_id", "left_anti")
