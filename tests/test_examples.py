@@ -127,3 +127,14 @@ def test_cogroup_sums_with_disjoint_keys(spark, tables):
     assert got == {"tag1": (6, 6, 0, 0), "tag2": (9, 0, 9, 0), None: (0, 0, 0, 0)}
     lists = {r.key: (r.alpha, r.beta, r.gamma) for r in keyed.cogroup_lists(spark, d).collect()}
     assert lists[None] == ([], [], [None]) and lists["tag1"] == ([1, 2, 3], [], [])
+
+
+def test_city_folders_keep_empty_and_odd_city_names(spark, tables, tmp_path):
+    from riverbed.plans import people
+    lines = ["Ana,30,Rio", "Bo,4,,x", "Cy,5,São Paulo", "Di,6, rio ", "Ed,7,a/b=c", "Ed,7,a/b=c"]
+    t = pa.table({"line_id": pa.array([1, 2, 3, 4, 5, 5], pa.int64()), "file_name": ["f"] * 6, "line": lines})
+    d = tables(person_lines=t)
+    out = str(tmp_path / "cities")
+    got = sorted((r.line_id, r.city) for r in people.people_by_city_folders(spark, d, out).collect())
+    assert got == [(1, "Rio"), (2, ""), (3, "São Paulo"), (4, " rio "), (5, "a/b=c")]
+    assert [r.line_id for r in people.read_city(spark, out, "").collect()] == [2]
