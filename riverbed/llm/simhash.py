@@ -200,6 +200,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return prints.join(labels, "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that with the smallest id.
+
+    The columns stay as they are.  Rows with a null id stay, and so do all rows of a kept id.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col)
+    extra = groups.where("id != component_id").select(F.col("id").alias("_extra")).distinct()
+    return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: fingerprint as 16 hex digits and smallest linked id."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
