@@ -21,12 +21,11 @@ from riverbed.sources.tables import read_table
 
 # shorter payloads are not worth a revisit record
 REVISIT_BYTES = 1000
-BUCKETS = 64
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """``digest, header, payload``: a WARC record for every row of ``pages`` (``page_id, url, html``).
+    """``digest, header``: a WARC record for every row of ``pages`` (``page_id, url, html``).
 
     The payload is the page's HTML in UTF-8, for null HTML empty.  Of the records with equal payloads
     of at least ``revisit_bytes``, that with the largest page id is a response and the others, those
@@ -55,14 +54,19 @@ def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
     return facts.select("digest", F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n")).alias("header"))
 
 
-def write_archive(pages: DataFrame, name: str, folder: str, buckets: int = BUCKETS) -> None:
-    """Write the records of ``pages`` as tables ``<name>_headers`` and ``<name>_payloads`` under ``folder``."""
+def write_archive(pages: DataFrame, name: str, folder: str) -> None:
+    """Write the records of ``pages`` as tables ``<name>_headers`` and ``<name>_payloads`` under ``folder``.
+
+    There is a bucket for each shuffle partition, so payloads are shuffled once, to gather equal ones,
+    and written from where they are.
+    """
+    buckets = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     payloads = pages.select(F.sha2(html, 256).alias("digest"), html.alias("payload")).groupBy("digest").agg(
         F.first("payload").alias("payload"))
-    for part, table in (("headers", page_records(pages)), ("payloads", payloads)):
-        (table.repartition(buckets, "digest").write.bucketBy(buckets, "digest").sortBy("digest")
-         .option("path", f"{folder}/{part}").format("parquet").saveAsTable(f"{name}_{part}"))
+    for part, table in (("headers", page_records(pages).repartition(buckets, "digest")), ("payloads", payloads)):
+        (table.write.bucketBy(buckets, "digest").sortBy("digest").option("path", f"{folder}/{part}").format("parquet")
+         .saveAsTable(f"{name}_{part}"))
 
 
 def read_archive(spark: SparkSession, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_round_trip(spark, scratch):
 def test_damaged_payload_is_an_error(spark, scratch):
     name = f"t{uuid.uuid4().hex[:8]}"
     pages = spark.createDataFrame([(1, "u", "text")], PAGES)
-    archive.write_archive(pages, name, scratch, 2)
+    archive.write_archive(pages, name, scratch)
     assert [bytes(r.payload) for r in archive.read_archive(spark, name).collect()] == [b"text"]
     plan = archive.read_archive(spark, name)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hash" not in plan
