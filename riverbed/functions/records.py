@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from riverbed.functions.numbers import parse_int32
 
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
+# the last second whose microseconds fit 64 bits
+MAX_SECONDS = 9223372036853
 
 # Declared schema of a conforming account record.
 ACCOUNT_SCHEMA = T.StructType([
@@ -39,14 +41,22 @@ def _kind(v: Column) -> Column:
 
 
 def _parse(df: DataFrame, payload: str, fields: tuple[str, ...]) -> DataFrame:
-    """Stage 1 parses the JSON once; stage 2 extracts the fields once; stage 3 their types.
+    """Parse the JSON once, then extract the fields, then their types.
 
-    Separate projections keep Spark from inlining (and so repeating) the parse into every
-    check that reads it.
+    The parser stops after the first value, so the payload is parsed as the first element of an
+    array that a hash of the payload closes; text after the object then breaks the array or moves
+    the hash.  An object that repeats a name is malformed, whatever the name.  The always true
+    comparison with a row number keeps Spark from repeating the parse in every check and filter
+    that reads it.
     """
-    v = df.withColumn("_v", F.try_parse_json(F.col(payload)))
-    f = v.withColumns({"_kind": _kind(F.col("_v")),
-                       **{f"_f_{n}": F.variant_get(F.col("_v"), f"$.{n}", "variant") for n in fields}})
+    seal = F.xxhash64(F.col(payload))
+    sealed = F.concat(F.lit("["), F.col(payload), F.lit(","), seal.cast("string"), F.lit("]"))
+    text = F.when(F.monotonically_increasing_id() >= 0, sealed)
+    v = df.withColumns({"_v": F.try_parse_json(text), "_v_seal": seal})
+    whole = F.try_variant_get("_v", "$[1]", "bigint").eqNullSafe(F.col("_v_seal")) & F.variant_get(
+        F.col("_v"), "$[2]", "variant").isNull()
+    f = v.withColumns({"_kind": F.when(whole, _kind(F.variant_get(F.col("_v"), "$[0]", "variant"))),
+                       **{f"_f_{n}": F.variant_get(F.col("_v"), f"$[0].{n}", "variant") for n in fields}})
     return f.withColumns({f"_k_{n}": _kind(F.col(f"_f_{n}")) for n in fields})
 
 
@@ -85,7 +95,8 @@ def with_account_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     upd = F.col("_v_upd")
     d = d.withColumn("updated_at", F.when(upd.rlike(ISO_UTC_TEXT),
                                           F.try_to_timestamp(upd, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
-                     .when(upd.rlike(DIGITS_TEXT) & (F.length(upd) <= 12), F.timestamp_seconds(upd.try_cast("long"))))
+                     .when(upd.rlike(DIGITS_TEXT) & (upd.try_cast("long") <= MAX_SECONDS),
+                           F.timestamp_seconds(upd.try_cast("long"))))
     age_ok = fv("age").isNull() | (k("age") == "VOID") | F.col("age").isNotNull()
     str_ok = F.lit(True)
     for n in STRING_FIELDS:

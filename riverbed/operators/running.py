@@ -20,13 +20,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _before(df: DataFrame, keys: list[str], order: list[str], totals: dict[str, str]) -> DataFrame:
+    """Add the sum of earlier rows of the same keys for each column of ``totals``, 0 for the first row."""
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumns({out: F.coalesce(F.sum(c).over(before), F.lit(0).cast("long")) for out, c in totals.items()})
+
+
 def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], block: dict[str, Column],
-                   count_col: str = "seen", sums: dict[str, str] | None = None) -> DataFrame:
+                   count_col: str = "seen", sums: dict[str, str] | None = None, group: Column | None = None) -> DataFrame:
     """Add ``count_col`` (1, 2, 3, ... per key in ``order``) and running ``sums``.
 
     ``block`` maps block column names to expressions that never decrease along ``order``
     within a key (a coarsening of the order); ``sums`` maps output column to the summed
-    column (nulls count as 0, results are 64-bit).  Keys and blocks must not be null
+    column (nulls count as 0, results are 64-bit).  ``group`` is a coarsening of the block columns
+    for keys with very many blocks: offsets are then worked out inside each group of blocks, and
+    between the groups' totals, so no task receives all blocks of a key.  Keys and blocks must not be null
     (filter null keys first); the offsets are joined on exactly the partitioning columns,
     so the rows are not shuffled a second time.
     """
@@ -47,12 +55,17 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
     per_block = local.groupBy(*kb).agg(
         F.max("_n_local").alias("_n_block"),
         *[F.max_by(f"_s_local_{out}", "_n_local").alias(f"_s_block_{out}") for out in sums])
-    before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast("long")
-    offsets = per_block.select(
-        *[F.col(c).alias(f"_o_{c}") for c in kb],
-        F.coalesce(F.sum("_n_block").over(before), zero).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_s_block_{out}").over(before), zero).alias(f"_off_{out}") for out in sums])
+    totals = {"_off_n": "_n_block", **{f"_off_{out}": f"_s_block_{out}" for out in sums}}
+    if group is None:
+        offsets = _before(per_block, keys, bcols, totals)
+    else:
+        per_block = per_block.withColumn("_group", group)
+        inner = _before(per_block, keys + ["_group"], bcols, totals)
+        per_group = per_block.groupBy(*keys, "_group").agg(*[F.sum(c).alias(c) for c in totals.values()])
+        outer = _before(per_group, keys, ["_group"], {f"{off}_group": c for off, c in totals.items()})
+        offsets = inner.join(outer.drop(*totals.values()), keys + ["_group"]).withColumns(
+            {off: F.col(off) + F.col(f"{off}_group") for off in totals})
+    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in kb], *totals)
     on = reduce(lambda a, b: a & b, [local[c] == offsets[f"_o_{c}"] for c in kb])
     j = local.join(offsets, on, "inner")
     out_cols = [c for c in df.columns]

@@ -1,10 +1,8 @@
-"""Side inputs: small datasets made visible to every row of a main input.
+"""Side inputs: datasets made visible to every row of a main input.
 
 * a single value (sum, mean, sorted list) becomes a scalar subquery, computed once
   and shipped to every task - no join at all;
-* a keyed side is joined; it is broadcast only after a row-count check proves it
-  small, and otherwise joined by shuffle (where adaptive execution can still
-  broadcast it from the measured size).
+* a keyed side is joined, and Spark chooses how from its size.
 """
 
 from __future__ import annotations
@@ -12,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (in rows) that is broadcast or inlined into every task.
-MAX_SIDE_ROWS = 1_000_000
-
 
 def side_value(side: DataFrame, agg: Column) -> Column:
     """A one-value aggregate of ``side`` as a Column usable on any row of another DataFrame."""
@@ -27,16 +22,7 @@ def side_singleton(side: DataFrame, value: Column) -> Column:
     return side.select(value).scalar()
 
 
-def side_list(side: DataFrame, value: Column, max_rows: int = MAX_SIDE_ROWS, sort: bool = False) -> Column:
-    """All values of ``side`` as one array Column (ascending when ``sort``), after checking its row count."""
-    n = side.count()
-    if n > max_rows:
-        raise ValueError(f"side input has {n} rows, above the {max_rows} rows allowed in every task")
+def side_list(side: DataFrame, value: Column, sort: bool = False) -> Column:
+    """All values of ``side`` as one array Column (ascending when ``sort``)."""
     values = F.collect_list(value)
     return side.agg(F.sort_array(values) if sort else values).scalar()
-
-
-def join_side(main: DataFrame, side: DataFrame, on, how: str = "inner", max_rows: int = MAX_SIDE_ROWS) -> DataFrame:
-    """Join a side table: broadcast when it has at most ``max_rows`` rows, shuffle join otherwise."""
-    small = side.count() <= max_rows
-    return main.join(F.broadcast(side) if small else side, on, how)

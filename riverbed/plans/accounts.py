@@ -35,7 +35,7 @@ c AS (SELECT *,
                THEN TRY_CAST(json_extract_string(p, '$.age') AS INTEGER) END AS age,
         CASE WHEN t_upd = 'VARCHAR' AND regexp_full_match(v_upd, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
                THEN TRY_CAST(TRY_STRPTIME(v_upd, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AT TIME ZONE 'UTC'
-             WHEN t_upd = 'VARCHAR' AND regexp_full_match(v_upd, '[0-9]+') AND length(v_upd) <= 12
+             WHEN t_upd = 'VARCHAR' AND regexp_full_match(v_upd, '[0-9]+') AND TRY_CAST(v_upd AS BIGINT) <= 9223372036853
                THEN to_timestamp(CAST(v_upd AS BIGINT)) END AS updated_at
       FROM t WHERE tp = 'OBJECT'),
 ok AS (SELECT * FROM c WHERE t_acc IN ('UBIGINT', 'BIGINT') AND TRY_CAST(v_acc AS BIGINT) IS NOT NULL

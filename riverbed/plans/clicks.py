@@ -17,7 +17,6 @@ from riverbed.functions.records import with_account_identity
 from riverbed.operators.routing import random_part, write_outputs
 from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import session_aggregates
-from riverbed.operators.sketches import approx_distinct
 from riverbed.session import work_path
 from riverbed.sources.tables import distinct_by, read_table
 
@@ -157,14 +156,14 @@ FROM user_clicks WHERE user_name IS NOT NULL GROUP BY ALL
 """
 
 
-def approx_users_per_hour(spark: SparkSession, data_dir: str, k: int = 16384) -> DataFrame:
-    """Estimated distinct users per hour with a bottom-k sketch (exact below k users).
+def approx_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per hour, with a Theta sketch of 2^14 entries (exact below that).
 
     Repeated rows add nothing to a distinct count, so no de-duplication shuffle is needed.
     """
     d = read_table(spark, data_dir, "user_clicks", ["user_name", "ts"]).where(F.col("user_name").isNotNull())
-    est = approx_distinct(d.select(time_block("ts", HOUR).alias("hour"), "user_name"), ["hour"], "user_name",
-                          k=k, out_col="users")
+    est = d.groupBy(time_block("ts", HOUR).alias("hour")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_name", 14)).alias("users"))
     return est.select(F.timestamp_micros(F.col("hour") * F.lit(HOUR * 1_000_000)).alias("window_start"), "users")
 
 
@@ -196,11 +195,14 @@ def account_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_of_account_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks of users who have an account (a semi join; the user set grows with the data, so it is
-    not forced into a broadcast - adaptive execution broadcasts it when measured small and splits
-    the hot users' partitions otherwise)."""
+    """Clicks of users who have an account (a semi join).
+
+    The user set grows with the data, so it is not forced into a broadcast.  It is checkpointed
+    first: with no aggregate between the shuffle and the join, adaptive execution can split the
+    partitions of busy users.
+    """
     d = clicks(spark, data_dir, ["click_id", "user_name", "ts", "clicks"])
-    return d.join(account_users(spark, data_dir), "user_name", "left_semi").select(
+    return d.join(account_users(spark, data_dir).checkpoint(), "user_name", "left_semi").select(
         "click_id", "user_name", "ts", "clicks")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_int32
 from riverbed.operators.routing import flatten, with_partition_index, write_outputs
-from riverbed.operators.side_inputs import side_list, side_value
+from riverbed.operators.side_inputs import side_value
 from riverbed.session import work_path
 from riverbed.sources.tables import distinct_by, literal_table, read_table
 
@@ -172,13 +172,8 @@ FROM ({PARSED_SQL}) p, lookup_values l WHERE p.x IS NOT NULL
 
 
 def numbers_times_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number times every side factor.
-
-    The size-checked side list is inlined into every task as one array value and
-    unrolled per row, so no join (and no cartesian plan) is needed.
-    """
-    factors = side_list(_lookup(spark, data_dir), F.struct("side_id", "factor"))
-    return (parsed_numbers(spark, data_dir).select("msg_id", "x", F.inline(factors))
+    """Every number times every side factor: a plain product of both tables."""
+    return (parsed_numbers(spark, data_dir).select("msg_id", "x").crossJoin(_lookup(spark, data_dir))
             .select("msg_id", "side_id", (F.col("x").cast("long") * F.col("factor")).alias("product")))
 
 

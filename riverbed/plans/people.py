@@ -17,7 +17,7 @@ from riverbed.functions.text import code_points
 from riverbed.operators.routing import split_valid
 from riverbed.session import work_path
 from riverbed.sources.sinks import append_table
-from riverbed.sources.tables import distinct_by, read_table, read_text_lines
+from riverbed.sources.tables import distinct_by, read_table
 
 PEOPLE_COLUMNS = ["line_id", "name", "age", "city"]
 
@@ -103,7 +103,9 @@ def people_by_city_folders(spark: SparkSession, data_dir: str, out_dir: str | No
 def read_city(spark: SparkSession, folder: str, city: str) -> DataFrame:
     """The rows of one city from a folder written by :func:`people_by_city_folders`."""
     back = spark.read.schema("line_id bigint, name string, age int, city_value string, city string").parquet(folder)
-    return back.where(F.col("city_value") == city).select("line_id", "name", "age", F.col("city_value").alias("city"))
+    # an empty city lies in the folder of the nulls
+    folder_of = F.col("city") == city if city else F.col("city").isNull()
+    return back.where(folder_of & (F.col("city_value") == city)).select("line_id", "name", "age", F.col("city_value").alias("city"))
 
 
 PEOPLE_PER_CITY_SQL = f"""
@@ -146,10 +148,14 @@ def name_lengths_even(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_to_table(spark: SparkSession, path: str, table: str, location: str, quarantine: str) -> DataFrame:
     """Load ``name,age,city`` text files (a folder or glob) into ``table``; bad lines go to ``quarantine``.
 
-    Lines are read with their file name; the table is created when missing and appended to.
+    Lines that are not well-formed UTF-8 are bad too.  Columns that sub-folders name, such as
+    ``file_id=7``, are kept.  The table is created when missing and appended to.
     """
-    parsed = with_person_fields(read_text_lines(spark, path), "line").checkpoint(eager=True)
-    valid, invalid = split_valid(parsed, F.col("ok"))
-    append_table(spark, valid.select("name", "age", "city"), table, location)
-    invalid.select("file_name", "line").write.mode("append").parquet(quarantine)
+    lines = spark.read.text(path)
+    keys = [c for c in lines.columns if c != "value"]
+    lines = lines.select(*keys, F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    parsed = with_person_fields(lines, "line").checkpoint(eager=True)
+    valid, invalid = split_valid(parsed, F.col("ok") & F.is_valid_utf8("line"))
+    append_table(spark, valid.select(*keys, "name", "age", "city"), table, location)
+    invalid.select(*keys, "file_name", F.col("line").cast("binary")).write.mode("append").parquet(quarantine)
     return spark.table(table)

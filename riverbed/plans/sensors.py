@@ -1,8 +1,7 @@
 """Jobs over ``sensor_readings`` (reading_id, sensor_id, ts, value, arrival_ts) and the ``sensors`` catalogue.
 
-The catalogue is a dimension table; it is broadcast only after its row count is checked
-(:func:`riverbed.operators.side_inputs.join_side`).  Readings are de-duplicated by
-reading_id.  Classification: ``missing`` (null value), ``error_code`` (-9999.0),
+The catalogue is joined to the readings; Spark broadcasts it when it is small.  Readings are
+de-duplicated by reading_id.  Classification: ``missing`` (null value), ``error_code`` (-9999.0),
 ``out_of_range`` (outside [min_valid, max_valid] when both bounds are known).
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 from riverbed.operators.aggregate import batch_elements
 from riverbed.operators.routing import with_tags, write_outputs
 from riverbed.operators.sessions import session_aggregates
-from riverbed.operators.side_inputs import MAX_SIDE_ROWS, join_side, side_list, side_value
+from riverbed.operators.side_inputs import side_list, side_value
 from riverbed.session import work_path
 from riverbed.sources.tables import distinct_by, read_table
 
@@ -88,7 +87,7 @@ def approx_sensor_median(spark: SparkSession, data_dir: str, accuracy: int = 100
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     d = readings(spark, data_dir)
     cat = catalogue(spark, data_dir).select("sensor_id", "min_valid", "max_valid", F.lit(True).alias("_known"))
-    j = join_side(d, cat, "sensor_id", "left")
+    j = d.join(cat, "sensor_id", "left")
     v = F.col("value")
     return with_tags(j, {
         "missing": v.isNull(),
@@ -143,7 +142,7 @@ FROM {DISTINCT_READINGS_SQL} r JOIN sensors s ON r.sensor_id = s.sensor_id
 
 def readings_with_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings joined with their sensor's catalogue entry (unknown sensors dropped)."""
-    j = join_side(readings(spark, data_dir), catalogue(spark, data_dir), "sensor_id", "inner")
+    j = readings(spark, data_dir).join(catalogue(spark, data_dir), "sensor_id")
     return j.select("reading_id", "sensor_id", "ts", "value", "site", "kind", "unit", "min_valid", "max_valid")
 
 
@@ -163,8 +162,7 @@ FROM c GROUP BY site, kind
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and kind: readings, fine, missing, error codes, out of range and the fine share."""
-    j = join_side(readings(spark, data_dir, ["reading_id", "sensor_id", "value"]), catalogue(spark, data_dir),
-                  "sensor_id", "inner")
+    j = readings(spark, data_dir, ["reading_id", "sensor_id", "value"]).join(catalogue(spark, data_dir), "sensor_id")
     v = F.col("value")
     q = (F.when(v.isNull(), "missing").when(v == ERROR_CODE, "error_code")
          .when(_out_of_range(), "out_of_range").otherwise("fine"))
@@ -191,7 +189,7 @@ FROM v GROUP BY ALL HAVING count(*) FILTER (WHERE ok) > 0
 def validated_sensor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the valid readings of each known sensor per ten-second window, with the dropped count."""
     cat = catalogue(spark, data_dir).select("sensor_id", "min_valid", "max_valid", F.lit(True).alias("_known"))
-    j = join_side(readings(spark, data_dir), cat, "sensor_id", "left")
+    j = readings(spark, data_dir).join(cat, "sensor_id", "left")
     v = F.col("value")
     ok = F.col("_known").isNotNull() & v.isNotNull() & (v != ERROR_CODE) & ~_out_of_range()
     agg = j.withColumn("_ok", F.coalesce(ok, F.lit(False))).groupBy(
@@ -226,39 +224,23 @@ RANGE_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType()), T.Struct
                              T.StructField("value", T.DoubleType()), T.StructField("in_range", T.BooleanType())])
 
 
-def range_flags(pdf: pd.DataFrame, bounds: pd.DataFrame) -> pd.DataFrame:
-    """User code: flag readings against a catalogue of ``sensor_id, min_valid, max_valid``."""
-    m = pdf.merge(bounds, on="sensor_id", how="left")
-    known = m["value"].notna() & m["min_valid"].notna() & m["max_valid"].notna()
-    inside = (m["value"] >= m["min_valid"]) & (m["value"] <= m["max_valid"])
-    flag = pd.array([None] * len(m), dtype="boolean")
+def range_flags(pdf: pd.DataFrame) -> pd.DataFrame:
+    """User code: flag readings against their sensor's ``min_valid`` and ``max_valid``."""
+    known = pdf["value"].notna() & pdf["min_valid"].notna() & pdf["max_valid"].notna()
+    inside = (pdf["value"] >= pdf["min_valid"]) & (pdf["value"] <= pdf["max_valid"])
+    flag = pd.array([None] * len(pdf), dtype="boolean")
     flag[known.to_numpy()] = inside[known].to_numpy()
-    return pd.DataFrame({"reading_id": m["reading_id"], "sensor_id": m["sensor_id"], "value": m["value"],
-                         "in_range": flag})
+    return pdf[["reading_id", "sensor_id", "value"]].assign(in_range=flag)
 
 
-def sensor_range_check(spark: SparkSession, data_dir: str, max_side_rows: int = MAX_SIDE_ROWS) -> DataFrame:
-    """In-range flag per reading, computed by user code that reads the catalogue as a side input.
+def sensor_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-range flag per reading, computed by user code that sees the reading's catalogue entry.
 
-    The catalogue is broadcast to the executors once (after a row-count check) and read by
-    a vectorized ``mapInPandas`` function; a catalogue above the limit is joined instead.
+    The catalogue's bounds are joined on first, so the user code needs no copy of the catalogue.
     """
     d = readings(spark, data_dir, ["reading_id", "sensor_id", "value"])
-    cat = catalogue(spark, data_dir).select("sensor_id", "min_valid", "max_valid")
-    if cat.count() > max_side_rows:
-        j = d.join(cat, "sensor_id", "left")
-        v = F.col("value")
-        flag = F.when(v.isNotNull() & F.col("min_valid").isNotNull() & F.col("max_valid").isNotNull(),
-                      (v >= F.col("min_valid")) & (v <= F.col("max_valid")))
-        return j.select("reading_id", "sensor_id", "value", flag.alias("in_range"))
-    side = spark.sparkContext.broadcast(cat.toPandas())
-
-    def check(batches):
-        bounds = side.value
-        for pdf in batches:
-            yield range_flags(pdf, bounds)
-
-    return d.mapInPandas(check, RANGE_SCHEMA)
+    bounds = catalogue(spark, data_dir).select("sensor_id", "min_valid", "max_valid")
+    return d.join(bounds, "sensor_id", "left").mapInPandas(lambda batches: map(range_flags, batches), RANGE_SCHEMA)
 
 
 SENSOR_BURSTS_SQL = f"""

@@ -17,7 +17,6 @@ from riverbed.functions.text import (ALPHA_SEPARATORS, UNICODE_SEPARATORS, WORD_
 from riverbed.operators.aggregate import count_per_element, top_by_count
 from riverbed.operators.lifecycle import TaskFunction, apply_task_function
 from riverbed.operators.running import running_totals
-from riverbed.operators.sketches import approx_distinct
 from riverbed.operators.text import tokenize, words
 from riverbed.session import work_path
 from riverbed.sources.sinks import write_headerless_csv, write_lines
@@ -221,12 +220,12 @@ SELECT t.file_name, t.line_no, t.position, t.token AS word, c.n FROM t JOIN c US
 def frequent_word_occurrences(spark: SparkSession, data_dir: str, more_than: int = 10) -> DataFrame:
     """Every occurrence of words seen more than ``more_than`` times, looked up from the word counts.
 
-    The counts side grows with the vocabulary, so it is joined, not forced into a broadcast:
-    adaptive execution broadcasts it when its measured size is small and splits skewed
-    partitions (frequent words) otherwise.
+    The counts grow with the vocabulary, so they are joined, not forced into a broadcast.  They are
+    checkpointed first: with no aggregate between the shuffle and the join, adaptive execution can
+    split the partitions of frequent words.
     """
     lines = corpus(spark, data_dir)
-    counts = count_words(lines).where(F.col("n") > more_than)
+    counts = count_words(lines).where(F.col("n") > more_than).checkpoint()
     occ = tokenize(lines, separators=WORD_SEPARATORS, token_col="word")
     return occ.join(counts, "word", "inner").select("file_name", "line_no", "position", "word", "n")
 
@@ -267,16 +266,26 @@ FROM ({TOKENIZE_WORD_SQL})
 """
 
 
+def file_ranges(lines: DataFrame, ranges: int = 256) -> list[str]:
+    """About ``ranges`` file names, in order, that cut the corpus into ranges of files."""
+    files = lines.select("file_name").distinct()
+    every = max(1, files.count() // ranges)
+    return sorted(r[0] for r in files.where(F.pmod(F.xxhash64("file_name"), F.lit(every)) == 0).collect())
+
+
 def running_word_count(spark: SparkSession, data_dir: str, lines_per_block: int = 1024) -> DataFrame:
     """Each word occurrence with how often the word has been seen so far in corpus order.
 
     Corpus order is file, line, position.  Hot words are counted per block of
-    ``lines_per_block`` lines and offset by the earlier blocks (see
-    :mod:`riverbed.operators.running`).
+    ``lines_per_block`` lines, blocks are totalled per range of files, and both are offset by what
+    came before (see :mod:`riverbed.operators.running`).
     """
-    occ = tokenize(corpus(spark, data_dir), separators=WORD_SEPARATORS, token_col="word")
+    lines = corpus(spark, data_dir)
+    occ = tokenize(lines, separators=WORD_SEPARATORS, token_col="word")
     block = {"_bf": F.col("file_name"), "_bl": F.floor(F.col("line_no") / lines_per_block).cast("long")}
-    return running_totals(occ, ["word"], ["file_name", "line_no", "position"], block, "seen").select(
+    cuts = F.lit(file_ranges(lines) or [""])
+    return running_totals(occ, ["word"], ["file_name", "line_no", "position"], block, "seen",
+                          group=F.size(F.filter(cuts, lambda name: name <= F.col("_bf")))).select(
         "file_name", "line_no", "position", "word", F.col("seen").cast("long"))
 
 
@@ -302,11 +311,11 @@ SELECT file_name, count(DISTINCT token) AS words FROM ({TOKENIZE_WORD_SQL}) WHER
 """
 
 
-def approx_distinct_words_per_file(spark: SparkSession, data_dir: str, k: int = 16384) -> DataFrame:
-    """Estimated vocabulary size of every file with a bottom-k sketch (exact below k words)."""
+def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated vocabulary size of every file, with a Theta sketch of 2^14 entries (exact below that)."""
     toks = (corpus(spark, data_dir).select("file_name", F.explode(split_tokens("line")).alias("word"))
             .where(F.col("word") != ""))
-    return approx_distinct(toks, ["file_name"], "word", k=k, out_col="words")
+    return toks.groupBy("file_name").agg(F.theta_sketch_estimate(F.theta_sketch_agg("word", 14)).alias("words"))
 
 
 LIFECYCLE_TOKENIZE_SQL = TOKENIZE_WORD_SQL

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving files.
 
 Every job has a ``start_*`` function (source folder, work folder, optional file-name
-glob) returning the running query, and a ``stream_*`` function of ``(spark, data_dir)``
+files_per_batch) returning the running query, and a ``stream_*`` function of ``(spark, data_dir)``
 that streams the table file of ``data_dir`` to the end, drains it where windows are
 involved, and returns the final result as a batch DataFrame.  Work folders hold the
 checkpoint, the sink and the control folder; restarting a ``start_*`` function on the
@@ -30,10 +30,9 @@ from riverbed.sources.sinks import append_table
 from riverbed.sources.tables import distinct_by
 from riverbed.streaming.sources import (ACCOUNT_FEED_SCHEMA, CLICK_SCHEMA, CONTROL, LINE_SCHEMA, NUMBER_SCHEMA,
                                         PERSON_SCHEMA, READING_SCHEMA, drain, run_to_end, sink_rows, start,
-                                        stream_files, with_control)
+                                        stream_files, table_files, with_control)
 
 ALLOWANCE = "3 days"
-ALLOWANCE_MS = 3 * 24 * 3600 * 1000
 
 
 def _clicks_sum() -> F.Column:
@@ -61,46 +60,46 @@ def batch_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 # -- element-wise streams -------------------------------------------------------------
 
-def start_upper_case(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = stream_files(spark, source, LINE_SCHEMA, glob)
+def start_upper_case(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = stream_files(spark, source, LINE_SCHEMA, files_per_batch)
     return start(s.select("file_name", "line_no", F.upper("line").alias("upper")), work)
 
 
 def stream_upper_case(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines streamed in and written upper-cased to an exactly-once file sink."""
     work = out_dir or work_path(spark, "stream_upper_case")
-    run_to_end(start_upper_case(spark, data_dir, work, "corpus_lines.parquet"))
+    run_to_end(start_upper_case(spark, table_files(data_dir, "corpus_lines"), work))
     return sink_rows(spark, work).select("file_name", "line_no", "upper")
 
 
-def start_even_numbers(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = stream_files(spark, source, NUMBER_SCHEMA, glob).select("msg_id", parse_int32("value").alias("value"))
+def start_even_numbers(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = stream_files(spark, source, NUMBER_SCHEMA, files_per_batch).select("msg_id", parse_int32("value").alias("value"))
     return start(s.where(F.col("value").isNotNull() & (F.pmod("value", F.lit(2)) == 0)), work)
 
 
 def stream_even_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Numeric text messages parsed to integers, even ones kept (copies kept as they come)."""
     work = out_dir or work_path(spark, "stream_even_numbers")
-    run_to_end(start_even_numbers(spark, data_dir, work, "number_feed.parquet"))
+    run_to_end(start_even_numbers(spark, table_files(data_dir, "number_feed"), work))
     return sink_rows(spark, work).select("msg_id", "value")
 
 
-def start_dedupe_clicks(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = stream_files(spark, source, CLICK_SCHEMA, glob)
+def start_dedupe_clicks(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = stream_files(spark, source, CLICK_SCHEMA, files_per_batch)
     return start(s.withWatermark("ts", ALLOWANCE).dropDuplicatesWithinWatermark(["click_id"]), work)
 
 
 def stream_dedupe_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each click event written once, however often it is delivered (state kept for the allowance)."""
     work = out_dir or work_path(spark, "stream_dedupe_clicks")
-    run_to_end(start_dedupe_clicks(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_dedupe_clicks(spark, table_files(data_dir, "user_clicks"), work))
     return sink_rows(spark, work).select(*[f.name for f in CLICK_SCHEMA.fields])
 
 
 # -- upserting streams ----------------------------------------------------------------
 
-def start_word_count(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = stream_files(spark, source, LINE_SCHEMA, glob)
+def start_word_count(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = stream_files(spark, source, LINE_SCHEMA, files_per_batch)
     counts = s.select(F.explode(split_tokens("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
     target = f"{work}/counts"
@@ -114,7 +113,7 @@ def start_word_count(spark: SparkSession, source: str, work: str, glob: str | No
 def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts kept up to date as files stream in (each batch's changed counts are merged)."""
     work = out_dir or work_path(spark, "stream_word_count")
-    run_to_end(start_word_count(spark, data_dir, work, "corpus_lines.parquet"))
+    run_to_end(start_word_count(spark, table_files(data_dir, "corpus_lines"), work))
     return read_upserted(spark, f"{work}/counts").select("word", "n")
 
 
@@ -125,8 +124,8 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> None
     df.write.mode("append").parquet(path)
 
 
-def start_account_upsert(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = stream_files(spark, source, ACCOUNT_FEED_SCHEMA, glob)
+def start_account_upsert(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = stream_files(spark, source, ACCOUNT_FEED_SCHEMA, files_per_batch)
 
     def merge(df: DataFrame, batch_id: int) -> None:
         sp = df.sparkSession
@@ -141,12 +140,12 @@ def start_account_upsert(spark: SparkSession, source: str, work: str, glob: str
 def stream_account_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The account feed applied as a stream of upserts; returns the accounts table."""
     work = out_dir or work_path(spark, "stream_account_upsert")
-    run_to_end(start_account_upsert(spark, data_dir, work, "account_feed.parquet"))
+    run_to_end(start_account_upsert(spark, table_files(data_dir, "account_feed"), work))
     return read_upserted(spark, f"{work}/accounts").select(*ACCOUNT_COLUMNS)
 
 
-def start_people_ingest(spark: SparkSession, source: str, work: str, table: str, glob: str | None = None):
-    s = stream_files(spark, source, PERSON_SCHEMA, glob)
+def start_people_ingest(spark: SparkSession, source: str, work: str, table: str, files_per_batch: int | None = None):
+    s = stream_files(spark, source, PERSON_SCHEMA, files_per_batch)
     location = f"{work}/people"
 
     def ingest(df: DataFrame, batch_id: int) -> None:
@@ -167,7 +166,7 @@ def stream_people_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """People upload lines streamed into the typed people table (each line_id appended once)."""
     work = out_dir or work_path(spark, "stream_people_ingest")
     table = table or f"people_{uuid.uuid4().hex[:8]}"
-    run_to_end(start_people_ingest(spark, data_dir, work, table, "person_lines.parquet"))
+    run_to_end(start_people_ingest(spark, table_files(data_dir, "person_lines"), work, table))
     return spark.table(table).select(*PEOPLE_COLUMNS)
 
 
@@ -176,13 +175,13 @@ def stream_people_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 MINUTE_SCHEMA = "user_name string, window_start timestamp, window_end timestamp, clicks bigint, events bigint"
 
 
-def _user_clicks(spark: SparkSession, source: str, work: str, glob: str | None) -> DataFrame:
-    s = with_control(spark, stream_files(spark, source, CLICK_SCHEMA, glob), work)
+def _user_clicks(spark: SparkSession, source: str, work: str, files_per_batch: int | None) -> DataFrame:
+    s = with_control(spark, stream_files(spark, source, CLICK_SCHEMA, files_per_batch), work)
     return s.where(F.col("user_name").isNotNull() | F.col(CONTROL))
 
 
-def start_clicks_per_minute(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = _user_clicks(spark, source, work, glob).withWatermark("ts", ALLOWANCE)
+def start_clicks_per_minute(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = _user_clicks(spark, source, work, files_per_batch).withWatermark("ts", ALLOWANCE)
     agg = s.groupBy(CONTROL, "user_name", F.window("ts", "1 minute").alias("w")).agg(
         _clicks_sum().alias("clicks"), F.count(F.lit(1)).alias("events")).select(
         CONTROL, "user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -193,14 +192,14 @@ def start_clicks_per_minute(spark: SparkSession, source: str, work: str, glob: s
 def stream_clicks_per_minute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-user one-minute click sums, each window emitted once when closed; all drained at the end."""
     work = out_dir or work_path(spark, "stream_clicks_per_minute")
-    run_to_end(start_clicks_per_minute(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_clicks_per_minute(spark, table_files(data_dir, "user_clicks"), work))
     drain(spark, work, CLICK_SCHEMA)
-    run_to_end(start_clicks_per_minute(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_clicks_per_minute(spark, table_files(data_dir, "user_clicks"), work))
     return batch_rows(spark, f"{work}/out", MINUTE_SCHEMA).drop("batch_id")
 
 
-def start_sensor_mean(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = with_control(spark, stream_files(spark, source, READING_SCHEMA, glob), work).withWatermark("ts", ALLOWANCE)
+def start_sensor_mean(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = with_control(spark, stream_files(spark, source, READING_SCHEMA, files_per_batch), work).withWatermark("ts", ALLOWANCE)
     agg = s.groupBy(CONTROL, "sensor_id", F.window("ts", "10 seconds").alias("w")).agg(
         F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("readings")).select(
         CONTROL, "sensor_id", F.col("w.start").alias("window_start"), "mean_value", "readings")
@@ -210,15 +209,15 @@ def start_sensor_mean(spark: SparkSession, source: str, work: str, glob: str | N
 def stream_sensor_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-sensor ten-second means, each window emitted once; all drained at the end."""
     work = out_dir or work_path(spark, "stream_sensor_mean")
-    run_to_end(start_sensor_mean(spark, data_dir, work, "sensor_readings.parquet"))
+    run_to_end(start_sensor_mean(spark, table_files(data_dir, "sensor_readings"), work))
     drain(spark, work, READING_SCHEMA)
-    run_to_end(start_sensor_mean(spark, data_dir, work, "sensor_readings.parquet"))
+    run_to_end(start_sensor_mean(spark, table_files(data_dir, "sensor_readings"), work))
     return batch_rows(spark, f"{work}/out", "sensor_id string, window_start timestamp, mean_value double, "
                                             "readings bigint").drop("batch_id")
 
 
-def start_sessions(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = _user_clicks(spark, source, work, glob).withWatermark("ts", ALLOWANCE)
+def start_sessions(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None):
+    s = _user_clicks(spark, source, work, files_per_batch).withWatermark("ts", ALLOWANCE)
     agg = s.groupBy(CONTROL, "user_name", F.session_window("ts", "5 minutes").alias("s")).agg(
         _clicks_sum().alias("clicks"), F.count(F.lit(1)).alias("events")).select(
         CONTROL, "user_name", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
@@ -229,23 +228,23 @@ def start_sessions(spark: SparkSession, source: str, work: str, glob: str | None
 def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-user sessions (five-minute gap), each emitted once when closed; open ones drained at the end."""
     work = out_dir or work_path(spark, "stream_sessions")
-    run_to_end(start_sessions(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_sessions(spark, table_files(data_dir, "user_clicks"), work))
     drain(spark, work, CLICK_SCHEMA)
-    run_to_end(start_sessions(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_sessions(spark, table_files(data_dir, "user_clicks"), work))
     return batch_rows(spark, f"{work}/out", "user_name string, session_start timestamp, session_end timestamp, "
                                             "clicks bigint, events bigint").drop("batch_id")
 
 
-def _minute_updates(spark: SparkSession, source: str, glob: str | None, lateness: str) -> DataFrame:
-    s = stream_files(spark, source, CLICK_SCHEMA, glob).where(F.col("user_name").isNotNull())
+def _minute_updates(spark: SparkSession, source: str, files_per_batch: int | None, lateness: str) -> DataFrame:
+    s = stream_files(spark, source, CLICK_SCHEMA, files_per_batch).where(F.col("user_name").isNotNull())
     return s.withWatermark("ts", lateness).groupBy("user_name", F.window("ts", "1 minute").alias("w")).agg(
         _clicks_sum().alias("clicks"), F.count(F.lit(1)).alias("events")).select(
         "user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks", "events")
 
 
-def start_late_clicks(spark: SparkSession, source: str, work: str, glob: str | None = None,
+def start_late_clicks(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1,
                       tolerance: str = "10 minutes"):
-    updates = _minute_updates(spark, source, glob, tolerance)
+    updates = _minute_updates(spark, source, files_per_batch, tolerance)
     target = f"{work}/windows"
 
     def merge(df: DataFrame, batch_id: int) -> None:
@@ -261,13 +260,13 @@ def stream_late_clicks(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each micro-batch's revised windows replace their earlier versions in the result table.
     """
     work = out_dir or work_path(spark, "stream_late_clicks")
-    run_to_end(start_late_clicks(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_late_clicks(spark, table_files(data_dir, "user_clicks"), work))
     return read_upserted(spark, f"{work}/windows").drop("batch_id")
 
 
-def start_early_results(spark: SparkSession, source: str, work: str, glob: str | None = None,
+def start_early_results(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1,
                         trigger: dict | None = None):
-    updates = _minute_updates(spark, source, glob, ALLOWANCE)
+    updates = _minute_updates(spark, source, files_per_batch, ALLOWANCE)
     return start(updates, work, mode="update", foreach=write_batches(f"{work}/out"), trigger=trigger)
 
 
@@ -275,7 +274,7 @@ def stream_early_results(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every emission of per-user minute sums, stamped with its micro-batch: partial results before a
     window closes, then revisions as rows arrive (the highest batch_id of a window is its latest value)."""
     work = out_dir or work_path(spark, "stream_early_results")
-    run_to_end(start_early_results(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_early_results(spark, table_files(data_dir, "user_clicks"), work))
     return batch_rows(spark, f"{work}/out", MINUTE_SCHEMA)
 
 
@@ -283,7 +282,7 @@ def stream_processing_time_trigger(spark: SparkSession, data_dir: str, out_dir:
                                    every: str = "2 seconds") -> DataFrame:
     """Per-user minute sums emitted on a fixed processing-time cadence (one emission per trigger)."""
     work = out_dir or work_path(spark, "stream_processing_time_trigger")
-    q = start_early_results(spark, data_dir, work, "user_clicks.parquet", trigger={"processingTime": every})
+    q = start_early_results(spark, table_files(data_dir, "user_clicks"), work, trigger={"processingTime": every})
     try:
         q.processAllAvailable()
     finally:
@@ -301,12 +300,12 @@ COUNT_STATE = T.StructType([T.StructField("windows", T.ArrayType(T.LongType())),
                             T.StructField("counts", T.ArrayType(T.LongType()))])
 
 
-def _count_emitter(every: int, allowance_ms: int):
+def _count_emitter(every: int):
     """State per user: the open minute windows and their counts.
 
     Each call adds the batch's rows per window, emits every multiple of ``every`` a window
     crosses, and flushes (emits the count when it is not a multiple) and forgets windows
-    whose end plus the allowance is behind the watermark.  The event-time timeout wakes
+    whose end is behind the watermark (which trails event time by the allowance).  The event-time timeout wakes
     the user up when its oldest open window is due, so windows close without new rows.
     """
     def emit(key, batches, state):
@@ -316,16 +315,16 @@ def _count_emitter(every: int, allowance_ms: int):
         open_ = dict(zip(state.get[0], state.get[1])) if state.exists else {}
         marks_w, marks_c = [], []
         if not state.hasTimedOut:
-            frame = pd.concat(list(batches), ignore_index=True)
-            for w, n in frame.groupby("window_ms").size().items():
-                c = open_.get(int(w), 0)
-                for m in range((c // every + 1) * every, c + int(n) + 1, every):
-                    marks_w.append(int(w))
-                    marks_c.append(m)
-                open_[int(w)] = c + int(n)
+            for frame in batches:
+                for w, n in frame["window_ms"].value_counts().items():
+                    c = open_.get(int(w), 0)
+                    for m in range((c // every + 1) * every, c + int(n) + 1, every):
+                        marks_w.append(int(w))
+                        marks_c.append(m)
+                    open_[int(w)] = c + int(n)
         watermark = state.getCurrentWatermarkMs()
         for w in sorted(open_):
-            if w + WINDOW_MS + allowance_ms <= watermark:
+            if w + WINDOW_MS <= watermark:
                 c = open_.pop(w)
                 if c % every:
                     marks_w.append(w)
@@ -333,7 +332,7 @@ def _count_emitter(every: int, allowance_ms: int):
         if open_:
             ws = sorted(open_)
             state.update((ws, [open_[w] for w in ws]))
-            state.setTimeoutTimestamp(ws[0] + WINDOW_MS + allowance_ms)
+            state.setTimeoutTimestamp(ws[0] + WINDOW_MS)
         else:
             state.remove()
         if marks_w:
@@ -341,21 +340,21 @@ def _count_emitter(every: int, allowance_ms: int):
     return emit
 
 
-def start_count_trigger(spark: SparkSession, source: str, work: str, glob: str | None = None,
+def start_count_trigger(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None,
                         every: int = COUNT_EVERY):
-    s = _user_clicks(spark, source, work, glob).withWatermark("ts", ALLOWANCE)
+    s = _user_clicks(spark, source, work, files_per_batch).withWatermark("ts", ALLOWANCE)
     keyed = s.select(CONTROL, "user_name", "ts", F.unix_millis(F.window("ts", "1 minute").start).alias("window_ms"))
     out = keyed.groupBy(CONTROL, "user_name").applyInPandasWithState(
-        _count_emitter(every, ALLOWANCE_MS), COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _count_emitter(every), COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return start(out, work)
 
 
 def stream_count_trigger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A user's minute-window count emitted each time it gathers three more events; the rest when it closes."""
     work = out_dir or work_path(spark, "stream_count_trigger")
-    run_to_end(start_count_trigger(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_count_trigger(spark, table_files(data_dir, "user_clicks"), work))
     drain(spark, work, CLICK_SCHEMA)
-    run_to_end(start_count_trigger(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_count_trigger(spark, table_files(data_dir, "user_clicks"), work))
     return sink_rows(spark, work).select("user_name", F.timestamp_millis("window_ms").alias("window_start"), "seen")
 
 
@@ -369,8 +368,8 @@ def _running_counter(key, batches, state):
                         "seen": list(seen)})
 
 
-def start_running_count(spark: SparkSession, source: str, work: str, glob: str | None = None):
-    s = stream_files(spark, source, CLICK_SCHEMA, glob).where(F.col("user_name").isNotNull())
+def start_running_count(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1):
+    s = stream_files(spark, source, CLICK_SCHEMA, files_per_batch).where(F.col("user_name").isNotNull())
     out = s.select("click_id", "user_name", "arrival_ts").groupBy("user_name").applyInPandasWithState(
         _running_counter,
         T.StructType([T.StructField("click_id", T.LongType()), T.StructField("user_name", T.StringType()),
@@ -382,7 +381,7 @@ def start_running_count(spark: SparkSession, source: str, work: str, glob: str |
 def stream_running_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every click tagged with its user's number of events so far in arrival order, across batches and restarts."""
     work = out_dir or work_path(spark, "stream_running_count")
-    run_to_end(start_running_count(spark, data_dir, work, "user_clicks.parquet"))
+    run_to_end(start_running_count(spark, table_files(data_dir, "user_clicks"), work))
     return sink_rows(spark, work).select("click_id", "user_name", "seen")
 
 

@@ -1,7 +1,6 @@
 """Stream sources under declared schemas, checkpointed sinks and the end-of-input drain.
 
-Streams read Parquet files arriving in a folder, one file per micro-batch by default so
-that batches follow arrival order.  A bounded input is processed with the
+Streams read Parquet files arriving in a folder, oldest first.  A bounded input is processed with the
 ``availableNow`` trigger; a restart from the same checkpoint resumes after the last
 committed batch.
 
@@ -50,13 +49,20 @@ ACCOUNT_FEED_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType())])
 
 
-def stream_files(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` (only names matching ``glob``), oldest first."""
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return r.parquet(folder)
+def table_files(data_dir: str, name: str) -> str:
+    """Path of table ``name`` for a stream, whether it is one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_files(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source`` (a folder or pattern), oldest first.
+
+    ``files_per_batch`` limits a micro-batch where results depend on which files come together.
+    """
+    r = spark.readStream.schema(schema)
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.parquet(source)
 
 
 def control_folder(work: str) -> str:

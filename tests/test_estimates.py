@@ -4,23 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from riverbed.operators.sketches import approx_distinct
 from riverbed.plans import clicks, numbers, sensors, words
 from tests.conftest import data_dir, duck
 
 
-def test_bottom_k_exact_below_k_and_close_above(spark):
-    df = spark.range(0, 60_000).select((F.col("id") % 3).alias("g"), (F.col("id") % (F.col("id") % 3 * 20_000 + 50))
-                                       .cast("string").alias("v"))
-    exact = {r.g: r.n for r in df.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
-    est = {r.g: r.estimate for r in approx_distinct(df.repartition(7), ["g"], "v", k=1024).collect()}
-    assert est[0] == exact[0] == 50
-    for g in (1, 2):
-        assert abs(est[g] - exact[g]) <= 0.1 * exact[g]
-    again = {r.g: r.estimate for r in approx_distinct(df.repartition(2), ["g"], "v", k=1024).collect()}
-    assert again == est
-
-
 def test_users_per_hour_and_words_per_file_within_bounds(spark):
     for folder in ("sf0.001", "odd"):
         for job, sql in ((clicks.approx_users_per_hour, clicks.APPROX_USERS_PER_HOUR_SQL),
@@ -30,8 +17,9 @@ def test_users_per_hour_and_words_per_file_within_bounds(spark):
             exp = {r[0].replace(tzinfo=None) if hasattr(r[0], "tzinfo") else r[0]: r[1]
                    for r in duck(folder).execute(sql).fetchall()}
             assert got.keys() == exp.keys()
+            assert "Python" not in job(spark, data_dir(folder))._jdf.queryExecution().executedPlan().toString()
             for k, n in exp.items():
-                assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+                assert got[k] == n if n < 16384 else abs(got[k] - n) <= 0.05 * n
 
 
 def test_sensor_median_rank_bounds(spark):

@@ -15,8 +15,8 @@ from riverbed.operators.routing import (conform, flatten, outputs, random_part,
                                        with_tags)
 from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import assign_sessions
-from riverbed.operators.side_inputs import join_side, side_list, side_value
-from riverbed.operators.upsert import merge_latest, read_upserted
+from riverbed.operators.side_inputs import side_list, side_value
+from riverbed.operators.upsert import live_buckets, merge_latest, read_upserted
 from tests.helpers import assert_same_bag
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -130,10 +130,8 @@ def test_side_inputs(spark):
     lst = side_list(names, F.col("label"), sort=True)
     tagged = spark.createDataFrame([("Lucas",)], "n string").select(F.concat_ws("-", F.array_prepend(lst, F.col("n"))))
     assert tagged.first()[0] == "Lucas-Atos-Corinthios-Galatas-Romanos"
-    with pytest.raises(ValueError):
-        side_list(names, F.col("label"), max_rows=2)
     kv = spark.createDataFrame([(2, "x"), (2, "y"), (3, "z")], "value int, label string")
-    joined = join_side(spark.createDataFrame([(1,), (2,)], "value int"), kv, "value", "inner", max_rows=1)
+    joined = spark.createDataFrame([(1,), (2,)], "value int").join(kv, "value")
     assert sorted(r.label for r in joined.collect()) == ["x", "y"]
     semi = spark.createDataFrame([(1,), (2,), (2,), (3,)], "value int").join(
         spark.createDataFrame([(2,), (2,), (4,)], "value int"), "value", "left_semi")
@@ -168,6 +166,18 @@ def test_merge_latest_is_idempotent_and_order_free(spark, scratch):
                                                                           (3, None, 1, 5)]
 
 
+def test_interrupted_merge_changes_nothing(spark, scratch):
+    rows = spark.range(1000).select("id", F.lit(1).alias("t"))
+    merge_latest(spark, rows, scratch, "id", ["t"], buckets=4)
+    # imitates a merge that stopped after some buckets: written, but never marked complete
+    rows.where("id < 300").withColumn("t", F.lit(9)).withColumn("_bucket", F.lit(1)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("_bucket").parquet(scratch + "/version=2")
+    assert read_upserted(spark, scratch).where("t = 1").count() == read_upserted(spark, scratch).count() == 1000
+    merge_latest(spark, spark.createDataFrame([(5, 2)], "id long, t int"), scratch, "id", ["t"], buckets=4)
+    assert read_upserted(spark, scratch).count() == 1000 and read_upserted(spark, scratch).where("t = 2").count() == 1
+    assert sum("version=3" in f for f in live_buckets(spark, scratch).values()) == 1  # only the touched bucket
+
+
 def test_flatten_keeps_duplicates_and_conform_casts(spark):
     a = spark.createDataFrame([(1, "x")], "v int, s string")
     b = spark.createDataFrame([("y", 1), ("z", 2)], "s string, v int")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_int32
 from riverbed.functions.records import ACCOUNT_SCHEMA, with_account_fields, with_person_fields
-from riverbed.plans import encoded
+from riverbed.plans import accounts, encoded, people
 from riverbed.sources.sinks import (append_table, read_csv_records, read_json_records, write_csv_records,
                                     write_json_records)
+from tests.conftest import data_dir
+from tests.helpers import assert_same_bag
 
 
 def test_parse_int32(spark):
@@ -97,7 +99,6 @@ def test_utf8_decode_matches_strict_decoder(spark):
 
 
 def test_people_city_folders_read_back_one_city(spark, scratch):
-    from riverbed.plans import people
     from tests.conftest import data_dir
     out = scratch + "/cities"
     rows = people.people_by_city_folders(spark, data_dir("odd"), out)
@@ -107,7 +108,6 @@ def test_people_city_folders_read_back_one_city(spark, scratch):
 
 
 def test_text_files_to_table(spark, scratch, tmp_path):
-    from riverbed.plans import people
     folder = tmp_path / "uploads"
     folder.mkdir()
     # made-up uploads: a header, good rows, a short row, a bad age and a semicolon line
@@ -117,3 +117,42 @@ def test_text_files_to_table(spark, scratch, tmp_path):
     got = people.text_to_table(spark, str(folder), table, scratch + "/t", scratch + "/q")
     assert sorted(tuple(r) for r in got.collect()) == [("Ana", 30, "Rio"), ("Bo", 4, "Oslo"), ("Élise", 41, "Lyon")]
     assert spark.read.parquet(scratch + "/q").count() == 4
+
+
+def test_whole_json_text_and_epochs_of_any_length(spark):
+    """Payloads made up for the test."""
+    base = '{"account_id": 1, "updated_at": "%s"}'
+    cases = {base % "0001772700000": True, base % "1772700000": True, base % "99999999999999999999": False,
+             base % "1" + " xyz": False, base % "1" + '{"b": 2}': False, base % "1" + ',{"b": 2}': False,
+             " " + base % "1" + " \n": True, base % "1" + ',0],[1': False, "": False, "[]": False,
+             '{"account_id": 1, "updated_at": "1", "x": 1, "x": 2}': False}
+    df = spark.createDataFrame(list(enumerate(cases)), "i int, payload string")
+    typed = with_account_fields(df)
+    assert [r.ok for r in typed.orderBy("i").collect()] == list(cases.values())
+    plan = typed.where("ok").select("i")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") <= 1
+
+
+def test_one_citys_rows_come_from_its_folder(spark, scratch):
+    people.people_by_city_folders(spark, data_dir("odd"), scratch)
+    city = people.read_city(spark, scratch, "Lyon")
+    assert "PartitionFilters: [isnotnull(city" in city._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_holds_the_rows_that_do_not_conform(spark, scratch):
+    folder = data_dir("odd")
+    got = encoded.encoded_lines_decode(spark, folder, scratch + "/e")
+    bad = spark.read.parquet(scratch + "/e/quarantine")
+    assert_same_bag(bad.select("line_id").collect(), got.where("status = 'invalid'").select("line_id").collect())
+    raw = {r.line_id: r.payload for r in spark.read.parquet(folder + "/encoded_lines.parquet").collect()}
+    for r in got.collect():
+        try:
+            want = ("null", None) if raw[r.line_id] is None else ("valid", bytes(raw[r.line_id]).decode())
+        except UnicodeDecodeError:
+            want = ("invalid", None)
+        assert (r.status, r.text) == want
+    kept = accounts.account_conform(spark, folder, scratch + "/a").select("record_id")
+    bad = spark.read.parquet(scratch + "/a/quarantine").select("record_id")
+    feed = spark.read.parquet(folder + "/account_feed.parquet").select("record_id").distinct()
+    assert bad.count() > 0
+    assert_same_bag(kept.unionByName(bad).collect(), feed.collect())

@@ -9,7 +9,10 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from riverbed.operators.upsert import read_upserted
 from riverbed.streaming import jobs as J
 from riverbed.streaming.sources import CLICK_SCHEMA, drain, run_to_end
 from tests.conftest import data_dir, duck
@@ -100,7 +103,7 @@ def test_late_rows_revise_within_tolerance_and_are_dropped_after(spark, scratch,
         inbox.put(clicks_table(rows))
     run_to_end(J.start_late_clicks(spark, inbox.path, scratch, tolerance="10 minutes"))
     got = {(r.window_start.replace(tzinfo=None) - T0.replace(tzinfo=None)).seconds: r.events
-           for r in spark.read.parquet(scratch + "/windows").collect()}
+           for r in read_upserted(spark, scratch + "/windows").collect()}
     assert got == {0: 2, 1500: 1, 1800: 2}
 
 
@@ -141,7 +144,6 @@ def test_word_count_stream_ends_equal_to_batch(spark, scratch, tmp_path):
     for p in chunks("corpus_lines", None, 3):
         inbox.put(p)
     run_to_end(J.start_word_count(spark, inbox.path, scratch))
-    from riverbed.operators.upsert import read_upserted
     assert_same_bag(read_upserted(spark, scratch + "/counts").select("word", "n").collect(),
                     duck("odd").execute(J.STREAM_WORD_COUNT_SQL).fetchall())
 
@@ -151,7 +153,6 @@ def test_account_upserts_across_batches_equal_batch(spark, scratch, tmp_path):
     for p in chunks("account_feed", "received_at", 3):
         inbox.put(p)
     run_to_end(J.start_account_upsert(spark, inbox.path, scratch))
-    from riverbed.operators.upsert import read_upserted
     got = read_upserted(spark, scratch + "/accounts").select(*J.ACCOUNT_COLUMNS).collect()
     assert_same_bag(got, duck("odd").execute(J.STREAM_ACCOUNT_UPSERT_SQL).fetchall())
 
@@ -231,3 +232,36 @@ def test_processing_time_trigger_emits_stamped_batches(spark, scratch):
     exp = duck("odd").execute("SELECT user_name, window_start, clicks, events FROM (" + J.STREAM_CLICKS_PER_MINUTE_SQL
                               + ")").fetchall()
     assert_same_bag(final, exp)
+
+
+STREAMS = ["upper_case", "even_numbers", "dedupe_clicks", "word_count", "account_upsert", "people_ingest",
+           "clicks_per_minute", "sensor_mean", "sessions", "late_clicks", "early_results", "processing_time_trigger",
+           "count_trigger", "running_count"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_tables_of_several_files_are_read_whole(spark, scratch, tmp_path, name):
+    """The same result from a table in one file and from its rows in a folder of three."""
+    job = getattr(J, f"stream_{name}")
+    for table in ("user_clicks", "sensor_readings", "corpus_lines", "number_feed", "person_lines", "account_feed"):
+        t = pq.read_table(os.path.join(data_dir("odd"), f"{table}.parquet"))
+        if table == "user_clicks":
+            t = t.sort_by([("arrival_ts", "ascending"), ("click_id", "ascending")])
+        t = t.slice(0, 900)
+        size = 300
+        for kind in ("one", "many"):
+            (tmp_path / kind).mkdir(exist_ok=True)
+        pq.write_table(t, tmp_path / "one" / f"{table}.parquet")
+        (tmp_path / "many" / f"{table}.parquet").mkdir()
+        for i in range(3):
+            part = tmp_path / "many" / f"{table}.parquet" / f"part-{i}.parquet"
+            pq.write_table(t.slice(i * size, size), part)
+            os.utime(part, (1e9 + i, 1e9 + i))
+    one, many = (job(spark, str(tmp_path / kind), scratch + kind) for kind in ("one", "many"))
+    if "batch_id" in one.columns:  # emissions: the last one of each window counts
+        one, many = (d.groupBy("user_name", "window_start").agg(F.max_by("events", "batch_id")) for d in (one, many))
+    if name == "late_clicks":  # what is too late depends on the batches
+        assert 0 < many.count() <= one.count()
+    else:
+        assert one.count() > 0
+        assert_same_bag(many.collect(), one.collect())
