@@ -18,6 +18,7 @@ from riverbed.operators.routing import random_part, write_outputs
 from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import session_aggregates
 from riverbed.session import work_path
+from riverbed.sources.sinks import stored
 from riverbed.sources.tables import distinct_by, read_table
 
 CLICK_COLUMNS = ["click_id", "user_name", "ts", "clicks", "page", "arrival_ts"]
@@ -195,14 +196,16 @@ def account_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_of_account_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks of users who have an account (a semi join).
+    """Clicks of users who have an account.
 
-    The user set grows with the data, so it is not forced into a broadcast.  It is checkpointed
-    first: with no aggregate between the shuffle and the join, adaptive execution can split the
-    partitions of busy users.
+    The users are distinct, so an inner join keeps each click once.  A semi join would be moved
+    below the removal of repeated clicks, where its hot partitions can't be split.
+
+    The user set grows with the data, so it is not forced into a broadcast.  It is stored first,
+    so that adaptive execution can split the partitions of busy users.
     """
     d = clicks(spark, data_dir, ["click_id", "user_name", "ts", "clicks"])
-    return d.join(account_users(spark, data_dir).checkpoint(), "user_name", "left_semi").select(
+    return d.join(stored(account_users(spark, data_dir), "account_users"), "user_name").select(
         "click_id", "user_name", "ts", "clicks")
 
 

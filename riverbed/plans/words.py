@@ -19,7 +19,7 @@ from riverbed.operators.lifecycle import TaskFunction, apply_task_function
 from riverbed.operators.running import running_totals
 from riverbed.operators.text import tokenize, words
 from riverbed.session import work_path
-from riverbed.sources.sinks import write_headerless_csv, write_lines
+from riverbed.sources.sinks import stored, write_headerless_csv, write_lines
 from riverbed.sources.tables import read_table, read_text_lines
 
 CORPUS = "corpus_lines"
@@ -221,11 +221,10 @@ def frequent_word_occurrences(spark: SparkSession, data_dir: str, more_than: int
     """Every occurrence of words seen more than ``more_than`` times, looked up from the word counts.
 
     The counts grow with the vocabulary, so they are joined, not forced into a broadcast.  They are
-    checkpointed first: with no aggregate between the shuffle and the join, adaptive execution can
-    split the partitions of frequent words.
+    stored first, so that adaptive execution can split the partitions of frequent words.
     """
     lines = corpus(spark, data_dir)
-    counts = count_words(lines).where(F.col("n") > more_than).checkpoint()
+    counts = stored(count_words(lines).where(F.col("n") > more_than), "word_counts")
     occ = tokenize(lines, separators=WORD_SEPARATORS, token_col="word")
     return occ.join(counts, "word", "inner").select("file_name", "line_no", "position", "word", "n")
 

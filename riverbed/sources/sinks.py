@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riverbed.session import work_path
+
 # CSV options that round-trip every string exactly: no trimming, RFC 4180 quote doubling
 # (so backslashes are plain characters), microsecond timestamps with offset.  A null is
 # written as an empty unquoted field and an empty string as a quoted "" (Spark's default).
@@ -34,6 +36,17 @@ def append_table(spark: SparkSession, df: DataFrame, table: str, location: str)
     df.select(*cols).write.insertInto(table)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read again.
+
+    A join with it shuffles both sides anew, which adaptive execution can split where a key is hot;
+    it cannot when an aggregate has already placed the rows.
+    """
+    path = work_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_records(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
