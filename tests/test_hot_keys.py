@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.plans import clicks, words
 from tests.conftest import data_dir
@@ -18,6 +19,8 @@ SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoB
 def test_hot_keys_are_split(spark, scratch, job):
     for name in ("corpus_lines", "user_clicks", "account_feed"):
         table = spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+        if name == "user_clicks":  # half of the clicks are given to one user for the test
+            table = table.withColumn("user_name", F.when(F.col("click_id") % 2 == 0, "guest").otherwise(F.col("user_name")))
         table.repartition(12).write.parquet(f"{scratch}/{name}.parquet")
     before = {k: spark.conf.get(k, None) for k in SMALL}
     try:
