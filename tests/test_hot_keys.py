@@ -18,7 +18,7 @@ SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoB
 @pytest.mark.parametrize("job", [words.frequent_word_occurrences, clicks.clicks_of_account_users])
 def test_hot_keys_are_split(spark, scratch, job):
     for name in ("corpus_lines", "user_clicks", "account_feed"):
-        table = spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+        table = spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet")
         if name == "user_clicks":  # half of the clicks are given to one user for the test
             table = table.withColumn("user_name", F.when(F.col("click_id") % 2 == 0, "guest").otherwise(F.col("user_name")))
         table.repartition(12).write.parquet(f"{scratch}/{name}.parquet")
