@@ -6,7 +6,7 @@ The package is organised by role:
 * ``functions`` - Column expressions: tokenizers, strict integer parsing, JSON record
                   conformance, delimited-line parsing, string measures and formatting.
 * ``operators`` - DataFrame -> DataFrame transforms: routing, co-grouping, side inputs,
-                  running totals, sessions, windows, sketches, user-function surfaces, upserts.
+                  running totals, sessions, windows, user-function surfaces, upserts.
 * ``plans``     - end-to-end jobs over the input tables, each a function of
                   ``(spark, data_dir)`` returning a DataFrame.
 * ``streaming`` - the same jobs as Structured Streaming queries with checkpoints.
