@@ -46,12 +46,12 @@ def _parse(df: DataFrame, payload: str, fields: tuple[str, ...]) -> DataFrame:
     The parser stops after the first value, so the payload is parsed as the first element of an
     array that a hash of the payload closes; text after the object then breaks the array or moves
     the hash.  An object that repeats a name is malformed, whatever the name.  The always true
-    comparison with a row number keeps Spark from repeating the parse in every check and filter
+    comparison with the partition number keeps Spark from repeating the parse in every check and filter
     that reads it.
     """
     seal = F.xxhash64(F.col(payload))
     sealed = F.concat(F.lit("["), F.col(payload), F.lit(","), seal.cast("string"), F.lit("]"))
-    text = F.when(F.monotonically_increasing_id() >= 0, sealed)
+    text = F.when(F.spark_partition_id() >= 0, sealed)
     v = df.withColumns({"_v": F.try_parse_json(text), "_v_seal": seal})
     whole = F.try_variant_get("_v", "$[1]", "bigint").eqNullSafe(F.col("_v_seal")) & F.variant_get(
         F.col("_v"), "$[2]", "variant").isNull()

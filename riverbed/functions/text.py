@@ -1,7 +1,6 @@
 """Tokenizers, string measures and report formatting as Column expressions.
 
-Tokenizing follows the line-splitting rule of the pipelines this library re-creates
-(split at every separator run, as Java's ``String.split`` does):
+Tokenizing splits lines at every separator run, as Java's ``String.split`` does:
 
 * an empty line gives one empty token;
 * otherwise the trailing run of separators is dropped; if nothing remains the line

@@ -74,6 +74,28 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
                     *[(F.col(f"_s_local_{out}") + F.col(f"_off_{out}")).alias(out) for out in sums])
 
 
+def latest_value(df: DataFrame, keys: list[str], order: list[str | Column], block: dict[str, Column], value: Column,
+                 out_col: str, include_current: bool = True) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value`` of the same keys, in ``order``, up to each row.
+
+    Without ``include_current`` only earlier rows count, so a value that is never null gives the row
+    before.  The first rows of a key, which have nothing to look back to, get null.  ``block`` is as in
+    :func:`running_totals`: rows look back inside their block, and beyond it to one row per block.
+    Rows with a null key or block are dropped.
+    """
+    kb = keys + list(block)
+    d = df.withColumns({**block, "_value": value}).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in kb]))
+    back = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    local = d.withColumn("_local", F.last("_value", ignorenulls=True).over(back))
+    per_block = local.groupBy(*kb).agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_block.select(*[F.col(c).alias(f"_o_{c}") for c in kb],
+                               F.last("_last", ignorenulls=True).over(before).alias("_earlier"))
+    on = reduce(lambda a, b: a & b, [local[c] == earlier[f"_o_{c}"] for c in kb])
+    return local.join(earlier, on).select(*df.columns, F.coalesce("_local", "_earlier").alias(out_col))
+
+
 def time_block(ts: str, seconds: int) -> Column:
     """Block number of an event time: ``floor(epoch microseconds / block length)``."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.records import ACCOUNT_SCHEMA, with_account_fields
-from riverbed.operators.upsert import merge_latest, read_upserted
+from riverbed.operators.running import latest_value, running_totals, time_block
+from riverbed.operators.upsert import latest_per_key, merge_latest, read_upserted
 from riverbed.session import work_path
-from riverbed.sources.sinks import read_csv_records, read_json_records, write_csv_records, write_json_records
+from riverbed.sources.sinks import read_csv_records, read_json_records, stored, write_csv_records, write_json_records
 from riverbed.sources.tables import distinct_by, read_table
 
 CONFORMED_COLUMNS = ["record_id", "received_at", "account_id", "user", "name", "age", "email", "city", "updated_at"]
@@ -116,3 +117,37 @@ def records_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     csv = read_csv_records(spark, f"{out}/csv", RECORD_SCHEMA).select(F.lit("csv").alias("format"), *cols)
     js = read_json_records(spark, f"{out}/json", RECORD_SCHEMA).select(F.lit("json").alias("format"), *cols)
     return csv.unionByName(js)
+
+
+VERSIONED_FIELDS = ["user", "name", "age", "email", "city"]
+DAY = 86400
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM ({CONFORMED_SQL})
+           QUALIFY row_number() OVER (PARTITION BY account_id, updated_at ORDER BY record_id DESC) = 1),
+p AS (SELECT *, row("user", name, age, email, city) AS fields,
+             lag(row("user", name, age, email, city)) OVER (PARTITION BY account_id ORDER BY updated_at) AS before FROM r),
+v AS (SELECT * FROM p WHERE before IS NULL OR fields IS DISTINCT FROM before)
+SELECT account_id, CAST(row_number() OVER w AS INTEGER) AS version, "user", name, age, email, city,
+       updated_at AS valid_from, lead(updated_at) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY account_id ORDER BY updated_at)
+"""
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account and the time it was valid, from the conforming records.
+
+    A record that changes none of :data:`VERSIONED_FIELDS` starts no version, and of records with equal
+    ``updated_at`` the one with the greatest record_id counts.  The latest version has no ``valid_to``.
+    """
+    recs = latest_per_key(conformed_records(spark, data_dir), ["account_id", "updated_at"], ["record_id"])
+    fields = F.struct(*VERSIONED_FIELDS)
+    day = {"_day": time_block("updated_at", DAY)}
+    known = latest_value(recs.select("account_id", "updated_at", *VERSIONED_FIELDS), ["account_id"], ["updated_at"], day,
+                         fields, "_before", include_current=False)
+    starts = stored(known.where(~fields.eqNullSafe(F.col("_before"))).drop("_before"), "account_versions")
+    versions = running_totals(starts, ["account_id"], ["updated_at"], day, "version")
+    # versions have no gaps, so the next one is found by its number
+    following = versions.select("account_id", (F.col("version") - 1).alias("version"), F.col("updated_at").alias("valid_to"))
+    return versions.join(following, ["account_id", "version"], "left").select(
+        "account_id", F.col("version").cast("int"), *VERSIONED_FIELDS, F.col("updated_at").alias("valid_from"), "valid_to")

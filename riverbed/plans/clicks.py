@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.records import with_account_identity
 from riverbed.operators.routing import random_part, write_outputs
-from riverbed.operators.running import running_totals, time_block
+from riverbed.operators.running import latest_value, running_totals, time_block
 from riverbed.operators.sessions import session_aggregates
+from riverbed.plans.accounts import CONFORMED_SQL, conformed_records
 from riverbed.session import work_path
 from riverbed.sources.sinks import stored
 from riverbed.sources.tables import distinct_by, read_table
@@ -292,3 +293,55 @@ def click_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("click_id").alias("distinct_clicks")).select(
         F.col("w.start").alias("arrival_hour"), "rows", "distinct_clicks",
         (F.col("rows") - F.col("distinct_clicks")).alias("repeated"))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM user_clicks WHERE user_name IS NOT NULL AND page IS NOT NULL),
+n AS (SELECT user_name, ts, page, lag(page) OVER w AS from_page, lag(ts) OVER w AS from_ts
+      FROM d WINDOW w AS (PARTITION BY user_name ORDER BY ts, click_id))
+SELECT from_page, page AS to_page, count(*) AS transitions, count(DISTINCT user_name) AS users
+FROM n WHERE ts <= from_ts + INTERVAL 5 MINUTE GROUP BY ALL
+"""
+
+
+def page_transitions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How often visitors go from one page to the next within a session, and how many visitors do.
+
+    Clicks without a page are left out before neighbours are looked at.
+    """
+    d = user_clicks(spark, data_dir, ["click_id", "user_name", "ts", "page"]).where(F.col("page").isNotNull())
+    steps = latest_value(d, ["user_name"], ["ts", "click_id"], {"_hour": time_block("ts", HOUR)}, F.struct("page", "ts"),
+                         "_from", include_current=False)
+    apart = F.unix_micros("ts") - F.unix_micros("_from.ts")
+    return steps.where(apart <= gap_seconds * 1_000_000).groupBy(
+        F.col("_from.page").alias("from_page"), F.col("page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_name").alias("users"))
+
+
+CLICKS_BY_ACCOUNT_CITY_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM user_clicks WHERE user_name IS NOT NULL),
+r AS (SELECT * FROM ({CONFORMED_SQL}) WHERE "user" IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY "user", updated_at ORDER BY record_id DESC) = 1)
+SELECT r.city, CAST(c.ts AS DATE) AS day, count(*) AS events, count(DISTINCT c.user_name) AS users,
+       CAST(coalesce(sum(c.clicks), 0) AS BIGINT) AS clicks
+FROM c ASOF LEFT JOIN r ON c.user_name = r."user" AND c.ts >= r.updated_at GROUP BY ALL
+"""
+
+
+def clicks_by_account_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per day and city, the city being that of the user's account at the moment of the click.
+
+    An as-of join: records and clicks are put in one order of time per user, and every click takes the
+    city of the latest record before it.  A record at the very time of a click comes first.
+    """
+    c = user_clicks(spark, data_dir, ["click_id", "user_name", "ts", "clicks"]).select(
+        "user_name", "ts", F.lit(True).alias("_click"), F.lit(None).cast("long").alias("record_id"), "clicks",
+        F.lit(None).cast("string").alias("city"))
+    r = conformed_records(spark, data_dir).where(F.col("user").isNotNull()).select(
+        F.col("user").alias("user_name"), F.col("updated_at").alias("ts"), F.lit(False).alias("_click"), "record_id",
+        F.lit(None).cast("int").alias("clicks"), "city")
+    placed = latest_value(c.unionByName(r), ["user_name"], ["ts", "_click", "record_id"],
+                          {"_hour": time_block("ts", HOUR)}, F.when(~F.col("_click"), F.struct("city")), "_account")
+    day = F.date_from_unix_date(time_block("ts", 24 * HOUR).cast("int"))
+    return placed.where("_click").groupBy(F.col("_account.city").alias("city"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_name").alias("users"), _sum_clicks().alias("clicks"))

@@ -8,12 +8,13 @@ de-duplicated by reading_id.  Classification: ``missing`` (null value), ``error_
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.operators.aggregate import batch_elements
 from riverbed.operators.routing import with_tags, write_outputs
+from riverbed.operators.running import time_block
 from riverbed.operators.sessions import session_aggregates
 from riverbed.operators.side_inputs import side_list, side_value
 from riverbed.session import work_path
@@ -38,6 +39,11 @@ def _out_of_range() -> F.Column:
             & ((v < F.col("min_valid")) | (v > F.col("max_valid"))))
 
 
+def is_bad() -> F.Column:
+    """The value is missing, not a number, an error code or out of the sensor's range."""
+    return F.col("value").isNull() | F.isnan("value") | (F.col("value") == ERROR_CODE) | _out_of_range()
+
+
 SENSOR_WINDOW_MEAN_SQL = f"""
 SELECT sensor_id, time_bucket(INTERVAL 10 SECOND, ts) AS window_start, avg(value) AS mean_value, count(*) AS readings
 FROM {DISTINCT_READINGS_SQL} GROUP BY ALL
@@ -264,3 +270,36 @@ def sensor_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 10) ->
                            rows_col="readings")
     return s.select("sensor_id", "burst_start", "burst_end", "readings",
                     (F.col("_sum") / F.col("_n")).alias("mean_value"))
+
+
+# Readings of known sensors with ``bad`` as in :func:`is_bad`
+JUDGED_READINGS_SQL = f"""
+SELECT r.*, value IS NULL OR isnan(value) OR value = -9999.0
+         OR (min_valid IS NOT NULL AND max_valid IS NOT NULL AND (value < min_valid OR value > max_valid)) AS bad
+FROM {DISTINCT_READINGS_SQL} r JOIN sensors s ON r.sensor_id = s.sensor_id
+"""
+
+SENSOR_HOURLY_SERIES_SQL = f"""
+WITH h AS (SELECT sensor_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour, count(*) AS readings, avg(value) AS mean_value
+           FROM ({JUDGED_READINGS_SQL}) WHERE NOT bad GROUP BY ALL),
+n AS (SELECT *, coalesce(lead(hour) OVER (PARTITION BY sensor_id ORDER BY hour), hour + INTERVAL 1 HOUR) AS until FROM h),
+s AS (SELECT *, unnest(range(hour, until, INTERVAL 1 HOUR)) AS hour_start FROM n)
+SELECT sensor_id, hour_start, CASE WHEN hour_start = hour THEN readings ELSE 0 END AS readings, mean_value FROM s
+"""
+
+
+def sensor_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings and their mean for every hour of a sensor, from its first to its last with valid readings.
+
+    Hours without valid readings carry the last mean forward.  Readings are averaged per hour first, so
+    the gaps are looked for among one row per sensor and hour.
+    """
+    valid = readings(spark, data_dir).join(catalogue(spark, data_dir), "sensor_id").where(~is_bad())
+    hours = valid.groupBy("sensor_id", time_block("ts", 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"))
+    following = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
+    filled = hours.withColumn("_until", F.coalesce(following - 1, F.col("hour"))).select(
+        "sensor_id", "readings", "mean_value", F.posexplode(F.sequence("hour", "_until")).alias("gap", "hour"))
+    return filled.select("sensor_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+                         F.when(F.col("gap") == 0, F.col("readings")).otherwise(F.lit(0).cast("long")).alias("readings"),
+                         "mean_value")

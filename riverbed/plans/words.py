@@ -361,3 +361,28 @@ class LineTokenizer(TaskFunction):
 def lifecycle_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens cut by a user function with per-task setup, start, finish and teardown."""
     return apply_task_function(corpus(spark, data_dir), LineTokenizer, TOKEN_SCHEMA)
+
+
+WORD_TFIDF_SQL = """
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(line, '\\p{L}+')) AS word FROM corpus_lines),
+c AS (SELECT file_name, word, count(*) AS n FROM w GROUP BY ALL)
+SELECT file_name, word, n, count(*) OVER (PARTITION BY word) AS files,
+       n / sum(n) OVER (PARTITION BY file_name) * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS score
+FROM c
+"""
+
+
+def word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How characteristic each word is of each file: its share of the file's words times the log of its rarity.
+
+    Words are runs of letters.  The counts are stored before they are joined, so that adaptive
+    execution can split the partitions of words found in nearly every file and of very large files.
+    """
+    lines = corpus(spark, data_dir)
+    found = lines.select("file_name", F.explode(split_tokens("line", UNICODE_SEPARATORS)).alias("word")).where("word != ''")
+    counts = stored(found.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")), "file_word_counts")
+    files = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word_files")
+    totals = stored(counts.groupBy("file_name").agg(F.sum("n").alias("_total")), "file_totals")
+    all_files = lines.agg(F.count_distinct("file_name")).scalar()
+    return counts.join(files, "word").join(totals, "file_name").select(
+        "file_name", "word", "n", "files", (F.col("n") / F.col("_total") * F.ln(all_files / F.col("files"))).alias("score"))

@@ -19,15 +19,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riverbed.functions.numbers import parse_int32
+from riverbed.functions.records import with_account_identity
 from riverbed.functions.text import split_tokens
-from riverbed.operators.upsert import merge_latest, read_upserted
-from riverbed.plans import accounts, people, words
+from riverbed.operators.running import latest_value, time_block
+from riverbed.operators.upsert import latest_per_key, merge_latest, read_upserted
+from riverbed.plans import accounts, people, sensors, words
 from riverbed.plans.accounts import ACCOUNT_COLUMNS, typed
 from riverbed.plans.people import PEOPLE_COLUMNS, parsed_people
 from riverbed.session import work_path
 from riverbed.sources.paths import path_exists
 from riverbed.sources.sinks import append_table
-from riverbed.sources.tables import distinct_by
+from riverbed.sources.tables import distinct_by, read_table
 from riverbed.streaming.sources import (ACCOUNT_FEED_SCHEMA, CLICK_SCHEMA, CONTROL, LINE_SCHEMA, NUMBER_SCHEMA,
                                         PERSON_SCHEMA, READING_SCHEMA, drain, run_to_end, sink_rows, start,
                                         stream_files, table_files, with_control)
@@ -385,6 +387,79 @@ def stream_running_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return sink_rows(spark, work).select("click_id", "user_name", "seen")
 
 
+# -- two streams in one job -------------------------------------------------------------
+
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("user_name", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("clicks", T.IntegerType()), T.StructField("update", T.BooleanType())])
+
+
+def start_user_activity(spark: SparkSession, clicks: str, accounts_feed: str, work: str, files_per_batch: int | None = None):
+    """Each stream has its own watermark and windows close by the slower one, so neither has to wait for the other."""
+    c = stream_files(spark, clicks, CLICK_SCHEMA, files_per_batch).select(
+        "user_name", "ts", "clicks", F.lit(False).alias("update"))
+    u = with_account_identity(stream_files(spark, accounts_feed, ACCOUNT_FEED_SCHEMA, files_per_batch)).select(
+        F.col("user").alias("user_name"), F.col("received_at").alias("ts"), F.lit(None).cast("int").alias("clicks"),
+        F.lit(True).alias("update"))
+    c, u = (with_control(spark, s, work).withWatermark("ts", ALLOWANCE) for s in (c, u))
+    both = c.unionByName(u).where(F.col("user_name").isNotNull() | F.col(CONTROL))
+    agg = both.groupBy(CONTROL, "user_name", F.window("ts", "1 hour").alias("w")).agg(
+        F.count_if(~F.col("update")).alias("events"), _clicks_sum().alias("clicks"), F.count_if("update").alias("updates"))
+    return start(agg.select(CONTROL, "user_name", F.col("w.start").alias("window_start"), "events", "clicks", "updates"),
+                 work, foreach=write_batches(f"{work}/out"))
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clicks and account updates per user and hour, from two streams; each window emitted once when closed."""
+    work = out_dir or work_path(spark, "stream_user_activity")
+    sources = table_files(data_dir, "user_clicks"), table_files(data_dir, "account_feed")
+    run_to_end(start_user_activity(spark, *sources, work))
+    drain(spark, work, ACTIVITY_SCHEMA)
+    run_to_end(start_user_activity(spark, *sources, work))
+    return batch_rows(spark, f"{work}/out", "user_name string, window_start timestamp, events bigint, clicks bigint, "
+                                            "updates bigint").drop("batch_id")
+
+
+# -- changes of state -------------------------------------------------------------------
+
+ALERT_SCHEMA = "sensor_id string, reading_id bigint, arrival_ts timestamp, state string"
+
+
+def start_sensor_alerts(spark: SparkSession, source: str, catalogue: DataFrame, work: str, files_per_batch: int | None = None):
+    """Report every change between good and bad of the sensors in ``catalogue``.
+
+    Each micro-batch writes its changes and every sensor's latest reading under its batch id, and starts
+    from the latest readings of the batch before, so a replayed batch gives the same output.  Files have to
+    arrive in the order of ``arrival_ts``; repeated readings then follow each other and change nothing.
+    """
+    bounds = catalogue.select("sensor_id", "min_valid", "max_valid")
+
+    def report(df: DataFrame, batch_id: int) -> None:
+        sp = df.sparkSession
+        new = df.join(bounds, "sensor_id").select("sensor_id", "arrival_ts", "reading_id", sensors.is_bad().alias("bad"))
+        rows = new.withColumn("_new", F.lit(True))
+        before = f"{work}/latest/batch_id={batch_id - 1}"
+        if path_exists(sp, before):
+            rows = rows.unionByName(sp.read.parquet(before).withColumn("_new", F.lit(False)))
+        rows = rows.checkpoint()
+        latest_per_key(rows.drop("_new"), "sensor_id", ["arrival_ts", "reading_id"]).write.mode("overwrite").parquet(
+            f"{work}/latest/batch_id={batch_id}")
+        steps = latest_value(rows, ["sensor_id"], ["arrival_ts", "reading_id", "_new"], {"_hour": time_block("arrival_ts", 3600)},
+                             F.col("bad"), "_was_bad", include_current=False)
+        changes = steps.where(F.col("_new") & (F.col("bad") != F.coalesce("_was_bad", F.lit(False))))
+        write_batches(f"{work}/out")(changes.select(
+            "sensor_id", "reading_id", "arrival_ts", F.when(F.col("bad"), "bad").otherwise("good").alias("state")), batch_id)
+
+    return start(stream_files(spark, source, READING_SCHEMA, files_per_batch), work, foreach=report)
+
+
+def stream_sensor_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each moment a sensor turns bad (missing, error code or out of range) or good again, in arrival order."""
+    work = out_dir or work_path(spark, "stream_sensor_alerts")
+    run_to_end(start_sensor_alerts(spark, table_files(data_dir, "sensor_readings"), read_table(spark, data_dir, "sensors"), work))
+    return batch_rows(spark, f"{work}/out", ALERT_SCHEMA).drop("batch_id")
+
+
 # -- reference SQL (DuckDB) of the final results ---------------------------------------
 
 STREAM_UPPER_CASE_SQL = "SELECT file_name, line_no, replace(upper(line), 'ß', 'SS') AS upper FROM corpus_lines"
@@ -430,6 +505,22 @@ SELECT click_id, user_name, row_number() OVER (PARTITION BY user_name ORDER BY a
 FROM user_clicks WHERE user_name IS NOT NULL
 """
 
+STREAM_USER_ACTIVITY_SQL = """
+WITH c AS (SELECT user_name, ts, 1 AS event, clicks, 0 AS upd FROM user_clicks WHERE user_name IS NOT NULL),
+u AS (SELECT json_extract_string(payload::JSON, '$.user') AS user_name, received_at AS ts, 0 AS event, NULL AS clicks, 1 AS upd
+      FROM account_feed WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+        AND json_type(payload::JSON, '$.user') = 'VARCHAR')
+SELECT user_name, time_bucket(INTERVAL 1 HOUR, ts) AS window_start, CAST(sum(event) AS BIGINT) AS events,
+       CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks, CAST(sum(upd) AS BIGINT) AS updates
+FROM (FROM c UNION ALL FROM u) GROUP BY ALL
+"""
+
+STREAM_SENSOR_ALERTS_SQL = f"""
+WITH s AS (SELECT *, lag(bad, 1, false) OVER (PARTITION BY sensor_id ORDER BY arrival_ts, reading_id) AS was_bad
+           FROM ({sensors.JUDGED_READINGS_SQL}))
+SELECT sensor_id, reading_id, arrival_ts, CASE WHEN bad THEN 'bad' ELSE 'good' END AS state FROM s WHERE bad <> was_bad
+"""
+
 
 # the streamed upserts and counts end equal to their batch jobs
 STREAM_WORD_COUNT_SQL = words.WORD_COUNT_SQL
