@@ -130,6 +130,43 @@ def test_running_count_carries_state_across_restarts(spark, scratch, tmp_path):
     assert_same_bag(got, duck("odd").execute(J.STREAM_RUNNING_COUNT_SQL).fetchall())
 
 
+def test_alerts_do_not_depend_on_the_batches(spark, scratch, tmp_path):
+    inbox, catalogue = Inbox(tmp_path), spark.read.parquet(data_dir("odd") + "/sensors.parquet")
+    for p in chunks("sensor_readings", "arrival_ts", 4):
+        inbox.put(p)
+        run_to_end(J.start_sensor_alerts(spark, inbox.path, catalogue, scratch))
+    got = J.batch_rows(spark, scratch + "/out", J.ALERT_SCHEMA)
+    assert got.select("batch_id").distinct().count() == 4
+    assert_same_bag(got.drop("batch_id").collect(), duck("odd").execute(J.STREAM_SENSOR_ALERTS_SQL).fetchall())
+
+
+def test_a_replayed_batch_repeats_no_alert(spark, scratch, tmp_path):
+    inbox, catalogue = Inbox(tmp_path), spark.read.parquet(data_dir("odd") + "/sensors.parquet")
+    for p in chunks("sensor_readings", "arrival_ts", 2):
+        inbox.put(p)
+        run_to_end(J.start_sensor_alerts(spark, inbox.path, catalogue, scratch))
+    for mark in ("1", ".1.crc"):  # as if the job had stopped before the last batch was marked as done
+        os.rename(f"{scratch}/checkpoint/commits/{mark}", f"{tmp_path}/{mark}")
+    run_to_end(J.start_sensor_alerts(spark, inbox.path, catalogue, scratch))
+    assert os.path.exists(f"{scratch}/checkpoint/commits/1")
+    got = J.batch_rows(spark, scratch + "/out", J.ALERT_SCHEMA).drop("batch_id").collect()
+    assert_same_bag(got, duck("odd").execute(J.STREAM_SENSOR_ALERTS_SQL).fetchall())
+
+
+def test_user_activity_is_the_same_however_the_streams_interleave(spark, scratch, tmp_path):
+    clicks, feed = Inbox(tmp_path), Inbox(tmp_path)
+    a, b = chunks("user_clicks", "arrival_ts", 3), chunks("account_feed", "received_at", 3)
+    for inbox, parts in ((clicks, a[:2]), (feed, b[:1]), (clicks, a[2:]), (feed, b[1:])):
+        for p in parts:
+            inbox.put(p)
+        if feed.n:
+            run_to_end(J.start_user_activity(spark, clicks.path, feed.path, scratch, files_per_batch=1))
+    drain(spark, scratch, J.ACTIVITY_SCHEMA)
+    run_to_end(J.start_user_activity(spark, clicks.path, feed.path, scratch))
+    got = spark.read.parquet(scratch + "/out").drop("batch_id").collect()
+    assert_same_bag(got, duck("odd").execute(J.STREAM_USER_ACTIVITY_SQL).fetchall())
+
+
 def test_dedupe_across_batches(spark, scratch, tmp_path):
     inbox = Inbox(tmp_path)
     inbox.put(clicks_table([click(1, "u", 10), click(2, "v", 20), click(1, "u", 10)]))
@@ -236,7 +273,7 @@ def test_processing_time_trigger_emits_stamped_batches(spark, scratch):
 
 STREAMS = ["upper_case", "even_numbers", "dedupe_clicks", "word_count", "account_upsert", "people_ingest",
            "clicks_per_minute", "sensor_mean", "sessions", "late_clicks", "early_results", "processing_time_trigger",
-           "count_trigger", "running_count"]
+           "count_trigger", "running_count", "user_activity"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
