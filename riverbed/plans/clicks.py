@@ -3,7 +3,7 @@
 Repeated deliveries are exact copies sharing a click_id; a whole-row ``distinct`` over the
 selected columns drops them (:func:`riverbed.sources.tables.distinct_by`).  The
 anonymous user ``guest`` holds a large share of the rows, so per-user orderings
-(running counts, sessions) are computed per user *and hour* and stitched together
+(running counts, sessions) are computed per user and minute and stitched together
 (:mod:`riverbed.operators.running`, :mod:`riverbed.operators.sessions`); per-user
 totals use partial aggregation.
 """
@@ -25,6 +25,8 @@ from riverbed.sources.tables import distinct_by, read_table
 CLICK_COLUMNS = ["click_id", "user_name", "ts", "clicks", "page", "arrival_ts"]
 SESSION_GAP_SECONDS = 300
 HOUR = 3600
+# seconds of a user's clicks that one task orders
+BLOCK = 60
 
 
 def clicks(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ WINDOW w AS (PARTITION BY user_name ORDER BY ts, click_id ROWS BETWEEN UNBOUNDED
 def running_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with its user's event count and click total so far, in (ts, click_id) order."""
     d = user_clicks(spark, data_dir, ["click_id", "user_name", "ts", "clicks"])
-    out = running_totals(d, ["user_name"], ["ts", "click_id"], {"_hour": time_block("ts", HOUR)},
+    out = running_totals(d, ["user_name"], ["ts", "click_id"], {"_block": time_block("ts", BLOCK)},
                          "seen", {"clicks_so_far": "clicks"})
     return out.select("click_id", "user_name", "ts", F.col("seen").cast("long"), "clicks_so_far")
 
@@ -82,7 +84,7 @@ FROM s GROUP BY user_name, sid
 def sessions(d: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per user and session: ``user_name, session_start, last_ts, clicks, events``."""
     s = session_aggregates(d, "user_name", "ts", gap_seconds, {"clicks": ("sum", "clicks")}, tiebreak="click_id",
-                           block_seconds=HOUR, last_col="last_ts", rows_col="events")
+                           block_seconds=BLOCK, last_col="last_ts", rows_col="events")
     return s.select("user_name", "session_start", "last_ts",
                     F.coalesce(F.col("clicks").cast("long"), F.lit(0).cast("long")).alias("clicks"), "events")
 
@@ -310,7 +312,7 @@ def page_transitions(spark: SparkSession, data_dir: str, gap_seconds: int = SESS
     Clicks without a page are left out before neighbours are looked at.
     """
     d = user_clicks(spark, data_dir, ["click_id", "user_name", "ts", "page"]).where(F.col("page").isNotNull())
-    steps = latest_value(d, ["user_name"], ["ts", "click_id"], {"_hour": time_block("ts", HOUR)}, F.struct("page", "ts"),
+    steps = latest_value(d, ["user_name"], ["ts", "click_id"], {"_block": time_block("ts", BLOCK)}, F.struct("page", "ts"),
                          "_from", include_current=False)
     apart = F.unix_micros("ts") - F.unix_micros("_from.ts")
     return steps.where(apart <= gap_seconds * 1_000_000).groupBy(
@@ -341,7 +343,7 @@ def clicks_by_account_city(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user").alias("user_name"), F.col("updated_at").alias("ts"), F.lit(False).alias("_click"), "record_id",
         F.lit(None).cast("int").alias("clicks"), "city")
     placed = latest_value(c.unionByName(r), ["user_name"], ["ts", "_click", "record_id"],
-                          {"_hour": time_block("ts", HOUR)}, F.when(~F.col("_click"), F.struct("city")), "_account")
+                          {"_block": time_block("ts", BLOCK)}, F.when(~F.col("_click"), F.struct("city")), "_account")
     day = F.date_from_unix_date(time_block("ts", 24 * HOUR).cast("int"))
     return placed.where("_click").groupBy(F.col("_account.city").alias("city"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_name").alias("users"), _sum_clicks().alias("clicks"))

@@ -266,7 +266,7 @@ def sensor_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 10) ->
     """
     d = readings(spark, data_dir)
     s = session_aggregates(d, "sensor_id", "ts", gap_seconds, {"_sum": ("sum", "value"), "_n": ("count", "value")},
-                           tiebreak="reading_id", block_seconds=600, start_col="burst_start", last_col="burst_end",
+                           tiebreak="reading_id", block_seconds=60, start_col="burst_start", last_col="burst_end",
                            rows_col="readings")
     return s.select("sensor_id", "burst_start", "burst_end", "readings",
                     (F.col("_sum") / F.col("_n")).alias("mean_value"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -361,13 +362,14 @@ def stream_count_trigger(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _running_counter(key, batches, state):
+    """Number a user's new rows in order of arrival; only their times and ids are held at once."""
     (user,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_ts", "click_id"], kind="stable")
-    c = state.get[0] if state.exists else 0
-    seen = range(c + 1, c + len(pdf) + 1)
-    state.update((c + len(pdf),))
-    yield pd.DataFrame({"click_id": pdf["click_id"].to_numpy(), "user_name": [user] * len(pdf),
-                        "seen": list(seen)})
+    held = [(b["arrival_ts"].to_numpy(), b["click_id"].to_numpy()) for b in batches]
+    at, ids = (np.concatenate(x) for x in zip(*held))
+    before = state.get[0] if state.exists else 0
+    state.update((before + len(ids),))
+    yield pd.DataFrame({"click_id": ids[np.lexsort((ids, at))], "user_name": user,
+                        "seen": np.arange(before + 1, before + len(ids) + 1)})
 
 
 def start_running_count(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1):
@@ -444,7 +446,7 @@ def start_sensor_alerts(spark: SparkSession, source: str, catalogue: DataFrame,
         rows = rows.checkpoint()
         latest_per_key(rows.drop("_new"), "sensor_id", ["arrival_ts", "reading_id"]).write.mode("overwrite").parquet(
             f"{work}/latest/batch_id={batch_id}")
-        steps = latest_value(rows, ["sensor_id"], ["arrival_ts", "reading_id", "_new"], {"_hour": time_block("arrival_ts", 3600)},
+        steps = latest_value(rows, ["sensor_id"], ["arrival_ts", "reading_id", "_new"], {"_block": time_block("arrival_ts", 60)},
                              F.col("bad"), "_was_bad", include_current=False)
         changes = steps.where(F.col("_new") & (F.col("bad") != F.coalesce("_was_bad", F.lit(False))))
         write_batches(f"{work}/out")(changes.select(

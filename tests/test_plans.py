@@ -56,5 +56,5 @@ def test_catalogue_join_is_broadcast(spark):
 
 def test_hot_key_orderings_are_partitioned_by_key_and_block(spark):
     p = plan(clicks.running_click_count(spark, data_dir("sf0.001")))
-    assert re.search(r"hashpartitioning\(user_name#\d+, _hour#\d+L", p)
+    assert re.search(r"hashpartitioning\(user_name#\d+, _block#\d+L", p)
     assert "SinglePartition" not in p

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_int32
 from riverbed.functions.text import ALPHA_SEPARATORS, UNICODE_SEPARATORS, WORD_SEPARATORS, split_tokens
+from riverbed.operators.running import latest_value
 
 ALPHABET = list("abcXYZ09_'- .,!\t\r") + ["ç", "ã", "ß", "É", "😀", " ", "́", "ж", "中"]
 
@@ -97,3 +98,24 @@ def test_results_do_not_depend_on_partitioning(spark):
     total = sum(len(r.a) + len(r.b) for r in one)
     assert total == len(rows) + len(rows[::3])
     assert spark.createDataFrame(rows, "key string, value int").agg(F.count("*")).first()[0] == len(rows)
+
+
+# key, place in the order, value: few distinct ones, so that keys, blocks and gaps collide
+looked_back = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 40), st.sampled_from([None, 1, 2, 3])),
+                       min_size=1, max_size=60)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(looked_back)
+def test_latest_value_looks_back_over_blocks(spark, batch):
+    rows = [(i, k, at, v) for i, (k, at, v) in enumerate(batch)]
+    df = spark.createDataFrame(rows, "i int, k string, at int, v int")
+    for current in (True, False):
+        got = latest_value(df, ["k"], ["at", "i"], {"_b": F.floor(F.col("at") / 5)}, F.col("v"), "last", current)
+        want = {}
+        for i, k, at, _ in rows:
+            if k is not None:
+                seen = sorted((a, j, v) for j, x, a, v in rows
+                              if x == k and v is not None and ((a, j) < (at, i) or current and j == i))
+                want[i] = seen[-1][2] if seen else None
+        assert {r.i: r["last"] for r in got.collect()} == want
