@@ -15,7 +15,7 @@ SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoB
          "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
 
 
-@pytest.mark.parametrize("job", [words.frequent_word_occurrences, clicks.clicks_of_account_users])
+@pytest.mark.parametrize("job", [words.frequent_word_occurrences, words.word_tfidf, clicks.clicks_of_account_users])
 def test_hot_keys_are_split(spark, scratch, job):
     for name in ("corpus_lines", "user_clicks", "account_feed"):
         table = spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet")
