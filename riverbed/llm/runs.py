@@ -30,21 +30,23 @@ LEAST_PERIODS = 4
 BATCH_WORDS = 1 << 20
 
 
-def passage_names(codes: np.ndarray) -> list[np.ndarray]:
+def passage_names(codes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For passages of 1, 2, 4, ... words from every place: numbers that are equal for equal passages.
 
-    The numbers also put suffixes in order, equal beginnings together.  It ends where no passage recurs.
+    The numbers also put suffixes in order, equal beginnings together.  Also returns, for each of these
+    lengths, the places whose passages recur, equal ones together.  It ends where no passage recurs.
     """
     order = np.argsort(codes, kind="stable")
     new = np.concatenate([[True], codes[order][1:] != codes[order][:-1]])
     name = np.empty(len(codes), np.int32)
     name[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
-    names, width = [name], 1
+    names, again, width = [name], [], 1
     recurring = order
     while True:
         recurring = recurring[_shared(names[-1][recurring])]
+        again.append(recurring)
         if not len(recurring):
-            return names
+            return names, again
         # a recurring passage never reaches the last word, which is a mark of its own
         head, tail = names[-1][recurring], names[-1][recurring + width]
         order = np.lexsort((tail, head))
@@ -64,18 +66,18 @@ def _shared(sorted_names: np.ndarray) -> np.ndarray:
     return np.concatenate([same, [False]]) | np.concatenate([[False], same])
 
 
-def _repeating_stretches(names: list[np.ndarray], least: int) -> np.ndarray:
+def _repeating_stretches(names: list[np.ndarray], again: list[np.ndarray], least: int, shortest: int) -> np.ndarray:
     """Number of the stretch that each place belongs to, -1 for places that can't be in a pair of a run.
 
-    A pair of a run has a common passage at least ``least`` times as long as its distance.  For the
-    power of two below that length, the passage recurs within two of its lengths over ``least``.
+    A pair of a run has a common passage of ``shortest`` words or more, and at least ``least`` times as
+    long as its distance.  For the power of two below that length, the passage recurs within two of its
+    lengths over ``least``.
     """
-    ends = np.zeros(len(names[0]) + 1, np.int32)
-    for k, name in enumerate(names):
-        order = np.argsort(name, kind="stable")
-        near = np.flatnonzero((name[order][1:] == name[order][:-1]) & (np.diff(order) * least < 2 << k))
-        np.add.at(ends, order[near], 1)
-        np.add.at(ends, order[near + 1], -1)
+    ends = np.zeros(len(names[0]) + 1, np.int64)
+    for k, (name, order) in enumerate(zip(names, again)):
+        if 2 << k > shortest:
+            near = np.flatnonzero((name[order][1:] == name[order][:-1]) & (np.diff(order) * least < 2 << k))
+            ends += np.bincount(order[near], minlength=len(ends)) - np.bincount(order[near + 1], minlength=len(ends))
     inside = np.cumsum(ends)[:-1] > 0
     inside[1:] |= inside[:-1].copy()  # the last place of a stretch belongs to it
     starts = inside & ~np.concatenate([[False], inside[:-1]])
@@ -146,16 +148,16 @@ def find_runs(codes: np.ndarray, starts: np.ndarray, least_words: int = LEAST_WO
     if not len(codes):
         return []
     least = least_periods - 1
-    names = passage_names(codes)
-    stretch = _repeating_stretches(names, least)
+    shortest = min(max(least * period, least_words - period) for period in range(1, least_words + 1))
+    names, again = passage_names(codes)
+    stretch = _repeating_stretches(names, again, least, shortest)
     places = np.flatnonzero(stretch >= 0)
     places = places[np.lexsort((names[-1][places], stretch[places]))]
     if len(places):
         common = _common_words(names, places[:-1], places[1:])
         common[stretch[places[:-1]] != stretch[places[1:]]] = 0
         before = np.where(places > 0, codes[places - 1], -1)
-        # a passage over distance 1 has at least least_words - 1 words, over longer ones more in proportion
-        pairs = maximal_pairs(places.tolist(), common.tolist(), before.tolist(), least, least)
+        pairs = maximal_pairs(places.tolist(), common.tolist(), before.tolist(), least, shortest)
         periods: dict[tuple[int, int], int] = {}
         for first, second, length in pairs:
             run = first, second - first + length
