@@ -1,7 +1,8 @@
-"""Connected components of a distributed edge table."""
+"""Connected components: of a distributed edge table, and of members that one task holds."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,16 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         before = after
     return (e.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(e.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())
+
+
+def merge_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the groups of ``a[i]`` and ``b[i]``; ``root`` maps every member to its group's smallest."""
+    while True:
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        if not apart.any():
+            return
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
+        while not np.array_equal(root, up := root[root]):
+            root[:] = up

@@ -7,15 +7,15 @@ of the signature are candidates.  Their signatures are compared some values at a
 given up once the chance that it is similar enough falls below a miss probability.  What is left is
 verified on the full sets.
 
-Candidates are never all pairs of a band's bucket.  Every text is first verified against one leader of
-its buckets, then, where a bucket still holds several groups, the texts outside its largest group are
-verified against members of it.  Only texts of different groups that still share a bucket are then
-compared pair by pair, in parts of bounded size.
+Pairs are never written out for a whole bucket.  Every text is first verified against one leader from
+its buckets, and where a bucket still holds several groups, once more against a leader of the largest.
+Only texts of different groups that still share a bucket are compared pair by pair, in parts of bounded
+size, and a part returns no more links than join its groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.components import connected_components
+from riverbed.llm.components import connected_components, merge_groups
 from riverbed.sources.sinks import stored
 from riverbed.sources.tables import read_table
 
@@ -37,8 +37,11 @@ LEAST_PERCENT = 80
 MISS = 1e-7
 # signature values compared before a pair is judged again
 STEP = 40
-# members of a bucket compared with each other in one piece of work
+# signatures, and full texts, compared with as many others in one piece of work
 PART_ROWS = 1024
+PART_TEXTS = 256
+# distinct shingles counted at once
+SHINGLE_CHUNK = 1 << 13
 # words whose hashes a task remembers before it starts afresh
 REMEMBERED = 400_000
 
@@ -135,56 +138,86 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Da
     return pairs.where(similar.asNondeterministic()("sign_a", "sign_b", "text_a", "text_b")).select("a", "b")
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Buckets with several groups: their largest group, one member of it, and how many are in and outside it."""
-    by_group = members.groupBy("band", "key", "group").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("one"))
-    return by_group.groupBy("band", "key").agg(
+def _mixed(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Buckets with several groups: the largest group, its first member, and the members in and outside it."""
+    by_group = members.groupBy(*keys, "group").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("one"))
+    return by_group.groupBy(*keys).agg(
         F.max(F.struct("n", (-F.col("one")).alias("one"), "group")).alias("most"), F.sum("n").alias("n")).where(
-        "n > most.n").select("band", "key", F.col("most.group").alias("largest"), (-F.col("most.one")).alias("leader"),
+        "n > most.n").select(*keys, F.col("most.group").alias("largest"), (-F.col("most.one")).alias("leader"),
                              F.col("most.n").alias("inside"), (F.col("n") - F.col("most.n")).alias("outside"))
 
 
-def _pairs_across_groups(members: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Pairs ``a, b`` of different groups in one bucket that their signatures can't rule out.
+def _links_across_groups(members: DataFrame, keys: list[str], facts: DataFrame, part_rows: int,
+                         similar: Callable[..., Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Links ``a, b`` that join groups of one bucket wherever ``similar`` finds a pair of theirs.
 
-    Members outside the largest group meet everyone; those inside meet only the others.  Both are cut
-    into parts, and every two parts that have to meet are compared on their own.
+    Members outside a bucket's largest group meet everyone; those inside meet only the others.  Both are
+    cut into parts, and every two parts that have to meet are compared on their own.  ``facts`` has the
+    ``fact`` of each ``node`` that ``similar(facts, groups, first, second)`` judges by.
     """
-    mixed = members.join(_mixed_buckets(members), ["band", "key"])
-    others, own_group = F.ceil(F.col("outside") / PART_ROWS).cast("int"), F.ceil(F.col("inside") / PART_ROWS).cast("int")
+    mixed = members.join(_mixed(members, keys), keys)
+    others, own_group = (F.ceil(F.col(n) / part_rows).cast("int") for n in ("outside", "inside"))
     is_other, spread = F.col("group") != F.col("largest"), F.xxhash64("node")
     placed = mixed.select(
-        "band", "key", "node", "group",
+        *keys, "node", "group",
         F.when(is_other, F.pmod(spread, others)).otherwise(others + F.pmod(spread, own_group)).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(is_other, others + own_group).otherwise(others) - 1)).alias("other"))
-    pieces = placed.join(sets.select("node", "signature"), "node").groupBy(
-        "band", "key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).agg(
-        F.collect_list(F.struct("node", "group", "own", "signature")).alias("members"))
+    pieces = placed.join(facts, "node").groupBy(
+        *keys, F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).agg(
+        F.collect_list(F.struct("node", "group", "own", "fact")).alias("members")).select("p", "q", "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for p, q, held in zip(*(batch.column(c) for c in ("p", "q", "members"))):
-                flat = held.values
-                node, group, own = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-                signs = _bytes(flat.field(3).to_pylist())
-                first = np.flatnonzero(own == p.as_py())
-                second = np.flatnonzero(own == q.as_py())
-                for k in range(0, len(first), 64):
-                    i, j = (x.ravel() for x in np.meshgrid(first[k:k + 64], second, indexing="ij"))
-                    apart = (group[i] != group[j]) & ((p.as_py() != q.as_py()) | (i < j))
-                    i, j = i[apart], j[apart]
-                    left = may_be_similar(signs, signs, i, j, percent, miss)
-                    a, b = node[i[left]], node[j[left]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    return pieces.select("p", "q", "members").mapInArrow(compare, "a long, b long").distinct()
-
-
-def _groups(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Components of ``links``, and ``members`` with the one that each belongs to."""
-    components = connected_components(links)
-    found = members.drop("group").join(components, "node", "left")
-    return components, found.select("band", "key", "node", F.coalesce("component", "node").alias("group"))
+            for p, q, held in zip(*batch.columns):
+                node, group, own = (held.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                root = np.arange(len(node))
+                first, second = np.flatnonzero(own == p.as_py()), np.flatnonzero(own == q.as_py())
+                for i, j in similar(held.values.field(3).to_pylist(), group, first, second):
+                    merge_groups(root, i, j)
+                moved = np.flatnonzero(root != np.arange(len(root)))
+                yield pa.RecordBatch.from_arrays([pa.array(node[root[moved]]), pa.array(node[moved])], names=["a", "b"])
+
+    return pieces.mapInArrow(compare, "a long, b long").distinct()
+
+
+def by_signature(percent: int, miss: float) -> Callable:
+    """Finds pairs of different groups that their signatures can't rule out."""
+    def similar(signatures, group, first, second):
+        signs = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, VALUES)
+        for k in range(0, len(first), 64):
+            i, j = (x.ravel() for x in np.meshgrid(first[k:k + 64], second, indexing="ij"))
+            apart = group[i] != group[j]
+            i, j = i[apart], j[apart]
+            left = may_be_similar(signs, signs, i, j, percent, miss)
+            yield i[left], j[left]
+    return similar
+
+
+def by_shingles(percent: int) -> Callable:
+    """Finds pairs of different groups whose full sets are similar."""
+    def similar(texts, group, first, second):
+        number: dict = {}
+        sets = [[number.setdefault(x, len(number)) for x in _shingles(text)] for text in texts]
+        size = np.array([len(s) for s in sets])
+        row, shingle = np.repeat(np.arange(len(sets)), size), np.concatenate(sets).astype(np.int64)
+        common = np.zeros((len(first), len(second)), np.float32)
+        order = np.argsort(shingle, kind="stable")
+        row, shingle = row[order], shingle[order]
+        for low in range(0, len(number), SHINGLE_CHUNK):
+            part = slice(*np.searchsorted(shingle, [low, low + SHINGLE_CHUNK]))
+            held = np.zeros((len(sets), SHINGLE_CHUNK), np.float32)
+            held[row[part], shingle[part] - low] = 1
+            common += held[first] @ held[second].T
+        either = size[first][:, None] + size[second] - common
+        i, j = np.nonzero((100 * common >= percent * either) & (group[first][:, None] != group[second]))
+        yield first[i], second[j]
+    return similar
+
+
+def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component of ``links`` that each belongs to as its group."""
+    found = members.drop("group").join(connected_components(links), "node", "left")
+    return stored(found.withColumn("group", F.coalesce("component", "node")).drop("component"), "bucket_members")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = LEAST_PERCENT,
@@ -212,6 +245,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                             (low >> np.uint64(24)).astype(np.uint8).tobytes(), keys if words else keys[:0]))
             yield pd.DataFrame(out, columns=["n_shingles", "digest", "signature", "bands"])
 
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rows = stored(texts.withColumn("sketch", sketch.asNondeterministic()("text")).select(
         F.monotonically_increasing_id().alias("row"), "id", "text", "sketch.*"), "text_sketches")
@@ -222,16 +256,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                   "set_sketches")
     members = sets.select("node", F.posexplode("bands").alias("band", "key")).withColumn("group", F.col("node"))
 
-    leaders = members.join(_mixed_buckets(members), ["band", "key"]).where("node != leader")
-    links = stored(verified(leaders.groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a")), sets, percent, miss), "links")
-    _, members = _groups(members, links)
-    members = stored(members, "bucket_members")
-    again = members.join(_mixed_buckets(members), ["band", "key"]).where("group != largest")
-    again = again.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = links.unionByName(stored(verified(again, sets, percent, miss), "links"))
-    _, members = _groups(members, links)
-    rest = stored(_pairs_across_groups(stored(members, "bucket_members"), sets, percent, miss), "candidates")
-    components, _ = _groups(members, links.unionByName(verified(rest, sets, percent, miss)))
+    links = spark.createDataFrame([], "a long, b long")
+    for choice in (F.min, F.max):
+        led = members.join(_mixed(members, ["band", "key"]), ["band", "key"]).where("group != largest and node != leader")
+        pairs = led.groupBy(F.col("node").alias("b")).agg(choice("leader").alias("a"))
+        links = links.unionByName(stored(verified(pairs, sets, percent, miss), "links"))
+        members = _regrouped(members, links)
+    possible = _links_across_groups(members, ["band", "key"], sets.select("node", F.col("signature").alias("fact")), PART_ROWS,
+                                    by_signature(percent, miss))
+    crowds = connected_components(possible).withColumnRenamed("component", "crowd")
+    crowds = stored(crowds.join(members.select("node", "group").distinct(), "node"), "crowds")
+    links = links.unionByName(_links_across_groups(crowds, ["crowd"], sets.select("node", F.col("text").alias("fact")), PART_TEXTS,
+                                                   by_shingles(percent)))
+    components = connected_components(links)
 
     grouped = distinct.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -37,6 +37,8 @@ def edited(text, r, edits):
 
 def test_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(minhash, "PART_ROWS", 8)
+    monkeypatch.setattr(minhash, "PART_TEXTS", 5)
+    monkeypatch.setattr(minhash, "SHINGLE_CHUNK", 300)
     r = random.Random(3)
     texts = [None, "", " \t ", "One", "one", "ÀÉ x", "a b", "A B", "a b a b"]
     for i in range(10):
