@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.components import connected_components
+from riverbed.llm.components import connected_components, merge_groups
+from riverbed.sources.sinks import stored
 from riverbed.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -104,19 +105,6 @@ def within_radius(planes: np.ndarray, queries: np.ndarray, words: np.ndarray, ra
     return live, ~_exceeds(counters, over, radius)
 
 
-def _union(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the groups of ``a[i]`` and ``b[i]``; ``root`` maps every member to its group's smallest."""
-    while True:
-        ra, rb = root[a], root[b]
-        apart = ra != rb
-        if not apart.any():
-            return
-        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-        while not np.array_equal(root, up := root[root]):
-            root[:] = up
-
-
 def group_roots(prints: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
     """For buckets ``prints[offsets[g]:offsets[g+1]]``: each member's smallest linked member of its bucket."""
     sizes = np.diff(offsets)
@@ -139,7 +127,7 @@ def group_roots(prints: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndar
             at, bit = np.nonzero(np.unpackbits(masks.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
             other = member[word[hit[at]] * 64 + bit]
             real = other >= 0
-            _union(root, query[hit[at]][real], other[real])
+            merge_groups(root, query[hit[at]][real], other[real])
     return root
 
 
@@ -180,34 +168,45 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return buckets.mapInArrow(link, "a long, b long").distinct()
 
 
+def _fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, component, component_id``: the smallest fingerprint reachable over links, and the smallest id."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
+    links = close_fingerprints(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits)
+    groups = distinct.join(connected_components(links), distinct["fingerprint"] == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    return groups.join(smallest, "component").select("fingerprint", "component", "component_id").checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``id, fingerprint, component_id`` per row of ``docs``: the smallest id reachable over links.
 
     Two rows are linked when their fingerprints differ in at most ``max_bits`` bits.  Null, empty
     and wordless texts have fingerprint 0 and are linked like any other.  Rows with a null id keep
-    it, take part through their fingerprint's other rows, and get a null component when there are
-    none.  Repeated rows are returned as often as they come.  Other columns are not read.
+    it and link others like any row; their component is null only when none of its rows has an id.
+    Repeated rows are returned as often as they come.  Other columns are not read.
     """
     prints = docs.select(F.col(id_col).cast("long").alias("id"),
                          simhash(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
-    links = close_fingerprints(distinct.where("first is not null").select("fingerprint", F.col("first").alias("id")),
-                               max_bits)
-    groups = connected_components(links)
-    labels = distinct.join(groups, distinct["first"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id")).checkpoint()
-    return prints.join(labels, "fingerprint").select("id", "fingerprint", "component_id")
+    return prints.join(_fingerprint_groups(prints, max_bits), "fingerprint").select("id", "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, that with the smallest id.
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with exactly one row of each group of near-duplicates, that with the smallest id.
 
-    The columns stay as they are.  Rows with a null id stay, and so do all rows of a kept id.
+    Rows are judged one by one: of exact copies one stays, and rows that share an id but not a group
+    stay each for its own group.  A row without an id stays only when its group has none with one.
+    The columns stay as they are, whatever their names.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    extra = groups.where("id != component_id").select(F.col("id").alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                              simhash(F.col(text_col), shingle_words).alias("fingerprint"), F.struct("*").alias("doc")),
+                  "fingerprinted")
+    groups = _fingerprint_groups(rows, max_bits)
+    first = rows.select("row", "id", "fingerprint").join(groups, "fingerprint").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,25 @@ def test_odd_rows_and_hash_equals_sparks(spark):
     assert same.p == same.h
 
 
+def test_only_near_duplicates_are_removed(spark):
+    text, other = prose(1, 40), prose(2, 40)
+    rows = [(1, text), (5, text), (5, other), (7, prose(3, 40)), (7, prose(3, 40)), (None, other), (None, prose(4, 40)), (None, prose(4, 40))]
+    docs = documents(spark, rows).withColumns({"row": F.lit("clash"), "doc": F.lit(1), "fingerprint": F.lit(2)})
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, text), (5, other), (7, prose(3, 40)), (0, prose(4, 40))])
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    centre = 0x0F0F_1234_5678_9ABC
+    prints = {"a": centre ^ 0b111, "b": centre, "c": centre ^ 0b111_000}  # a and c are 6 bits apart
+    table = spark.createDataFrame([("a", 1), ("b", None), ("c", 2)], "text string, doc_id long")
+    monkeypatch.setattr(simhash, "simhash", lambda text, _: F.element_at(F.create_map(
+        *[F.lit(x) for pair in prints.items() for x in pair]), text))
+    assert {r.component_id for r in simhash.near_duplicate_groups(table).collect()} == {1}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(200, 300)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
