@@ -96,7 +96,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from a sample of at most about ``training_rows`` rows with text and language."""
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sample = bounded_sample(known, training_rows, id_col).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sample = bounded_sample(known, training_rows, id_col, text_col).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     languages = [r.lang for r in sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     x = fit(sample, lambda rows: _train(rows, languages)).astype(np.float32)
     return LanguageModel(languages, x[:SLOTS * len(languages)].reshape(SLOTS, -1) if languages else x,

@@ -22,10 +22,14 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def bounded_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """About ``rows`` rows of ``df``, or all when it has fewer; the same ones every time, by a hash of ``key``."""
+def bounded_sample(df: DataFrame, rows: int, key: str, text: str | None = None) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all when it has fewer; the same ones every time, by a hash of ``key``.
+
+    Rows without a key go by their ``text``.
+    """
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    chosen_by = [F.col(key)] + ([F.when(F.col(key).isNull(), F.col(text))] if text else [])
+    return df.where(F.pmod(F.xxhash64(*chosen_by), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
 def slot(kind: bytes, value: bytes) -> int:

@@ -106,8 +106,8 @@ def pack_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for doc, text in zip(batch["id"].astype(object), batch["text"]):
-                doc = None if pd.isna(doc) else int(doc)
+            for doc, text in zip(batch["id"], batch["text"]):
+                doc = None if doc is None else int(doc)
                 for k, (words, piece) in enumerate(pieces(text or b"", most)):
                     held.append((words + 1, doc, k, piece))
                     size += len(piece)
@@ -117,7 +117,8 @@ def pack_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield pack(held)
 
-    packed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
+    # ids travel as text: pandas would turn whole numbers beside a null into floating-point ones
+    packed = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
         run, "capacity int, n_tokens int, doc_ids array<long>, piece_tokens array<int>, pieces array<binary>")
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "capacity", "n_tokens", "doc_ids",
                          "piece_tokens", F.col("pieces").cast("array<string>").alias("pieces"))

@@ -37,8 +37,8 @@ class _Shapes(dict):
     def __missing__(self, token: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        kinds = token[:64].translate(_KINDS)
-        shape = self[token] = bytes(b for b, before in zip(kinds, b"\0" + kinds) if b != before)[:6]
+        kinds = token.translate(_KINDS)
+        shape = self[token] = bytes(b for b, before in zip(kinds, b"\0" + kinds) if b != before)
         return shape
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riverbed.llm import quality, toxicity
+from riverbed.llm.linear import bounded_sample
 from tests.llm.rows import documents, prose
 
 
@@ -60,3 +61,13 @@ def test_quality_with_odd_rows(spark):
         table = labelled(spark, [("t", g) for g in grades] + [(None, None)], "quality")
         rows = quality.with_quality(docs, quality.fit_quality(table), wanted=2).collect()
         assert {r.quality_score.expected for r in rows} == want
+
+
+def test_shapes_see_the_whole_token():
+    shapes = quality._Shapes()
+    assert shapes[b"a" * 70 + b"1"] == b"a0" and shapes[b"a1a1a1a1"] == b"a0a0a0a0"
+
+
+def test_rows_without_an_id_are_sampled_too(spark):
+    rows = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert 20 < bounded_sample(rows, 100, "doc_id", "text").count() < 300

@@ -45,3 +45,8 @@ def test_several_lengths_cost_no_more_than_one():
 
 def test_empty_table(spark):
     assert packing.pack_sequences(documents(spark, [])).count() == 0
+
+
+def test_ids_beside_a_null_stay_exact(spark):
+    rows = packing.pack_sequences(documents(spark, [(2**53 + 1, "a b"), (None, "c"), (-1, "d")]).coalesce(1)).collect()
+    assert sorted((i for r in rows for i in r.doc_ids), key=str) == [-1, 2**53 + 1, None]
