@@ -64,3 +64,16 @@ def top_by_count(counts: DataFrame, count_col: str, tiebreak: str, k: int, rank_
     top = counts.orderBy(F.desc(count_col), F.asc(tiebreak)).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc(count_col), F.asc(tiebreak))).cast("int")
     return top.select(rank.alias(rank_col), *counts.columns)
+
+
+def bag_differences(df: DataFrame, columns: list[str], is_left: Column) -> DataFrame:
+    """Intersection and both differences of two bags that come as one table: ``shared, only_left, only_right``.
+
+    One row per distinct row of ``columns``; nulls are equal.  Copies are counted on both sides in one
+    aggregate, so the bags aren't joined and a row with very many copies costs no more than another.
+    """
+    left, right = F.count_if(is_left), F.count_if(~is_left)
+    counts = df.groupBy(*columns).agg(left.alias("_left"), right.alias("_right"))
+    shared = F.least("_left", "_right")
+    return counts.select(*columns, shared.alias("shared"), (F.col("_left") - shared).alias("only_left"),
+                         (F.col("_right") - shared).alias("only_right"))

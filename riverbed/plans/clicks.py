@@ -10,13 +10,14 @@ totals use partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.records import with_account_identity
 from riverbed.operators.routing import random_part, write_outputs
 from riverbed.operators.running import latest_value, running_totals, time_block
 from riverbed.operators.sessions import session_aggregates
+from riverbed.operators.sliding import sliding_activity
 from riverbed.plans.accounts import CONFORMED_SQL, conformed_records
 from riverbed.session import work_path
 from riverbed.sources.sinks import stored
@@ -163,11 +164,12 @@ FROM user_clicks WHERE user_name IS NOT NULL GROUP BY ALL
 def approx_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per hour, with a Theta sketch of 2^14 entries (exact below that).
 
-    Repeated rows add nothing to a distinct count, so no de-duplication shuffle is needed.
+    Repeated rows add nothing to a distinct count, so no de-duplication shuffle is needed.  The sketch
+    skips empty text, so every name gets a letter in front.
     """
     d = read_table(spark, data_dir, "user_clicks", ["user_name", "ts"]).where(F.col("user_name").isNotNull())
     est = d.groupBy(time_block("ts", HOUR).alias("hour")).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("user_name", 14)).alias("users"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("u"), "user_name"), 14)).alias("users"))
     return est.select(F.timestamp_micros(F.col("hour") * F.lit(HOUR * 1_000_000)).alias("window_start"), "users")
 
 
@@ -347,3 +349,44 @@ def clicks_by_account_city(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.date_from_unix_date(time_block("ts", 24 * HOUR).cast("int"))
     return placed.where("_click").groupBy(F.col("_account.city").alias("city"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_name").alias("users"), _sum_clicks().alias("clicks"))
+
+
+ACTIVE_USERS_LAST_DAY_SQL = """
+WITH c AS (SELECT DISTINCT click_id, user_name, clicks, time_bucket(INTERVAL 1 HOUR, ts) AS hour
+           FROM user_clicks WHERE user_name IS NOT NULL),
+w AS (SELECT *, unnest(range(hour + INTERVAL 1 HOUR, hour + INTERVAL 25 HOUR, INTERVAL 1 HOUR)) AS as_of FROM c)
+SELECT as_of, count(DISTINCT user_name) AS users, count(*) AS events, CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks
+FROM w GROUP BY as_of
+"""
+
+
+def active_users_last_day(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """At every whole hour: distinct users, click events and clicks of the last ``hours`` hours."""
+    d = user_clicks(spark, data_dir, ["click_id", "user_name", "ts", "clicks"])
+    panes = d.groupBy("user_name", time_block("ts", HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), _sum_clicks().alias("clicks"))
+    counts = sliding_activity(panes, "user_name", "hour", hours, ["events", "clicks"], keys_col="users")
+    return counts.select(F.timestamp_seconds(F.col("hour") * HOUR).alias("as_of"), "users", "events", "clicks")
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_name, CAST(ts AS DATE) AS day FROM user_clicks WHERE user_name IS NOT NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_name) AS first_day FROM d),
+g AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, count(*) AS users FROM f GROUP BY ALL)
+SELECT *, users / first(users) OVER (PARTITION BY first_day ORDER BY day_no) AS share FROM g
+"""
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day: how many, and what share, are back on each later day.
+
+    A user's days are brought together as one small set, so the clicks are shuffled once, after each
+    task has reduced them to days.
+    """
+    d = read_table(spark, data_dir, "user_clicks", ["user_name", "ts"]).where(F.col("user_name").isNotNull())
+    days = d.groupBy("user_name").agg(F.array_sort(F.collect_set(time_block("ts", 24 * HOUR).cast("int"))).alias("days"))
+    seen = days.select(F.col("days")[0].alias("first"), F.explode("days").alias("day"))
+    counts = seen.groupBy("first", (F.col("day") - F.col("first")).alias("day_no")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.first("users").over(Window.partitionBy("first").orderBy("day_no"))
+    return counts.select(F.date_from_unix_date("first").alias("first_day"), "day_no", "users",
+                         (F.col("users") / size).alias("share"))

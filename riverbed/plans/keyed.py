@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.operators.aggregate import count_per_key, group_values, sum_per_key
+from riverbed.operators.aggregate import bag_differences, count_per_key, group_values, sum_per_key
 from riverbed.operators.cogroup import cogroup_lists as _cogroup_lists
 from riverbed.operators.cogroup import cogroup_reduce
 from riverbed.operators.combine import MeanCombiner, combine_globally, combine_per_key
@@ -148,3 +148,17 @@ def source_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = pairs(spark, data_dir).groupBy("key").agg(
         F.concat_ws("+", F.array_sort(F.collect_set("source"))).alias("sources"), F.count(F.lit(1)).alias("pairs"))
     return per_key.groupBy("sources").agg(F.count(F.lit(1)).alias("keys"), F.sum("pairs").cast("long").alias("pairs"))
+
+
+SOURCE_DIFFERENCES_SQL = f"""
+WITH n AS (SELECT key, value, count(*) FILTER (WHERE source = 'alpha') AS a, count(*) FILTER (WHERE source = 'beta') AS b
+           FROM {DISTINCT_PAIRS_SQL} WHERE source IN ('alpha', 'beta') GROUP BY key, value)
+SELECT key, value, least(a, b) AS shared, a - least(a, b) AS only_alpha, b - least(a, b) AS only_beta FROM n
+"""
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sources alpha and beta share, pair by pair, and where they differ; copies count."""
+    both = pairs(spark, data_dir).where(F.col("source").isin("alpha", "beta"))
+    return bag_differences(both, ["key", "value"], F.col("source") == "alpha").select(
+        "key", "value", "shared", F.col("only_left").alias("only_alpha"), F.col("only_right").alias("only_beta"))

@@ -7,14 +7,15 @@ de-duplicated by reading_id.  Classification: ``missing`` (null value), ``error_
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.operators.aggregate import batch_elements
 from riverbed.operators.routing import with_tags, write_outputs
-from riverbed.operators.running import time_block
+from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import session_aggregates
 from riverbed.operators.side_inputs import side_list, side_value
 from riverbed.session import work_path
@@ -230,13 +231,14 @@ RANGE_SCHEMA = T.StructType([T.StructField("reading_id", T.LongType()), T.Struct
                              T.StructField("value", T.DoubleType()), T.StructField("in_range", T.BooleanType())])
 
 
-def range_flags(pdf: pd.DataFrame) -> pd.DataFrame:
-    """User code: flag readings against their sensor's ``min_valid`` and ``max_valid``."""
-    known = pdf["value"].notna() & pdf["min_valid"].notna() & pdf["max_valid"].notna()
-    inside = (pdf["value"] >= pdf["min_valid"]) & (pdf["value"] <= pdf["max_valid"])
-    flag = pd.array([None] * len(pdf), dtype="boolean")
-    flag[known.to_numpy()] = inside[known].to_numpy()
-    return pdf[["reading_id", "sensor_id", "value"]].assign(in_range=flag)
+def range_flags(readings: pa.RecordBatch) -> pa.RecordBatch:
+    """User code: flag readings against their sensor's ``min_valid`` and ``max_valid``.
+
+    Arrow tells a missing value from one that is not a number: the first gives no flag, the second false.
+    """
+    value = readings["value"]
+    inside = pc.and_(pc.greater_equal(value, readings["min_valid"]), pc.less_equal(value, readings["max_valid"]))
+    return pa.RecordBatch.from_arrays([readings["reading_id"], readings["sensor_id"], value, inside], names=RANGE_SCHEMA.names)
 
 
 def sensor_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +248,7 @@ def sensor_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = readings(spark, data_dir, ["reading_id", "sensor_id", "value"])
     bounds = catalogue(spark, data_dir).select("sensor_id", "min_valid", "max_valid")
-    return d.join(bounds, "sensor_id", "left").mapInPandas(lambda batches: map(range_flags, batches), RANGE_SCHEMA)
+    return d.join(bounds, "sensor_id", "left").mapInArrow(lambda batches: map(range_flags, batches), RANGE_SCHEMA)
 
 
 SENSOR_BURSTS_SQL = f"""
@@ -303,3 +305,77 @@ def sensor_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("sensor_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
                          F.when(F.col("gap") == 0, F.col("readings")).otherwise(F.lit(0).cast("long")).alias("readings"),
                          "mean_value")
+
+
+# A value counts for means unless it is missing, not finite or an error code
+COUNTING_SQL = "value IS NOT NULL AND isfinite(value) AND value <> -9999.0"
+
+
+def _counting() -> F.Column:
+    v = F.col("value")
+    return F.coalesce(~F.isnan(v) & (F.abs(v) != float("inf")) & (v != ERROR_CODE), F.lit(False))
+
+
+SENSOR_SUBTOTALS_SQL = f"""
+WITH j AS (SELECT s.site, s.kind, time_bucket(INTERVAL 1 HOUR, r.ts) AS hour_start, r.sensor_id,
+                  CASE WHEN {COUNTING_SQL} THEN value END AS value
+           FROM {DISTINCT_READINGS_SQL} r JOIN sensors s ON r.sensor_id = s.sensor_id)
+SELECT CASE grouping(site, kind, hour_start) WHEN 0 THEN 'hour' WHEN 1 THEN 'kind' WHEN 3 THEN 'site' ELSE 'all' END AS level,
+       site, kind, hour_start, count(*) AS readings, count(DISTINCT sensor_id) AS sensors, avg(value) AS mean_value
+FROM j GROUP BY GROUPING SETS ((site, kind, hour_start), (site, kind), (site), ()) HAVING count(*) > 0
+"""
+
+
+def sensor_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, sensors and mean value by site, kind and hour, with subtotals by kind, by site and of all.
+
+    ``level`` names the grouping, which tells a sensor without a site from a subtotal.  Readings are
+    totalled per sensor and hour first, so only those rows are repeated for the four groupings.
+    """
+    sites = catalogue(spark, data_dir).select("sensor_id", "site", "kind")
+    hours = readings(spark, data_dir).groupBy("sensor_id", F.window("ts", "1 hour").start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_counting()).alias("counting"), F.sum(F.when(_counting(), F.col("value"))).alias("total"))
+    grouped = hours.join(sites, "sensor_id").groupingSets(
+        [["site", "kind", "hour_start"], ["site", "kind"], ["site"], []], "site", "kind", "hour_start")
+    totals = grouped.agg(F.grouping_id().alias("id"), F.sum("n").alias("readings"), F.count_distinct("sensor_id").alias("sensors"),
+                         (F.sum("total") / F.sum("counting")).alias("mean_value"))
+    level = F.when(F.col("id") == 0, "hour").when(F.col("id") == 1, "kind").when(F.col("id") == 3, "site").otherwise("all")
+    return totals.where("readings > 0").select(level.alias("level"), "site", "kind", "hour_start", "readings", "sensors", "mean_value")
+
+
+SITE_ACTIVITY_OVERLAPS_SQL = f"""
+WITH r AS (SELECT DISTINCT s.site, r.sensor_id, r.ts FROM sensor_readings r JOIN sensors s ON r.sensor_id = s.sensor_id
+           WHERE s.site IS NOT NULL),
+g AS (SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 1 HOUR, true) AS starts FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY sensor_id ORDER BY ts) AS run FROM g),
+p AS (SELECT site, sensor_id, min(ts) AS lo, max(ts) + INTERVAL 1 HOUR AS hi FROM n GROUP BY site, sensor_id, run),
+o AS (SELECT a.site, epoch_us(least(a.hi, b.hi)) - epoch_us(greatest(a.lo, b.lo)) AS shared
+      FROM p a JOIN p b ON a.site = b.site AND a.sensor_id < b.sensor_id AND a.lo < b.hi AND b.lo < a.hi)
+SELECT site, (SELECT count(*) FROM p WHERE p.site = s.site) AS periods, (SELECT count(*) FROM o WHERE o.site = s.site) AS overlaps,
+       coalesce((SELECT sum(shared) FROM o WHERE o.site = s.site), 0) / 1e6 AS shared_seconds
+FROM (SELECT DISTINCT site FROM p) s
+"""
+
+
+def site_activity_overlaps(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Per site: active periods of its sensors, pairs of periods that overlap, and the time the pairs share.
+
+    Pairs are counted, not built.  Starts and ends of periods are put in order of time with a running
+    number of active sensors: a start overlaps every period that is active then.  The time shared adds up
+    when each end of a period is weighed with the pairs it ends, less each start with those it begins.
+    Ends come before starts of the same moment, so periods that only touch don't overlap.
+    """
+    sites = catalogue(spark, data_dir).where(F.col("site").isNotNull()).select("sensor_id", "site")
+    d = read_table(spark, data_dir, "sensor_readings", ["sensor_id", "ts"]).join(sites, "sensor_id")
+    periods = session_aggregates(d, "sensor_id", "ts", gap_seconds, {"site": ("min", "site")}, start_col="first", last_col="last")
+    turns = periods.select("site", "sensor_id", F.explode(F.array(
+        F.struct(F.unix_micros("first").alias("at"), F.lit(1).alias("step")),
+        F.struct((F.unix_micros("last") + gap_seconds * 1_000_000).alias("at"), F.lit(-1).alias("step")))).alias("turn"))
+    active = running_totals(turns.select("site", "sensor_id", "turn.*"), ["site"], ["at", "step", "sensor_id"],
+                            {"_day": F.floor(F.col("at") / 86_400_000_000)}, sums={"active": "step"})
+    starts = F.col("step") == 1
+    others = F.when(starts, F.col("active") - 1).otherwise(F.col("active"))
+    shared = F.sum(-F.col("step") * others * F.col("at").cast("decimal(38,0)"))
+    return active.groupBy("site").agg(
+        F.count_if(starts).alias("periods"), F.coalesce(F.sum(F.when(starts, others)), F.lit(0)).alias("overlaps"),
+        (shared.cast("double") / 1e6).alias("shared_seconds"))

@@ -16,7 +16,9 @@ from riverbed.functions.text import (ALPHA_SEPARATORS, UNICODE_SEPARATORS, WORD_
                                      java_utf16_length, report_line, split_tokens, utf8_bytes)
 from riverbed.operators.aggregate import count_per_element, top_by_count
 from riverbed.operators.lifecycle import TaskFunction, apply_task_function
+from riverbed.operators.ranking import global_positions
 from riverbed.operators.running import running_totals
+from riverbed.operators.side_inputs import side_value
 from riverbed.operators.text import tokenize, words
 from riverbed.session import work_path
 from riverbed.sources.sinks import stored, write_headerless_csv, write_lines
@@ -386,3 +388,42 @@ def word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     all_files = lines.agg(F.count_distinct("file_name")).scalar()
     return counts.join(files, "word").join(totals, "file_name").select(
         "file_name", "word", "n", "files", (F.col("n") / F.col("_total") * F.ln(all_files / F.col("files"))).alias("score"))
+
+
+WORD_FREQUENCY_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word) AS position, rank() OVER (ORDER BY n DESC) AS rank, word, n
+FROM ({WORD_COUNT_SQL})
+"""
+
+
+def word_frequency_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words in order of their counts, most frequent first; words with equal counts share their rank."""
+    placed = stored(global_positions(count_words(corpus(spark, data_dir)), [F.desc("n"), F.col("word")]), "word_order")
+    ranks = placed.groupBy("n").agg(F.min("position").alias("rank"))
+    return placed.join(ranks, "n").select("position", "rank", "word", "n")
+
+
+WORD_PAIRS_SQL = r"""
+WITH t AS (SELECT regexp_extract_all(line, '\p{L}+') AS w FROM corpus_lines),
+p AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM t WHERE len(w) > 1),
+n AS (SELECT word, next_word, count(*) AS n FROM p GROUP BY ALL)
+SELECT word, next_word, n, ln(n * (sum(n) OVER ()) / ((sum(n) OVER (PARTITION BY word)) * (sum(n) OVER (PARTITION BY next_word))))
+       AS score FROM n
+"""
+
+
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of a line with their count and how much more often they meet than by chance.
+
+    The score is the logarithm of the count over the one expected from how often either word stands on
+    its side of a pair.  Those totals are taken from the counted pairs, not from the text again.
+    """
+    lines = corpus(spark, data_dir).select(F.array_remove(F.split("line", r"\P{L}+"), "").alias("w")).where(F.size("w") > 1)
+    begin, end = F.slice("w", F.lit(1), F.size("w") - 1), F.slice("w", F.lit(2), F.size("w") - 1)
+    met = lines.select(F.explode(F.arrays_zip(begin, end)).alias("p")).select("p.*").toDF("word", "next_word")
+    pairs = stored(met.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
+    begins = pairs.groupBy("word").agg(F.sum("n").alias("_begins"))
+    ends = pairs.groupBy("next_word").agg(F.sum("n").alias("_ends"))
+    expected = F.col("_begins").cast("double") * F.col("_ends") / side_value(pairs, F.sum("n"))
+    return pairs.join(begins, "word").join(ends, "next_word").select(
+        "word", "next_word", "n", F.log(F.col("n") / expected).alias("score"))
