@@ -89,7 +89,7 @@ def with_account_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     age_val = (F.when(k("age") == "BIGINT", F.when(age_num.between(INT32_MIN, INT32_MAX), age_num.cast("int")))
                .when(k("age") == "STRING", F.when(age_txt.rlike(DIGITS_TEXT), age_txt.try_cast("int"))))
     d = d.withColumns({
-        "_v_upd": F.when(k("updated_at") == "STRING", F.try_variant_get(fv("updated_at"), "$", "string")),
+        "_v_upd": F.when(is_obj & (k("updated_at") == "STRING"), F.try_variant_get(fv("updated_at"), "$", "string")),
         "age": age_val,
     })
     upd = F.col("_v_upd")

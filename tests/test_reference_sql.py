@@ -13,7 +13,8 @@ from tests.conftest import data_dir, duck
 from tests.helpers import assert_same_bag
 
 MODULES = ["riverbed.plans.words", "riverbed.plans.numbers", "riverbed.plans.keyed", "riverbed.plans.people",
-           "riverbed.plans.accounts", "riverbed.plans.clicks", "riverbed.plans.sensors", "riverbed.streaming.jobs"]
+           "riverbed.plans.accounts", "riverbed.plans.clicks", "riverbed.plans.sensors", "riverbed.streaming.jobs",
+           "riverbed.streaming.clicks"]
 # SQL of estimates: compared with tolerance in test_estimates.py instead
 ESTIMATES = {"approx_users_per_hour", "approx_distinct_words_per_file"}
 
