@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.records import with_account_identity
-from riverbed.operators.routing import random_part, write_outputs
+from riverbed.operators.routing import flatten, random_part, write_outputs
 from riverbed.operators.running import latest_value, running_totals, time_block
-from riverbed.operators.sessions import session_aggregates
+from riverbed.operators.sessions import assign_sessions, session_aggregates
 from riverbed.operators.sliding import sliding_activity
 from riverbed.plans.accounts import CONFORMED_SQL, conformed_records
 from riverbed.session import work_path
@@ -390,3 +390,41 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.first("users").over(Window.partitionBy("first").orderBy("day_no"))
     return counts.select(F.date_from_unix_date("first").alias("first_day"), "day_no", "users",
                          (F.col("users") / size).alias("share"))
+
+
+CHECKOUT_FUNNEL_SQL = """
+WITH d AS (SELECT DISTINCT click_id, user_name, ts, page FROM user_clicks WHERE user_name IS NOT NULL),
+g AS (SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 5 MINUTE, true)::INT AS starts FROM d
+      WINDOW w AS (PARTITION BY user_name ORDER BY ts, click_id)),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY ts, click_id ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+s AS (SELECT min(ts) AS first, string_agg(CASE WHEN starts_with(page, '/p/') THEN 'p' WHEN page = '/cart' THEN 'c'
+             WHEN page = '/checkout' THEN 'o' ELSE '' END, '' ORDER BY ts, click_id) AS path FROM v GROUP BY user_name, visit)
+SELECT CAST(first AS DATE) AS day, count(*) AS visits, count(*) FILTER (WHERE contains(path, 'p')) AS product,
+       count(*) FILTER (WHERE regexp_matches(path, 'p.*c')) AS cart, count(*) FILTER (WHERE regexp_matches(path, 'p.*c.*o')) AS checkout
+FROM s GROUP BY ALL
+"""
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: visits, and how many of them see a product, then open the cart, then reach the checkout.
+
+    Each stage looks for its first click after that of the stage before.  That is an aggregate of the few
+    clicks of its pages, so no visit, however long, has to be put in order in one task.
+    """
+    page = F.col("page")
+    stage = F.when(page.startswith("/p/"), "product").when(page == "/cart", "cart").when(page == "/checkout", "checkout")
+    d = user_clicks(spark, data_dir, ["click_id", "user_name", "ts", "page"]).withColumn("stage", stage)
+    visit, order = ["user_name", "session_start"], F.struct("ts", "click_id")
+    clicks = stored(assign_sessions(d, "user_name", "ts", SESSION_GAP_SECONDS, "click_id", BLOCK).select(
+        *visit, "stage", order.alias("at")), "visit_clicks")
+    reached = clicks.select(*visit).distinct()
+    stages = [reached.withColumn("stage", F.lit("visits"))]
+    for name in ("product", "cart", "checkout"):
+        found = clicks.where(F.col("stage") == name).join(reached, visit)
+        if "since" in reached.columns:
+            found = found.where(F.col("at") > F.col("since"))
+        reached = found.groupBy(*visit).agg(F.min("at").alias("since"))
+        stages.append(reached.select(*visit, F.lit(name).alias("stage")))
+    day = F.date_from_unix_date(time_block("session_start", 24 * HOUR).cast("int"))
+    return flatten(stages).groupBy(day.alias("day")).agg(
+        *[F.count_if(F.col("stage") == name).alias(name) for name in ("visits", "product", "cart", "checkout")])

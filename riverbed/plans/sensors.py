@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from riverbed.operators.aggregate import batch_elements
 from riverbed.operators.routing import with_tags, write_outputs
-from riverbed.operators.running import running_totals, time_block
+from riverbed.operators.running import latest_value, running_totals, time_block
 from riverbed.operators.sessions import session_aggregates
 from riverbed.operators.side_inputs import side_list, side_value
 from riverbed.session import work_path
@@ -379,3 +379,70 @@ def site_activity_overlaps(spark: SparkSession, data_dir: str, gap_seconds: int
     return active.groupBy("site").agg(
         F.count_if(starts).alias("periods"), F.coalesce(F.sum(F.when(starts, others)), F.lit(0)).alias("overlaps"),
         (shared.cast("double") / 1e6).alias("shared_seconds"))
+
+
+SENSOR_TRAILING_MEAN_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN {COUNTING_SQL} THEN value END AS v FROM {DISTINCT_READINGS_SQL}),
+c AS (SELECT reading_id, avg(v) OVER (PARTITION BY sensor_id ORDER BY ts, reading_id ROWS 9 PRECEDING) AS ten FROM r WHERE v IS NOT NULL)
+SELECT r.reading_id, sensor_id, ts, value,
+       count(v) OVER (PARTITION BY sensor_id ORDER BY ts RANGE BETWEEN INTERVAL 3599999999 MICROSECOND PRECEDING AND CURRENT ROW) AS readings,
+       avg(v) OVER (PARTITION BY sensor_id ORDER BY ts RANGE BETWEEN INTERVAL 3599999999 MICROSECOND PRECEDING AND CURRENT ROW) AS mean_hour,
+       last_value(ten IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY ts, r.reading_id ROWS UNBOUNDED PRECEDING) AS mean_ten
+FROM r LEFT JOIN c ON r.reading_id = c.reading_id
+"""
+# counting values that one task averages ten by ten
+TEN_BLOCK = 4096
+
+
+def sensor_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the mean of its sensor's last hour and of its last ten values that count.
+
+    A frame that reaches back needs the rows just before a block, not the whole sensor: readings are cut
+    into hours and lent to the next hour as well; counting values are numbered and cut into blocks, each
+    with the last nine of the one before.
+    """
+    d = readings(spark, data_dir).withColumn("_v", F.when(_counting(), F.col("value")))
+    hour = time_block("ts", 3600)
+    lent = d.withColumn("_own", hour).withColumn(
+        "_hour", F.explode(F.array_compact(F.array(hour, F.when(F.col("_v").isNotNull(), hour + 1)))))
+    last_hour = Window.partitionBy("sensor_id", "_hour").orderBy(F.unix_micros("ts")).rangeBetween(-3_599_999_999, 0)
+    hours = lent.withColumns({"readings": F.count("_v").over(last_hour), "mean_hour": F.avg("_v").over(last_hour)}).where("_hour = _own")
+
+    order, minute = ["ts", "reading_id"], {"_minute": time_block("ts", 60)}
+    numbered = running_totals(d.where("_v is not null"), ["sensor_id"], order, minute, count_col="_c")
+    block = F.floor((F.col("_c") - 1) / TEN_BLOCK)
+    lent = numbered.withColumn("_own", block).withColumn(
+        "_block", F.explode(F.array_compact(F.array(block, F.when((F.col("_c") - 1) % TEN_BLOCK >= TEN_BLOCK - 9, block + 1)))))
+    last_ten = F.avg("_v").over(Window.partitionBy("sensor_id", "_block").orderBy("_c").rowsBetween(-9, 0))
+    tens = lent.withColumn("_ten", last_ten).where("_block = _own").select("reading_id", "_ten")
+    # readings that don't count take the mean of the last one that did
+    found = latest_value(hours.join(tens, "reading_id", "left"), ["sensor_id"], order, minute, F.col("_ten"), "mean_ten")
+    return found.select("reading_id", "sensor_id", "ts", "value", "readings", "mean_hour", "mean_ten")
+
+
+# values a sketch keeps at its finest level; ranks are then off by well under one percent
+SKETCH_SIZE = 1000
+
+
+def write_hourly_quantiles(spark: SparkSession, data_dir: str, table: str) -> None:
+    """One mergeable summary of the values of every sensor and hour, written to the folder ``table``."""
+    d = readings(spark, data_dir).where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf")))
+    d.groupBy("sensor_id", F.window("ts", "1 hour").start.alias("hour_start")).agg(
+        F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("summary")).write.parquet(table)
+
+
+def daily_quantiles(hourly: DataFrame) -> DataFrame:
+    """Daily low, median and high of each sensor from its stored hourly summaries."""
+    days = hourly.groupBy("sensor_id", F.date_from_unix_date(time_block("hour_start", 86_400).cast("int")).alias("day")).agg(
+        F.kll_merge_agg_double("summary", SKETCH_SIZE).alias("summary"))
+    quantile = {name: F.kll_sketch_get_quantile_double("summary", F.lit(p)) for name, p in
+                (("low", 0.05), ("median", 0.5), ("high", 0.95))}
+    return days.select("sensor_id", "day", F.kll_sketch_get_n_double("summary").alias("n"),
+                       *[q.alias(name) for name, q in quantile.items()])
+
+
+def sensor_daily_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each sensor's daily median and usual range, merged from hourly summaries that are kept in a table."""
+    table = (out_dir or work_path(spark, "sensor_daily_quantiles")) + "/hourly"
+    write_hourly_quantiles(spark, data_dir, table)
+    return daily_quantiles(spark.read.parquet(table))
