@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 LEAST_WORDS = 6
 LEAST_PERIODS = 4
 # words whose suffixes are sorted together; longer texts are sorted on their own
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 18
 
 
 def passage_names(codes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
