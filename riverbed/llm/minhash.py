@@ -47,6 +47,8 @@ REMEMBERED = 400_000
 
 _RANDOM = np.random.default_rng(20).integers(0, 2**64, (3, VALUES), np.uint64)
 _FACTOR, _SHIFT, _MIX = _RANDOM | np.uint64(1)
+# added to the keys of each band, so that bands don't share buckets
+_BAND = _RANDOM[1, :BANDS]
 
 
 class _WordHashes(dict):
@@ -138,16 +140,16 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Da
     return pairs.where(similar.asNondeterministic()("sign_a", "sign_b", "text_a", "text_b")).select("a", "b")
 
 
-def _mixed(members: DataFrame, keys: list[str]) -> DataFrame:
+def _mixed(members: DataFrame, key: str) -> DataFrame:
     """Buckets with several groups: the largest group, its first member, and the members in and outside it."""
-    by_group = members.groupBy(*keys, "group").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("one"))
-    return by_group.groupBy(*keys).agg(
+    by_group = members.groupBy(key, "group").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("one"))
+    return by_group.groupBy(key).agg(
         F.max(F.struct("n", (-F.col("one")).alias("one"), "group")).alias("most"), F.sum("n").alias("n")).where(
-        "n > most.n").select(*keys, F.col("most.group").alias("largest"), (-F.col("most.one")).alias("leader"),
+        "n > most.n").select(key, F.col("most.group").alias("largest"), (-F.col("most.one")).alias("leader"),
                              F.col("most.n").alias("inside"), (F.col("n") - F.col("most.n")).alias("outside"))
 
 
-def _links_across_groups(members: DataFrame, keys: list[str], facts: DataFrame, part_rows: int,
+def _links_across_groups(members: DataFrame, key: str, facts: DataFrame, part_rows: int,
                          similar: Callable[..., Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
     """Links ``a, b`` that join groups of one bucket wherever ``similar`` finds a pair of theirs.
 
@@ -155,15 +157,15 @@ def _links_across_groups(members: DataFrame, keys: list[str], facts: DataFrame,
     cut into parts, and every two parts that have to meet are compared on their own.  ``facts`` has the
     ``fact`` of each ``node`` that ``similar(facts, groups, first, second)`` judges by.
     """
-    mixed = members.join(_mixed(members, keys), keys)
+    mixed = members.join(_mixed(members, key), key)
     others, own_group = (F.ceil(F.col(n) / part_rows).cast("int") for n in ("outside", "inside"))
     is_other, spread = F.col("group") != F.col("largest"), F.xxhash64("node")
     placed = mixed.select(
-        *keys, "node", "group",
+        key, "node", "group",
         F.when(is_other, F.pmod(spread, others)).otherwise(others + F.pmod(spread, own_group)).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(is_other, others + own_group).otherwise(others) - 1)).alias("other"))
     pieces = placed.join(facts, "node").groupBy(
-        *keys, F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).agg(
+        key, F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).agg(
         F.collect_list(F.struct("node", "group", "own", "fact")).alias("members")).select("p", "q", "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,33 +242,40 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 hashes = shingle_hashes(words, known)
                 low = smallest_values(hashes)
                 keys = (low * _MIX).reshape(BANDS, BAND_VALUES)
-                keys = np.bitwise_xor.reduce(keys ^ keys >> np.uint64(31), axis=1).view(np.int64)
+                keys = (np.bitwise_xor.reduce(keys ^ keys >> np.uint64(31), axis=1) + _BAND).view(np.int64)
                 out.append((len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(),
                             (low >> np.uint64(24)).astype(np.uint8).tobytes(), keys if words else keys[:0]))
             yield pd.DataFrame(out, columns=["n_shingles", "digest", "signature", "bands"])
 
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn(
+        "text_hash", F.xxhash64("text"))
     rows = stored(texts.withColumn("sketch", sketch.asNondeterministic()("text")).select(
-        F.monotonically_increasing_id().alias("row"), "id", "text", "sketch.*"), "text_sketches")
+        F.monotonically_increasing_id().alias("row"), "id", "text_hash", "sketch.*"), "text_sketches")
     # texts with equal sets are one node
     distinct = stored(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("first")),
                       "distinct_sets")
-    sets = stored(rows.join(distinct.select("node"), rows["row"] == F.col("node")).select("node", "text", "signature", "bands"),
-                  "set_sketches")
-    members = sets.select("node", F.posexplode("bands").alias("band", "key")).withColumn("group", F.col("node"))
+    nodes = stored(rows.join(distinct.select("node"), rows["row"] == F.col("node")).select(
+        "node", "id", "text_hash", "signature", "bands"), "set_sketches")
+    # most texts share no bucket, and are left out from here on
+    every = nodes.select("node", F.explode("bands").alias("key"))
+    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = stored(every.join(shared, "key").withColumn("group", F.col("node")), "bucket_members")
+    close = nodes.join(members.select("node").distinct(), "node")
+    found = close.join(texts, close["id"].eqNullSafe(texts["id"]) & (close["text_hash"] == texts["text_hash"]))
+    sets = stored(found.groupBy("node").agg(F.first("text").alias("text"), F.first("signature").alias("signature")), "close_sets")
 
     links = spark.createDataFrame([], "a long, b long")
     for choice in (F.min, F.max):
-        led = members.join(_mixed(members, ["band", "key"]), ["band", "key"]).where("group != largest and node != leader")
+        led = members.join(_mixed(members, "key"), "key").where("group != largest and node != leader")
         pairs = led.groupBy(F.col("node").alias("b")).agg(choice("leader").alias("a"))
         links = links.unionByName(stored(verified(pairs, sets, percent, miss), "links"))
         members = _regrouped(members, links)
-    possible = _links_across_groups(members, ["band", "key"], sets.select("node", F.col("signature").alias("fact")), PART_ROWS,
+    possible = _links_across_groups(members, "key", sets.select("node", F.col("signature").alias("fact")), PART_ROWS,
                                     by_signature(percent, miss))
     crowds = connected_components(possible).withColumnRenamed("component", "crowd")
     crowds = stored(crowds.join(members.select("node", "group").distinct(), "node"), "crowds")
-    links = links.unionByName(_links_across_groups(crowds, ["crowd"], sets.select("node", F.col("text").alias("fact")), PART_TEXTS,
+    links = links.unionByName(_links_across_groups(crowds, "crowd", sets.select("node", F.col("text").alias("fact")), PART_TEXTS,
                                                    by_shingles(percent)))
     components = connected_components(links)
 
