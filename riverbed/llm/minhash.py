@@ -38,8 +38,8 @@ MISS = 1e-7
 # signature values compared before a pair is judged again
 STEP = 40
 # signatures, and full texts, compared with as many others in one piece of work
-PART_ROWS = 1024
-PART_TEXTS = 256
+PART_ROWS = 4096
+PART_TEXTS = 512
 # distinct shingles counted at once
 SHINGLE_CHUNK = 1 << 13
 # words whose hashes a task remembers before it starts afresh
@@ -198,14 +198,18 @@ def by_signature(percent: int, miss: float) -> Callable:
 def by_shingles(percent: int) -> Callable:
     """Finds pairs of different groups whose full sets are similar."""
     def similar(texts, group, first, second):
-        number: dict = {}
-        sets = [[number.setdefault(x, len(number)) for x in _shingles(text)] for text in texts]
+        number: dict[bytes, int] = {}
+        sets = []
+        for text in texts:
+            words = np.array([number.setdefault(w, len(number)) for w in text.lower().split()], np.int64)
+            sets.append(np.unique(words[:-1] << 32 | words[1:] if len(words) > 1 else ~words))
         size = np.array([len(s) for s in sets])
-        row, shingle = np.repeat(np.arange(len(sets)), size), np.concatenate(sets).astype(np.int64)
+        different, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        row = np.repeat(np.arange(len(sets)), size)
         common = np.zeros((len(first), len(second)), np.float32)
         order = np.argsort(shingle, kind="stable")
         row, shingle = row[order], shingle[order]
-        for low in range(0, len(number), SHINGLE_CHUNK):
+        for low in range(0, len(different), SHINGLE_CHUNK):
             part = slice(*np.searchsorted(shingle, [low, low + SHINGLE_CHUNK]))
             held = np.zeros((len(sets), SHINGLE_CHUNK), np.float32)
             held[row[part], shingle[part] - low] = 1
