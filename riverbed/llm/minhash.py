@@ -7,8 +7,8 @@ of the signature are candidates.  Their signatures are compared some values at a
 given up once the chance that it is similar enough falls below a miss probability.  What is left is
 verified on the full sets.
 
-Pairs are never written out for a whole bucket.  Every text is first verified against one leader from
-its buckets, and where a bucket still holds several groups, once more against a leader of the largest.
+Pairs are never written out for a whole bucket.  Every text is first verified against two leaders from
+its buckets.
 Only texts of different groups that still share a bucket are compared pair by pair, in parts of bounded
 size, and a part returns no more links than join its groups.
 """
@@ -251,7 +251,6 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                             (low >> np.uint64(24)).astype(np.uint8).tobytes(), keys if words else keys[:0]))
             yield pd.DataFrame(out, columns=["n_shingles", "digest", "signature", "bands"])
 
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
     rows = stored(texts.withColumn("sketch", sketch.asNondeterministic()("text")).select(
@@ -269,12 +268,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = close.join(texts, close["id"].eqNullSafe(texts["id"]) & (close["text_hash"] == texts["text_hash"]))
     sets = stored(found.groupBy("node").agg(F.first("text").alias("text"), F.first("signature").alias("signature")), "close_sets")
 
-    links = spark.createDataFrame([], "a long, b long")
-    for choice in (F.min, F.max):
-        led = members.join(_mixed(members, "key"), "key").where("group != largest and node != leader")
-        pairs = led.groupBy(F.col("node").alias("b")).agg(choice("leader").alias("a"))
-        links = links.unionByName(stored(verified(pairs, sets, percent, miss), "links"))
-        members = _regrouped(members, links)
+    led = members.join(_mixed(members, "key"), "key").where("node != leader").groupBy(F.col("node").alias("b")).agg(
+        F.array_distinct(F.array(F.min("leader"), F.max("leader"))).alias("leaders"))
+    links = stored(verified(led.select("b", F.explode("leaders").alias("a")), sets, percent, miss), "links")
+    members = _regrouped(members, links)
     possible = _links_across_groups(members, "key", sets.select("node", F.col("signature").alias("fact")), PART_ROWS,
                                     by_signature(percent, miss))
     crowds = connected_components(possible).withColumnRenamed("component", "crowd")
