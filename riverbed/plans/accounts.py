@@ -94,7 +94,7 @@ def account_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     recs = typed_records(spark, data_dir).checkpoint(eager=True)
     recs.where(~F.col("ok")).select("record_id", "payload").write.parquet(f"{out}/quarantine")
     upsert_accounts(spark, recs.where("ok"), f"{out}/accounts")
-    return read_upserted(spark, f"{out}/accounts").select(*ACCOUNT_COLUMNS)
+    return read_upserted(spark, f"{out}/accounts", "account_id", ["updated_at", "record_id"]).select(*ACCOUNT_COLUMNS)
 
 
 RECORD_SCHEMA = T.StructType([T.StructField("record_id", T.LongType())] +

@@ -17,3 +17,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
         return []
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return [x.getPath().getName() for x in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, and the folders above it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()

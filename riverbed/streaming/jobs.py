@@ -117,7 +117,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Word counts kept up to date as files stream in (each batch's changed counts are merged)."""
     work = out_dir or work_path(spark, "stream_word_count")
     run_to_end(start_word_count(spark, table_files(data_dir, "corpus_lines"), work))
-    return read_upserted(spark, f"{work}/counts").select("word", "n")
+    return read_upserted(spark, f"{work}/counts", "word", ["n"]).select("word", "n")
 
 
 def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
@@ -144,7 +144,7 @@ def stream_account_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The account feed applied as a stream of upserts; returns the accounts table."""
     work = out_dir or work_path(spark, "stream_account_upsert")
     run_to_end(start_account_upsert(spark, table_files(data_dir, "account_feed"), work))
-    return read_upserted(spark, f"{work}/accounts").select(*ACCOUNT_COLUMNS)
+    return read_upserted(spark, f"{work}/accounts", "account_id", ["updated_at", "record_id"]).select(*ACCOUNT_COLUMNS)
 
 
 def start_people_ingest(spark: SparkSession, source: str, work: str, table: str, files_per_batch: int | None = None):
@@ -264,7 +264,7 @@ def stream_late_clicks(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     work = out_dir or work_path(spark, "stream_late_clicks")
     run_to_end(start_late_clicks(spark, table_files(data_dir, "user_clicks"), work))
-    return read_upserted(spark, f"{work}/windows").drop("batch_id")
+    return read_upserted(spark, f"{work}/windows", ["user_name", "window_start"], ["batch_id"]).drop("batch_id")
 
 
 def start_early_results(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1,

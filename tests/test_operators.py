@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riverbed.operators import upsert
 from riverbed.operators.cogroup import cogroup_lists, cogroup_reduce, tag_union
 from riverbed.operators.combine import MeanCombiner, combine_globally, combine_per_key
 from riverbed.operators.routing import (conform, flatten, outputs, random_part, split_valid, with_partition_index,
@@ -16,7 +17,7 @@ from riverbed.operators.routing import (conform, flatten, outputs, random_part,
 from riverbed.operators.running import running_totals, time_block
 from riverbed.operators.sessions import assign_sessions
 from riverbed.operators.side_inputs import side_list, side_value
-from riverbed.operators.upsert import live_buckets, merge_latest, read_upserted
+from riverbed.operators.upsert import live_parts, merge_latest, read_upserted
 from tests.helpers import assert_same_bag
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -155,27 +156,37 @@ def test_mean_combiner_equals_native_mean(spark, parts):
 def test_merge_latest_is_idempotent_and_order_free(spark, scratch):
     rows = [(1, "a", 10, 1), (1, "b", 20, 2), (2, "c", 5, 3), (1, "d", 20, 4), (3, None, 1, 5)]
     df = spark.createDataFrame(rows, "k long, v string, t long, r long")
-    merge_latest(spark, df.where("r <= 2"), scratch + "/a", "k", ["t", "r"], buckets=4)
-    merge_latest(spark, df.where("r > 2"), scratch + "/a", "k", ["t", "r"], buckets=4)
-    merge_latest(spark, df, scratch + "/a", "k", ["t", "r"], buckets=4)
-    merge_latest(spark, df.where("r >= 3"), scratch + "/b", "k", ["t", "r"], buckets=4)
-    merge_latest(spark, df.where("r < 3"), scratch + "/b", "k", ["t", "r"], buckets=4)
-    a = read_upserted(spark, scratch + "/a").collect()
-    b = read_upserted(spark, scratch + "/b").select("k", "v", "t", "r").collect()
+    merge_latest(spark, df.where("r <= 2"), scratch + "/a", "k", ["t", "r"])
+    merge_latest(spark, df.where("r > 2"), scratch + "/a", "k", ["t", "r"])
+    merge_latest(spark, df, scratch + "/a", "k", ["t", "r"])
+    merge_latest(spark, df.where("r >= 3"), scratch + "/b", "k", ["t", "r"])
+    merge_latest(spark, df.where("r < 3"), scratch + "/b", "k", ["t", "r"])
+    a = read_upserted(spark, scratch + "/a", "k", ["t", "r"]).collect()
+    b = read_upserted(spark, scratch + "/b", "k", ["t", "r"]).select("k", "v", "t", "r").collect()
     assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b) == [(1, "d", 20, 4), (2, "c", 5, 3),
                                                                           (3, None, 1, 5)]
 
 
 def test_interrupted_merge_changes_nothing(spark, scratch):
     rows = spark.range(1000).select("id", F.lit(1).alias("t"))
-    merge_latest(spark, rows, scratch, "id", ["t"], buckets=4)
-    # imitates a merge that stopped after some buckets: written, but never marked complete
-    rows.where("id < 300").withColumn("t", F.lit(9)).withColumn("_bucket", F.lit(1)).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("_bucket").parquet(scratch + "/version=2")
-    assert read_upserted(spark, scratch).where("t = 1").count() == read_upserted(spark, scratch).count() == 1000
-    merge_latest(spark, spark.createDataFrame([(5, 2)], "id long, t int"), scratch, "id", ["t"], buckets=4)
-    assert read_upserted(spark, scratch).count() == 1000 and read_upserted(spark, scratch).where("t = 2").count() == 1
-    assert sum("version=3" in f for f in live_buckets(spark, scratch).values()) == 1  # only the touched bucket
+    merge_latest(spark, rows, scratch, "id", ["t"])
+    # imitates a merge that stopped: its rows are written, but not marked complete
+    rows.where("id < 300").withColumn("t", F.lit(9)).write.parquet(scratch + "/parts/2-2-stopped")
+    table = lambda: read_upserted(spark, scratch, "id", ["t"])
+    assert table().where("t = 1").count() == table().count() == 1000
+    merge_latest(spark, spark.createDataFrame([(5, 2)], "id long, t int"), scratch, "id", ["t"])
+    assert table().count() == 1000 and table().where("t = 2").count() == 1
+
+
+def test_parts_are_folded_and_keep_the_latest_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "FOLD", 2)
+    want = {}
+    for t in range(1, 8):
+        merge_latest(spark, spark.createDataFrame([(t % 3, t), (t, -t)], "id long, t int"), scratch, "id", ["t"])
+        for i, v in ((t % 3, t), (t, -t)):
+            want[i] = max(want.get(i, v), v)
+        assert {r.id: r.t for r in read_upserted(spark, scratch, "id", ["t"]).collect()} == want
+    assert [p[:2] for p in live_parts(spark, scratch)] == [(7, 7), (5, 6), (1, 4)]
 
 
 def test_flatten_keeps_duplicates_and_conform_casts(spark):

@@ -103,7 +103,7 @@ def test_late_rows_revise_within_tolerance_and_are_dropped_after(spark, scratch,
         inbox.put(clicks_table(rows))
     run_to_end(J.start_late_clicks(spark, inbox.path, scratch, tolerance="10 minutes"))
     got = {(r.window_start.replace(tzinfo=None) - T0.replace(tzinfo=None)).seconds: r.events
-           for r in read_upserted(spark, scratch + "/windows").collect()}
+           for r in read_upserted(spark, scratch + "/windows", ["user_name", "window_start"], ["batch_id"]).collect()}
     assert got == {0: 2, 1500: 1, 1800: 2}
 
 
@@ -181,7 +181,7 @@ def test_word_count_stream_ends_equal_to_batch(spark, scratch, tmp_path):
     for p in chunks("corpus_lines", None, 3):
         inbox.put(p)
     run_to_end(J.start_word_count(spark, inbox.path, scratch))
-    assert_same_bag(read_upserted(spark, scratch + "/counts").select("word", "n").collect(),
+    assert_same_bag(read_upserted(spark, scratch + "/counts", "word", ["n"]).select("word", "n").collect(),
                     duck("odd").execute(J.STREAM_WORD_COUNT_SQL).fetchall())
 
 
@@ -190,7 +190,7 @@ def test_account_upserts_across_batches_equal_batch(spark, scratch, tmp_path):
     for p in chunks("account_feed", "received_at", 3):
         inbox.put(p)
     run_to_end(J.start_account_upsert(spark, inbox.path, scratch))
-    got = read_upserted(spark, scratch + "/accounts").select(*J.ACCOUNT_COLUMNS).collect()
+    got = read_upserted(spark, scratch + "/accounts", "account_id", ["updated_at", "record_id"]).select(*J.ACCOUNT_COLUMNS).collect()
     assert_same_bag(got, duck("odd").execute(J.STREAM_ACCOUNT_UPSERT_SQL).fetchall())
 
 
