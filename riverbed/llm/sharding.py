@@ -5,8 +5,9 @@ counts the exact bytes below some candidate keys; the counts are added up, and e
 sought again between the two candidates around it until it is close enough.  Only counts travel
 until then; the rows themselves are exchanged once, each to its final place.
 
-The key is a hash of the text followed by a few bits of a hash of the id, and candidates are first
-tried between texts.  So equal texts share a shard, unless there are too many of them for that.
+The key is a hash of the text followed by a few bits of a hash of the id.  A boundary that falls among
+equal texts moves to the nearest gap between texts, so copies share a shard.  Only where the copies of
+one text hold more than a tenth of a shard's bytes may a boundary pass between them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from riverbed.sources.tables import read_table
 SHARDS = 16
 # how far a boundary may lie from its ideal place, as a share of a range between boundaries
 TOLERANCE = 0.002
+# largest group of equal texts that is never split, as a share of a shard's bytes
+TOGETHER = 0.1
 KEY_BITS = 63
 ID_BITS = 23
 # candidate keys counted in one round
@@ -40,16 +43,20 @@ def _range_of(key: Column, bounds: list[int]) -> Column:
     return place.asNondeterministic()(key)
 
 
-def find_splitters(keys: DataFrame, ranges: int, tolerance: float = TOLERANCE) -> list[int]:
-    """``ranges - 1`` keys that cut ``keys`` (``key`` of 63 bits, ``size``) into ranges of near equal size."""
+def find_splitters(keys: DataFrame, ranges: int, tolerance: float = TOLERANCE, together: float = 0) -> list[int]:
+    """``ranges - 1`` keys that cut ``keys`` (``key`` of 63 bits, ``size``) into ranges of near equal size.
+
+    Keys that are equal but for their last :data:`ID_BITS` bits are a group; a group of no more than the
+    share ``together`` of all bytes is not cut.
+    """
     total = keys.agg(F.sum("size")).first()[0] or 0
     slack = tolerance * total / ranges
     step = 1 << max(1, (PROBES // ranges).bit_length() - 1)
     found: dict[int, int] = {}
     open_at = {i: 0 for i in range(1, ranges)}  # splitter number: low end of where it lies
-    width = 1 << KEY_BITS
+    width, group = 1 << KEY_BITS, 1 << ID_BITS
     while open_at:
-        finer = max(1, width // step)
+        finer = max(group if width > group else 1, width // step)
         probes = sorted({lo + k * finer for lo in open_at.values() for k in range(width // finer + 1)} - {1 << KEY_BITS})
         counts = dict(keys.groupBy(_range_of(F.col("key"), probes).alias("at")).agg(F.sum("size")).collect())
         below = np.cumsum([counts.get(i, 0) for i in range(len(probes))]).tolist()  # bytes below each probe
@@ -57,7 +64,8 @@ def find_splitters(keys: DataFrame, ranges: int, tolerance: float = TOLERANCE) -
             goal = total * i / ranges
             at = min(max(bisect_left(below, goal), 1), len(probes) - 1)
             near = min((at - 1, at), key=lambda k: abs(below[k] - goal))
-            if abs(below[near] - goal) <= slack or finer == 1:
+            whole = finer == group and below[at] - below[at - 1] <= together * total
+            if abs(below[near] - goal) <= slack or whole or finer == 1:
                 found[i] = probes[near]
                 del open_at[i]
             else:
@@ -71,8 +79,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id"
     """``docs`` with ``size``, ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0 without gaps in each shard).
 
     ``size`` is the text's UTF-8 bytes plus one, for null texts one.  Shards differ in size by little
-    more than the tolerance or one text, whichever is larger.  Rows that are equal in id and text are
-    one key and stay together.  Existing columns of these names are replaced.
+    more than the tolerance or the copies of one text, whichever is larger.  Equal texts share a shard
+    unless they hold more than :data:`TOGETHER` of its bytes; rows that are equal in id and text always
+    do.  Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
     ids = (1 << ID_BITS) - 1
@@ -81,7 +90,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id"
     sized = docs.withColumns({"size": F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long") + 1, "_key": key})
     keys = sized.select(F.col("_key").alias("key"), "size").checkpoint()
     parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
-    bounds = find_splitters(keys, shards * parts, tolerance)
+    bounds = find_splitters(keys, shards * parts, tolerance, TOGETHER / shards)
     rows = dict(keys.groupBy(_range_of(F.col("key"), bounds).alias("range")).count().collect())
     before = [sum(rows.get(r, 0) for r in range(i - i % parts, i)) for i in range(shards * parts)]
     ordered = Window.partitionBy("_range").orderBy("_key", F.col(id_col))
@@ -93,7 +102,11 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id"
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 16 shards of near equal bytes."""
-    placed = shard_by_bytes(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
-    return placed.select("doc_id", "size", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
-                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Every document's place in 16 shards of near equal bytes.
+
+    The checksum is taken where the text is read, so texts are not exchanged.
+    """
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).withColumn(
+        "text_crc32", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+    return shard_by_bytes(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                       F.lit(None).cast("int").alias("grown_shard"))

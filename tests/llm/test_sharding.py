@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
-from riverbed.llm.sharding import shard_by_bytes
+from riverbed.llm.sharding import document_shards, shard_by_bytes
 from tests.llm.rows import documents, prose
 
 
@@ -32,7 +33,27 @@ def test_small_groups_of_copies_share_a_shard(spark):
     for s, rows in shards.items():
         for r in rows:
             where[r.text].add(s)
-    assert sum(len(s) > 1 for s in where.values()) <= 3
+    assert all(len(s) == 1 for s in where.values())
+
+
+def test_documents_in_shards(spark, scratch):
+    texts = [None, "", "É" * 50, "a b", "a b"] + [prose(i, 20) for i in range(400)]
+    documents(spark, texts).write.parquet(scratch + "/documents.parquet")
+    placed = document_shards(spark, scratch)
+    got = {r.doc_id: r for r in placed.collect()}
+    for i, text in enumerate(texts):
+        body = (text or "").encode()
+        assert (got[i]["size"], got[i].text_crc32, got[i].law, got[i].grown_shard) == (len(body) + 1, zlib.crc32(body), "bytes", None)
+    sizes, slots = defaultdict(int), defaultdict(list)
+    for r in got.values():
+        sizes[r.shard] += r["size"]
+        slots[r.shard].append(r.slot)
+    assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 300
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert got[3].shard == got[4].shard
+    # texts are read, but not exchanged
+    exchange = placed._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1].splitlines()[1]
+    assert "text#" not in exchange
 
 
 def test_few_rows_and_none(spark):
