@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +15,37 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+# edges that a task joins to groups at once
+LOCAL_EDGES = 1 << 20
+
+
+def _joined_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges with the same components: every node of some neighbouring edges, with the smallest it is joined to."""
+    held, size = [], 0
+
+    def groups() -> pa.RecordBatch:
+        a, b = (np.concatenate([x.column(k).to_numpy(zero_copy_only=False) for x in held]) for k in range(2))
+        nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        root = np.arange(len(nodes))
+        merge_groups(root, place[:len(a)], place[len(a):])
+        moved = root != np.arange(len(nodes))
+        return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], names=["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= LOCAL_EDGES:
+            yield groups()
+            held, size = [], 0
+    if held:
+        yield groups()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``node, component`` for every node of ``edges``: the smallest node id it can reach.
+    """``node, component`` for every node of ``edges`` (long): the smallest node id it can reach.
 
-    Alternates two kinds of rounds until the edges stop changing: first every node points its
+    First every task joins the edges it holds, a bounded number at a time, which leaves short paths.  Then it
+    alternates two kinds of rounds until the edges stop changing: first every node points its
     larger neighbours at its smallest neighbour, then every node points itself and its smaller
     neighbours there.  Both keep the components and shorten the paths, so the number of rounds
     grows with the logarithm of a component's size.  Minima are pre-aggregated in every task and
@@ -24,7 +54,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     e = (edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
          .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    e = e.distinct().checkpoint()
+    e = e.distinct().mapInArrow(_joined_locally, "a long, b long").distinct().checkpoint()
     before = _state(e)
     while before[0]:
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
