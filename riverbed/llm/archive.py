@@ -30,7 +30,7 @@ def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
     The payload is the page's HTML in UTF-8, for null HTML empty.  Of the records with equal payloads
     of at least ``revisit_bytes``, that with the largest page id is a response and the others, those
     without an id too, are revisits of it.  Null ids and URLs leave their header fields empty, and
-    control characters in URLs are escaped.
+    spaces and control characters in URLs are percent-encoded.  The date is the time of writing.
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     facts = pages.select("page_id", "url", F.sha2(html, 256).alias("digest"), F.sha1(html).alias("sha1"),
@@ -40,11 +40,16 @@ def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
     facts = facts.join(holders, "digest", "left")
     # repeated rows of the holder's own id are responses too
     revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("holder")), F.lit(False)) & F.col("holder").isNotNull()
-    uri = F.regexp_replace(F.coalesce(F.col("url"), F.lit("")), r"[\x00-\x20\x7F]", "%20")
+    url, unsafe = F.coalesce(F.col("url"), F.lit("")), r"[\x00-\x20\x7F]"
+    encoded = F.transform(F.split(url, ""), lambda c: F.when(
+        c.rlike(unsafe), F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(c)), 2, "0"))).otherwise(c))
+    uri = F.when(url.rlike(unsafe), F.array_join(encoded, "")).otherwise(url)
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     lines = [F.lit("WARC/1.1"),
              F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
              F.concat(F.lit("WARC-Record-ID: "), urn("page_id")),
+             F.concat(F.lit("WARC-Date: "), now),
              F.concat(F.lit("WARC-Target-URI: "), uri),
              F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
              F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), urn("holder"))),

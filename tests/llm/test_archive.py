@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,12 @@ def test_round_trip(spark, scratch):
         want.append((i or -1, len(body), hashlib.sha1(body).hexdigest(), "revisit" if revisit else "response", 9 if revisit else None))
     key = lambda r: (r[0], r[1])
     assert sorted([(r.page_id or -1, *r[1:5]) for r in got], key=key) == sorted(want, key=key)
+    assert {r.page_id: r.target_uri for r in got}[4] == "u%0D%0AWARC-Type:%20x"
     assert spark.read.parquet(scratch + "/out/payloads").count() == 4
+    dates = spark.read.parquet(scratch + "/out/headers").select(archive.header_field("WARC-Date").alias("date")).collect()
+    for r in dates:
+        age = datetime.now(timezone.utc) - datetime.strptime(r.date, "%Y-%m-%dT%H:%M:%S%z")
+        assert timedelta(0) <= age < timedelta(minutes=10)
 
 
 def test_damaged_payload_is_an_error(spark, scratch):
