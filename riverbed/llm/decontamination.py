@@ -3,7 +3,8 @@
 Every task turns the texts it reads into a shard: the word numbers of all its texts in one long
 array.  The shard's suffixes are sorted by their first words, and each suffix of the benchmark
 that could be a whole match is looked up by binary search.  The range it finds is the list of
-places where the benchmark's words occur verbatim; neighbouring places join to the longest match.
+places where the benchmark's words occur verbatim.  A match goes on while neighbouring places hold
+neighbouring windows of one item, which gives the longest match.
 
 A match needs a full window of benchmark words, so a suffix that meets a word unknown to the
 benchmark too early is left out of the sort.  That changes no result and keeps the sort small.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.texts import words_of
+from riverbed.sources.sinks import stored
 from riverbed.sources.tables import read_table
 
 WINDOW = 10
@@ -41,12 +43,19 @@ class BenchmarkSuffixes:
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
         self.window, self.vocabulary, owners = window, {}, {}
+        held = []  # the window that begins at each place of the items, none between two items
         for item, text in items:
             ws = words_of(text)
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in ws]
+            held.append(None)
             for i in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(tuple(ids[i:i + window]), set()).add(item)
+                held.append(tuple(ids[i:i + window]))
+                owners.setdefault(held[-1], set()).add(item)
         windows = sorted(owners)
+        number = {w: i for i, w in enumerate(windows)}
+        at = np.array([number.get(w, -1) for w in held], np.int64)
+        self.places = np.argsort(at, kind="stable")  # places in the items, by window
+        self.first = np.searchsorted(at[self.places], np.arange(len(windows) + 1))
         self.owners = [sorted(owners[w]) for w in windows]
         self.lengths = np.array([len(w) for w in windows], np.int64)
         self.shortest = int(self.lengths.min()) if windows else 0
@@ -70,6 +79,23 @@ class BenchmarkSuffixes:
         return suffixes[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())], found
 
 
+    def longest(self, places: np.ndarray, windows: np.ndarray) -> int:
+        """Words of the longest match with one item, from the windows found at ``places`` of a text."""
+        best = int(self.lengths[windows].max())
+        whole = self.lengths[windows] == self.window
+        order = np.argsort(places[whole])
+        # windows matched in a row, up to each place in the items
+        in_row, ended, before = np.zeros(len(self.places), np.int32), -2, self.places[:0]
+        for place, w in zip(places[whole][order].tolist(), windows[whole][order].tolist()):
+            here = self.places[self.first[w]:self.first[w + 1]]
+            grown = in_row[here - 1] + 1 if place == ended + 1 else np.ones(len(here), np.int32)
+            in_row[before] = 0
+            in_row[here] = grown
+            ended, before = place, here
+            best = max(best, int(grown.max()) + self.window - 1)
+        return best
+
+
 def _shards(texts: pd.Series) -> Iterator[list[list[bytes]]]:
     """The words of the texts, in groups of about :data:`SHARD_WORDS`."""
     group, size = [], 0
@@ -83,13 +109,7 @@ def _shards(texts: pd.Series) -> Iterator[list[list[bytes]]]:
         yield group
 
 
-def _runs(hit: np.ndarray) -> np.ndarray:
-    """Lengths of the runs of true values."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
-    return edges[1::2] - edges[::2]
-
-
-def _search(index: BenchmarkSuffixes, texts: pd.Series, hits: pd.Series, items: pd.Series) -> pd.DataFrame:
+def _search(index: BenchmarkSuffixes, texts: pd.Series, hits: pd.Series, items: pd.Series, longest: pd.Series) -> pd.DataFrame:
     """Matches of one benchmark block in a batch of texts, added to those of the blocks before."""
     rows, done, known = [], 0, index.vocabulary.get
     for group in _shards(texts):
@@ -104,6 +124,8 @@ def _search(index: BenchmarkSuffixes, texts: pd.Series, hits: pd.Series, items:
         np.add.at(cover, places + index.lengths[windows], -1)
         hit = np.cumsum(cover)[:-1] > 0
         doc = np.searchsorted(starts, places, "right") - 1
+        order = np.argsort(doc, kind="stable")
+        places, windows, doc = places[order], windows[order], doc[order]
         found: dict[int, set[str]] = {}
         for d, w in np.unique(np.stack([doc, windows], 1), axis=0) if len(doc) else ():
             found.setdefault(int(d), set()).update(index.owners[w])
@@ -115,7 +137,11 @@ def _search(index: BenchmarkSuffixes, texts: pd.Series, hits: pd.Series, items:
             own = hit[starts[d]:starts[d] + n]
             if before is not None:
                 own = own | np.unpackbits(np.frombuffer(before, np.uint8), count=n).astype(bool)
-            rows.append((int(n), int(own.sum()), int(_runs(own).max()), np.packbits(own).tobytes(),
+            part = slice(*np.searchsorted(doc, [d, d + 1]))
+            match = index.longest(places[part], windows[part]) if d in found else 0
+            if before is not None:
+                match = max(match, int(longest.iloc[done + d]))
+            rows.append((int(n), int(own.sum()), match, np.packbits(own).tobytes(),
                          sorted(found.get(d, set()) | set([] if names is None else names))))
         done += len(group)
     return pd.DataFrame(rows, columns=["n_words", "n_hit", "longest", "hits", "items"])
@@ -123,9 +149,9 @@ def _search(index: BenchmarkSuffixes, texts: pd.Series, hits: pd.Series, items:
 
 def _searcher(index: Broadcast):
     @F.pandas_udf(MATCHES)
-    def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, hits, items in batches:
-            yield _search(index.value, texts, hits, items)
+    def search(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _search(index.value, *batch)
 
     return search.asNondeterministic()
 
@@ -135,11 +161,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     """``docs`` with struct ``out_col`` of :data:`MATCHES`: the words that occur in benchmark items.
 
     An item's windows are its runs of ``window`` words, or the whole item when it is shorter; a word
-    is hit when it lies in an occurrence of any window.  ``longest`` is the longest unbroken run of
-    hit words, ``hits`` one bit per word (null without hits), ``items`` the sorted ids of the items
+    is hit when it lies in an occurrence of any window.  ``longest`` is the most words in a row that
+    one item has too, ``hits`` one bit per word (null without hits), ``items`` the sorted ids of the items
     found.  Null and wordless texts have no words and no hits; items without words match nothing and
     those without an id are left out.  An existing column named ``out_col`` is replaced.  A benchmark
-    of more than :data:`BLOCK_BYTES` is searched in blocks, one after the other in the same pass.
+    of more than :data:`BLOCK_BYTES` is searched in blocks; each one's matches are stored before the
+    next is loaded.
     """
     spark = docs.sparkSession
     tests = benchmark.select(F.col(item_col).cast("string").alias("item"),
@@ -151,9 +178,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     for b in range(blocks):
         rows = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).collect()
         index = spark.sparkContext.broadcast(BenchmarkSuffixes([(r.item, bytes(r.text)) for r in rows], window))
-
         out = out.withColumn(out_col, _searcher(index)(
-            F.col(text_col).cast("binary"), F.col(f"`{out_col}`.hits"), F.col(f"`{out_col}`.items")))
+            F.col(text_col).cast("binary"), *(F.col(f"`{out_col}`.{part}") for part in ("hits", "items", "longest"))))
+        if b < blocks - 1:
+            out = stored(out, "benchmark_matches")
+            index.destroy()
     return out
 
 

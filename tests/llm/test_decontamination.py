@@ -17,7 +17,7 @@ def plain_words(text):
 
 
 def brute(text, items):
-    words, hit, found = plain_words(text), set(), set()
+    words, hit, found, longest = plain_words(text), set(), set(), 0
     for item, t in items:
         ws = plain_words(t)
         for i in range(max(1, len(ws) - 9) if ws else 0):
@@ -26,7 +26,11 @@ def brute(text, items):
                 if words[p:p + len(window)] == window:
                     hit |= set(range(p, p + len(window)))
                     found.add(str(item))
-    return len(words), len(hit), sorted(found)
+                    n = len(window)
+                    while p + n < len(words) and ws[i + n:i + n + 1] == [words[p + n]]:
+                        n += 1
+                    longest = max(longest, n)
+    return len(words), len(hit), longest, sorted(found)
 
 
 def test_matches_equal_brute_force_for_any_number_of_blocks(spark, monkeypatch):
@@ -35,12 +39,15 @@ def test_matches_equal_brute_force_for_any_number_of_blocks(spark, monkeypatch):
     cut = items[7][1].split()
     texts = [None, "", "...", prose(50, 40), "x, " + items[5][1].upper().replace(" ", " - ") + " y",
              prose(51, 30) + " " + " ".join(cut[3:14]) + " z", " ".join(cut[3:12]), items[0][1], "a SHORT; item. short item",
-             " ".join(t or "" for _, t in items), (items[4][1] + " ") * 3]
+             " ".join(t or "" for _, t in items), (items[4][1] + " ") * 3,
+             " ".join(cut[:10] + items[6][1].split()[5:15]), "ab " * 30]
+    items.append((30, "ab " * 14))
+    bench = bench.unionByName(spark.createDataFrame(items[-1:], bench.schema))
     want = [brute(t, items) for t in texts]
     for size in (1 << 20, 150):
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
         rows = decontamination.benchmark_matches(documents(spark, texts), bench).orderBy("doc_id").collect()
-        assert [(r.matches.n_words, r.matches.n_hit, r.matches["items"]) for r in rows] == want
+        assert [(r.matches.n_words, r.matches.n_hit, r.matches.longest, r.matches["items"]) for r in rows] == want
 
 
 def test_search_in_many_small_shards(monkeypatch):
@@ -48,7 +55,7 @@ def test_search_in_many_small_shards(monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_WORDS", 3)
     index = decontamination.BenchmarkSuffixes([("a", b"p q r"), ("b", b"q r s t")], 3)
     none = pd.Series([None] * 4, dtype=object)
-    got = decontamination._search(index, pd.Series([b"x p q r s", b"q r", None, b"q r s t t"]), none, none)
+    got = decontamination._search(index, pd.Series([b"x p q r s", b"q r", None, b"q r s t t"]), none, none, none)
     assert list(got.n_hit) == [4, 0, 0, 4] and list(got["items"]) == [["a", "b"], [], [], ["b"]]
 
 
