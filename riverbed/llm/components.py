@@ -15,8 +15,8 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-# edges that a task joins to groups at once
-LOCAL_EDGES = 1 << 20
+# edges that a task joins to groups at once, and that make a further task worth while
+LOCAL_EDGES = 1 << 18
 
 
 def _joined_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,28 +44,33 @@ def _joined_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node, component`` for every node of ``edges`` (long): the smallest node id it can reach.
 
-    First every task joins the edges it holds, a bounded number at a time, which leaves short paths.  Then it
+    First every task joins the edges it holds, a bounded number at a time, which leaves short paths, or
+    none where one task is enough for all edges.  Otherwise it then
     alternates two kinds of rounds until the edges stop changing: first every node points its
     larger neighbours at its smallest neighbour, then every node points itself and its smaller
     neighbours there.  Both keep the components and shorten the paths, so the number of rounds
     grows with the logarithm of a component's size.  Minima are pre-aggregated in every task and
-    joined back from a checkpoint, so a node with very many edges is spread over tasks.
+    joined back from a checkpoint, so a node with very many edges is spread over tasks.  The number of
+    tasks, and so of files, follows the number of edges.
     Edges with a null end and edges from a node to itself are ignored.
     """
     e = (edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
          .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    e = e.distinct().mapInArrow(_joined_locally, "a long, b long").distinct().checkpoint()
+    e = e.distinct().checkpoint()
     before = _state(e)
-    while before[0]:
+    tasks = -(-before[0] // LOCAL_EDGES)
+    if tasks:
+        e = e.coalesce(tasks).mapInArrow(_joined_locally, "a long, b long").distinct().coalesce(tasks).checkpoint()
+    while tasks > 1:
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).coalesce(tasks).checkpoint()
         e = (both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-             .where("a != b").distinct().checkpoint())
-        low = e.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
+             .where("a != b").distinct().coalesce(tasks).checkpoint())
+        low = e.groupBy("a").agg(F.min("b").alias("m")).coalesce(tasks).checkpoint()
         joined = e.join(low, "a")
         e = (joined.select("a", F.col("m").alias("b"))
              .unionByName(joined.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-             .distinct().checkpoint())
+             .distinct().coalesce(tasks).checkpoint())
         after = _state(e)
         if after == before:
             break

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from riverbed.llm import simhash
+from riverbed.llm import components, simhash
 from riverbed.llm.components import connected_components
 from tests.llm.rows import documents, prose
 
@@ -108,7 +108,9 @@ def test_rows_without_an_id_link_others(spark, monkeypatch):
     assert {r.component_id for r in simhash.near_duplicate_groups(table).collect()} == {1}
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [components.LOCAL_EDGES, 40])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "LOCAL_EDGES", edges_per_task)
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(200, 300)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(51)}, 100: 100, **{i: 100 for i in range(200, 300)}}
