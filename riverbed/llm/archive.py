@@ -6,7 +6,8 @@ keeps two tables.  ``payloads`` holds every distinct payload once, under its SHA
 the two and gives the original records back, revisits with their full payload included.
 
 Both tables are bucketed by digest, so the join reads matching buckets side by side and moves no
-payload over the network.
+payload over the network.  Headers of a payload that very many records share are spread over several
+buckets, and reading sends that payload to each of them.
 """
 
 from __future__ import annotations
@@ -21,22 +22,26 @@ from riverbed.sources.tables import read_table
 
 # shorter payloads are not worth a revisit record
 REVISIT_BYTES = 1000
+# records with the same payload that one bucket holds, or about as many
+BUCKET_COPIES = 5000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """``digest, header``: a WARC record for every row of ``pages`` (``page_id, url, html``).
+    """``digest, place, header``: a WARC record for every row of ``pages`` (``page_id, url, html``).
 
     The payload is the page's HTML in UTF-8, for null HTML empty.  Of the records with equal payloads
     of at least ``revisit_bytes``, that with the largest page id is a response and the others, those
     without an id too, are revisits of it.  Null ids and URLs leave their header fields empty, and
     spaces and control characters in URLs are percent-encoded.  The date is the time of writing.
+    ``place`` is the digest, followed by the number of a part where over ``BUCKET_COPIES`` records share it.
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     facts = pages.select("page_id", "url", F.sha2(html, 256).alias("digest"), F.sha1(html).alias("sha1"),
                          F.octet_length(html).alias("bytes"))
-    holders = facts.where(F.col("bytes") >= revisit_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1 and holder is not null")
+    large = F.col("bytes") >= revisit_bytes
+    holders = facts.groupBy("digest").agg(F.max(F.when(large, F.col("page_id"))).alias("holder"),
+                                          F.count(F.lit(1)).alias("n")).where("n > 1")
     facts = facts.join(holders, "digest", "left")
     # repeated rows of the holder's own id are responses too
     revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("holder")), F.lit(False)) & F.col("holder").isNotNull()
@@ -56,7 +61,9 @@ def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
              F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")),
              F.lit("Content-Type: text/html; charset=utf-8"),
              F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string"))]
-    return facts.select("digest", F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n")).alias("header"))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.col("n") / BUCKET_COPIES))
+    place = F.when(F.col("n") > BUCKET_COPIES, F.concat_ws("/", "digest", part)).otherwise(F.col("digest"))
+    return facts.select("digest", place.alias("place"), F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n")).alias("header"))
 
 
 def write_archive(pages: DataFrame, name: str, folder: str) -> None:
@@ -69,14 +76,22 @@ def write_archive(pages: DataFrame, name: str, folder: str) -> None:
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     payloads = pages.select(F.sha2(html, 256).alias("digest"), html.alias("payload")).groupBy("digest").agg(
         F.first("payload").alias("payload"))
-    for part, table in (("headers", page_records(pages).repartition(buckets, "digest")), ("payloads", payloads)):
-        (table.write.bucketBy(buckets, "digest").sortBy("digest").option("path", f"{folder}/{part}").format("parquet")
+    for part, key, table in (("headers", "place", page_records(pages).repartition(buckets, "place")),
+                             ("payloads", "digest", payloads)):
+        (table.write.bucketBy(buckets, key).sortBy(key).option("path", f"{folder}/{part}").format("parquet")
          .saveAsTable(f"{name}_{part}"))
 
 
 def read_archive(spark: SparkSession, name: str) -> DataFrame:
     """``header, payload`` of every record; fails on a payload that no longer has its digest."""
-    found = spark.table(f"{name}_headers").join(spark.table(f"{name}_payloads").hint("merge"), "digest", "left")
+    headers = spark.table(f"{name}_headers")
+    payloads = spark.table(f"{name}_payloads").withColumnRenamed("digest", "held")
+    spread = headers.where("place != digest")
+    found = headers.where("place = digest").join(payloads.hint("merge"), F.col("place") == F.col("held"), "left")
+    if not spread.isEmpty():
+        copies = payloads.join(spread.select("digest", F.col("place").alias("copy")).distinct(), F.col("held") == F.col("digest"))
+        found = found.unionByName(spread.join(copies.select("copy", "held", "payload").hint("merge"),
+                                              F.col("place") == F.col("copy"), "left").drop("copy"))
     intact = F.sha2("payload", 256).eqNullSafe(F.col("digest"))
     return found.select("header", F.when(intact, F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged or missing payload "), F.col("digest"))).cast("binary")).alias("payload"))

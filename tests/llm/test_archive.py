@@ -14,7 +14,9 @@ from riverbed.llm import archive
 PAGES = "page_id long, url string, html string"
 
 
-def test_round_trip(spark, scratch):
+@pytest.mark.parametrize("bucket_copies", [archive.BUCKET_COPIES, 1])
+def test_round_trip(spark, scratch, monkeypatch, bucket_copies):
+    monkeypatch.setattr(archive, "BUCKET_COPIES", bucket_copies)
     long, short = "É<p>" * 400, "<p>"
     rows = [(1, "http://a/", long), (9, "http://a/2", long), (4, "u\r\nWARC-Type: x", long), (None, None, long),
             (5, "s", short), (6, "s", short), (7, "n", None), (8, "e", ""), (2, "o", "x" * 1000), (2, "o", "x" * 1000)]
