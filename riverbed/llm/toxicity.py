@@ -32,6 +32,8 @@ IDENTITY_TERMS = (
 TRAINING_ROWS = 12_000
 SWAP_PENALTY = 1.0
 SHRINK = 3e-5
+# least loss in three-fold cross-validation within training rows
+PRIOR, DEVIATIONS = 10.0, 3.0
 THRESHOLD = 0.3
 STEM = 5
 
@@ -51,7 +53,7 @@ def _train(rows: pd.DataFrame, swap_penalty: float) -> np.ndarray:
     own = SparseRows(list(rows["own"]))
     twin = np.flatnonzero(rows["swapped"].notna().to_numpy())
     other = SparseRows(list(rows["swapped"].iloc[twin]))
-    lean = log_odds(own, y)
+    lean = log_odds(own, y, PRIOR, DEVIATIONS)
     own, other = own.scaled(lean), other.scaled(lean)
 
     def gradient(x: np.ndarray) -> np.ndarray:
