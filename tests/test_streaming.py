@@ -130,6 +130,30 @@ def test_running_count_carries_state_across_restarts(spark, scratch, tmp_path):
     assert_same_bag(got, duck("odd").execute(J.STREAM_RUNNING_COUNT_SQL).fetchall())
 
 
+def test_running_count_orders_clicks_across_the_files_of_a_table(spark, scratch, tmp_path):
+    """Files that are there together are numbered together, whichever of them was written first."""
+    folder = tmp_path / "user_clicks.parquet"
+    folder.mkdir()
+    for i, part in enumerate(chunks("user_clicks", "arrival_ts", 3)):
+        pq.write_table(part, folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1e9 - i, 1e9 - i))
+    got = J.stream_running_count(spark, str(tmp_path), scratch).collect()
+    assert len(os.listdir(f"{scratch}/totals")) == 1
+    assert_same_bag(got, duck("odd").execute(J.STREAM_RUNNING_COUNT_SQL).fetchall())
+
+
+def test_a_replayed_batch_counts_no_click_twice(spark, scratch, tmp_path):
+    inbox = Inbox(tmp_path)
+    for p in chunks("user_clicks", "arrival_ts", 2):
+        inbox.put(p)
+        run_to_end(J.start_running_count(spark, inbox.path, scratch))
+    for mark in ("1", ".1.crc"):  # as if the job had stopped before the last batch was marked as done
+        os.rename(f"{scratch}/checkpoint/commits/{mark}", f"{tmp_path}/{mark}")
+    run_to_end(J.start_running_count(spark, inbox.path, scratch))
+    assert os.path.exists(f"{scratch}/checkpoint/commits/1")
+    assert_same_bag(spark.read.parquet(scratch + "/out").collect(), duck("odd").execute(J.STREAM_RUNNING_COUNT_SQL).fetchall())
+
+
 def test_alerts_do_not_depend_on_the_batches(spark, scratch, tmp_path):
     inbox, catalogue = Inbox(tmp_path), spark.read.parquet(data_dir("odd") + "/sensors.parquet")
     for p in chunks("sensor_readings", "arrival_ts", 4):
