@@ -24,30 +24,34 @@ from riverbed.streaming.sources import (ACCOUNT_FEED_SCHEMA, CLICK_SCHEMA, CONTR
 # -- results held back by timers ------------------------------------------------------
 
 HOLD_SECONDS = 600
+USER_GROUPS = 16
 REPORT_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()), *[
     T.StructField(c, T.LongType()) for c in ("window", "reported", "clicks", "events")]])
-HELD_SCHEMA = T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("window", "due", "clicks", "events")])
+HELD_SCHEMA = T.StructType([T.StructField("users", T.ArrayType(T.StringType())), *[
+    T.StructField(c, T.ArrayType(T.LongType())) for c in ("user", "window", "due", "clicks", "events")]])
 
 
 def _hold_back(hold: int):
-    """State per user and hour: the totals of its minute windows, and when each is due (0: no timer runs).
+    """State per hour and group of users: the totals of their minute windows, and when each is due (0: no timer runs).
 
     Rows are taken in order of arrival.  A window is reported once the clock, which is the watermark of
     the arrival times, has reached its due time; the timeout wakes the state up when no rows come.  Times
-    are in microseconds.
+    are in microseconds.  A window names its user by the place in ``users``.
     """
     def report(key, batches, state):
-        control, user, _ = key
-        if control:
+        if key[0]:
             return
-        held = {w: [due, clicks, events] for w, due, clicks, events in zip(*state.get)} if state.exists else {}
+        held = {}
+        if state.exists:
+            users, *windows = state.get
+            held = {(users[u], w): [due, clicks, events] for u, w, due, clicks, events in zip(*windows)}
         out = []
         if not state.hasTimedOut:
             rows = pd.concat(list(batches)).sort_values("arrived", kind="stable")
-            for window, arrived, clicks in zip(rows["window"].tolist(), rows["arrived"].tolist(), rows["clicks"].tolist()):
-                totals = held.setdefault(window, [0, 0, 0])
+            for *window, arrived, clicks in zip(*(rows[c].tolist() for c in ("user_name", "window", "arrived", "clicks"))):
+                totals = held.setdefault(tuple(window), [0, 0, 0])
                 if totals[0] and arrived >= totals[0]:
-                    out.append((user, window, *totals))
+                    out.append((*window, *totals))
                     totals[0] = 0
                 totals[0] = totals[0] or arrived + hold
                 totals[1] += clicks
@@ -55,9 +59,10 @@ def _hold_back(hold: int):
         clock = state.getCurrentWatermarkMs() * 1000
         for window, totals in held.items():
             if totals[0] and totals[0] <= clock:
-                out.append((user, window, *totals))
+                out.append((*window, *totals))
                 totals[0] = 0
-        state.update(tuple(map(list, zip(*[(w, *totals) for w, totals in held.items()]))))
+        places = {user: i for i, user in enumerate(dict.fromkeys(user for user, _ in held))}
+        state.update((list(places), *map(list, zip(*[(places[user], w, *totals) for (user, w), totals in held.items()]))))
         waiting = [due for due, _, _ in held.values() if due]
         if waiting:
             state.setTimeoutTimestamp(-(-min(waiting) // 1000))
@@ -70,14 +75,16 @@ def start_delayed_results(spark: SparkSession, source: str, work: str, files_per
                           hold_seconds: int = HOLD_SECONDS):
     """Files have to arrive in the order of ``arrival_ts``; rows up to a minute out of order are in time.
 
-    The totals of a window are kept after its report, since clicks may still come for it.
+    The totals of a window are kept after its report, since clicks may still come for it.  Users share
+    their state in ``USER_GROUPS`` groups an hour, as a call for each user would cost more than its few rows.
     """
     s = with_control(spark, stream_files(spark, source, CLICK_SCHEMA, files_per_batch), work)
     s = s.where(F.col("user_name").isNotNull() | F.col(CONTROL)).withWatermark("arrival_ts", "1 minute")
     rows = s.select(CONTROL, "user_name", "arrival_ts", time_block("ts", 3600).alias("hour"),
+                    F.pmod(F.xxhash64("user_name"), F.lit(USER_GROUPS)).alias("group"),
                     (time_block("ts", 60) * 60_000_000).alias("window"), F.unix_micros("arrival_ts").alias("arrived"),
                     F.coalesce(F.col("clicks").cast("long"), F.lit(0)).alias("clicks"))
-    return start(rows.groupBy(CONTROL, "user_name", "hour").applyInPandasWithState(
+    return start(rows.groupBy(CONTROL, "hour", "group").applyInPandasWithState(
         _hold_back(hold_seconds * 1_000_000), REPORT_SCHEMA, HELD_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout), work)
 
 

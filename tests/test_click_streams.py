@@ -40,6 +40,22 @@ def test_a_window_reports_without_new_rows_of_its_user(spark, scratch, tmp_path)
     assert seen == [[], [], [("u", 601, 2)], [("u", 601, 2), ("u", 1201, 3), ("v", 1100, 1)]]
 
 
+def test_users_of_an_hour_share_their_state(spark, scratch, tmp_path):
+    inbox = Inbox(tmp_path)
+    inbox.put(clicks_table([arrival(i, f"u{i % 300}", i % 120, i % 120, i) for i in range(900)]))
+    query = C.start_delayed_results(spark, inbox.path, scratch)
+    run_to_end(query)
+    assert 1 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= C.USER_GROUPS
+    inbox.put(clicks_table([arrival(900, "v", 5000, 5000)]))
+    run_to_end(C.start_delayed_results(spark, inbox.path, scratch))
+    want = {}
+    for i in range(900):
+        n, clicks = want.get((f"u{i % 300}", i % 120 // 60), (0, 0))
+        want[f"u{i % 300}", i % 120 // 60] = n + 1, clicks + i
+    got = {(r.user_name, r.window_start.minute - T0.minute): (r.events, r.clicks) for r in C.delayed_results(spark, scratch).collect()}
+    assert got == want
+
+
 def test_clicks_match_updates_however_the_streams_come(spark, scratch, tmp_path):
     (tmp_path / "accounts").mkdir()
     inbox, feed = Inbox(tmp_path), Inbox(tmp_path / "accounts")
