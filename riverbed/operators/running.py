@@ -27,23 +27,28 @@ def _before(df: DataFrame, keys: list[str], order: list[str], totals: dict[str,
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], block: dict[str, Column],
-                   count_col: str = "seen", sums: dict[str, str] | None = None, group: Column | None = None) -> DataFrame:
+                   count_col: str = "seen", sums: dict[str, str] | None = None, group: Column | None = None,
+                   tasks: int | None = None) -> DataFrame:
     """Add ``count_col`` (1, 2, 3, ... per key in ``order``) and running ``sums``.
 
     ``block`` maps block column names to expressions that never decrease along ``order``
     within a key (a coarsening of the order); ``sums`` maps output column to the summed
     column (nulls count as 0, results are 64-bit).  ``group`` is a coarsening of the block columns
     for keys with very many blocks: offsets are then worked out inside each group of blocks, and
-    between the groups' totals, so no task receives all blocks of a key.  Keys and blocks must not be null
-    (filter null keys first); the offsets are joined on exactly the partitioning columns,
+    between the groups' totals, so no task receives all blocks of a key.  ``tasks`` fixes the number of tasks
+    that sort the rows and the blocks' totals, for rows that take far more memory than shuffled bytes.
+    Keys and blocks must not be null (filter null keys first); the offsets are joined on exactly the partitioning columns,
     so the rows are not shuffled a second time.
     """
+    def dealt(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(tasks, *by) if tasks else rows
+
     sums = sums or {}
     bcols = list(block)
     kb = keys + bcols
     # explicit not-null filters: the join would infer them on one branch only, and equal
     # branches let Spark reuse the single shuffle of the rows for both uses
-    d = df.withColumns(block).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in kb]))
+    d = dealt(df.withColumns(block).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in kb])), *kb)
     w_local = Window.partitionBy(*kb).orderBy(*order)
     upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.withColumn("_n_local", F.row_number().over(w_local))
@@ -57,9 +62,9 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str | Column], bl
         *[F.max_by(f"_s_local_{out}", "_n_local").alias(f"_s_block_{out}") for out in sums])
     totals = {"_off_n": "_n_block", **{f"_off_{out}": f"_s_block_{out}" for out in sums}}
     if group is None:
-        offsets = _before(per_block, keys, bcols, totals)
+        offsets = _before(dealt(per_block, *keys), keys, bcols, totals)
     else:
-        per_block = per_block.withColumn("_group", group)
+        per_block = dealt(per_block.withColumn("_group", group), *keys, "_group")
         inner = _before(per_block, keys + ["_group"], bcols, totals)
         per_group = per_block.groupBy(*keys, "_group").agg(*[F.sum(c).alias(c) for c in totals.values()])
         outer = _before(per_group, keys, ["_group"], {f"{off}_group": c for off, c in totals.items()})

@@ -274,19 +274,22 @@ def file_ranges(lines: DataFrame, ranges: int = 256) -> list[str]:
     return sorted(r[0] for r in files.where(F.pmod(F.xxhash64("file_name"), F.lit(every)) == 0).collect())
 
 
-def running_word_count(spark: SparkSession, data_dir: str, lines_per_block: int = 1024) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str, lines_per_block: int = 1024, bytes_per_task: int = 2**21) -> DataFrame:
     """Each word occurrence with how often the word has been seen so far in corpus order.
 
     Corpus order is file, line, position.  Hot words are counted per block of
     ``lines_per_block`` lines, blocks are totalled per range of files, and both are offset by what
-    came before (see :mod:`riverbed.operators.running`).
+    came before (see :mod:`riverbed.operators.running`).  Occurrences take many times the memory of
+    their text once sorted, so each task gets those of about ``bytes_per_task`` bytes of lines.
     """
     lines = corpus(spark, data_dir)
+    size = lines.agg(F.sum(F.octet_length("line").cast("long"))).first()[0] or 0
     occ = tokenize(lines, separators=WORD_SEPARATORS, token_col="word")
-    block = {"_bf": F.col("file_name"), "_bl": F.floor(F.col("line_no") / lines_per_block).cast("long")}
+    block = {"file_name": F.col("file_name"), "_bl": F.floor(F.col("line_no") / lines_per_block).cast("long")}
     cuts = F.lit(file_ranges(lines) or [""])
     return running_totals(occ, ["word"], ["file_name", "line_no", "position"], block, "seen",
-                          group=F.size(F.filter(cuts, lambda name: name <= F.col("_bf")))).select(
+                          group=F.size(F.filter(cuts, lambda name: name <= F.col("file_name"))),
+                          tasks=max(spark.sparkContext.defaultParallelism, size // bytes_per_task)).select(
         "file_name", "line_no", "position", "word", F.col("seen").cast("long"))
 
 

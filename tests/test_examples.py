@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -81,6 +82,18 @@ def test_map_lookup_keeps_words_seen_more_than_ten(spark, tables):
     assert (21, 10) in seen and (11, 11) in seen
 
 
+def test_running_word_count_takes_more_tasks_for_more_text(spark, tables):
+    words_of = [f"w{i % 40} w{i % 7}" for i in range(400)]
+    t = pa.table({"file_name": [f"f{i // 100}" for i in range(400)], "line_no": pa.array([i % 100 for i in range(400)], pa.int32()),
+                  "line": words_of})
+    df = words.running_word_count(spark, tables(corpus_lines=t), lines_per_block=16, bytes_per_task=100)
+    assert df.rdd.getNumPartitions() == sum(map(len, words_of)) // 100
+    last = {}
+    for r in df.collect():
+        last[r.word] = max(last.get(r.word, 0), r.seen)
+    assert last == Counter(w for line in words_of for w in line.split())
+
+
 def test_batches_of_three(spark, tables):
     n = 10
     t = pa.table({"reading_id": pa.array(range(1, n + 1), pa.int64()), "sensor_id": ["s"] * n,
