stream_count_trigger: users share their state in groups

Symptom: The job spent most of its CPU time in Python: 4146 CPU seconds per GB read, 3712 of them in the Python workers.
Evidence: The user function was called once per user and batch with about 100 rows or none; building the frames of a call costs milliseconds, the rows almost nothing.
Fix: State is kept per four hours of event time and group of users, so one call serves many users, and a busy user is spread over the time blocks. Work folders of the earlier version can't be resumed; start with a new one.
Effect: at 1 GB of input CPU 1677 -> 574 s, shuffle 0.19 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 10372 -> 1428 s, shuffle 1.16 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.01 GB, longest task 56 -> 9 s, peak JVM execution memory of a task 772 -> 168 MB; with hot keys, at 1 GB of input CPU 1776 -> 665 s, shuffle 0.19 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 268 -> 42 MB.

@@ -11,6 +11,7 @@ same work folder resumes exactly where the last committed batch ended.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -298,55 +299,58 @@ COUNT_EVERY = 3
 WINDOW_MS = 60_000
 COUNT_OUTPUT = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("window_ms", T.LongType()),
                              T.StructField("seen", T.LongType())])
-COUNT_STATE = T.StructType([T.StructField("windows", T.ArrayType(T.LongType())),
+COUNT_STATE = T.StructType([T.StructField("users", T.ArrayType(T.StringType())),
+                            T.StructField("windows", T.ArrayType(T.LongType())),
                             T.StructField("counts", T.ArrayType(T.LongType()))])
+COUNT_BLOCK_SECONDS = 4 * 3600
 
 
 def _count_emitter(every: int):
-    """State per user: the open minute windows and their counts.
+    """State per time block and group of users: the users' open minute windows and their counts.
 
-    Each call adds the batch's rows per window, emits every multiple of ``every`` a window
+    Each call adds the batch's rows per user and window, emits every multiple of ``every`` a window
     crosses, and flushes (emits the count when it is not a multiple) and forgets windows
     whose end is behind the watermark (which trails event time by the allowance).  The event-time timeout wakes
-    the user up when its oldest open window is due, so windows close without new rows.
+    the state up when its oldest open window is due, so windows close without new rows.
     """
     def emit(key, batches, state):
-        control, user = key
-        if control:
+        if pd.isna(key[0]):  # the control row
             return
-        open_ = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        marks_w, marks_c = [], []
+        open_ = {(user, w): c for user, w, c in zip(*state.get)} if state.exists else {}
+        marks = []
         if not state.hasTimedOut:
             for frame in batches:
-                for w, n in frame["window_ms"].value_counts().items():
-                    c = open_.get(int(w), 0)
-                    for m in range((c // every + 1) * every, c + int(n) + 1, every):
-                        marks_w.append(int(w))
-                        marks_c.append(m)
-                    open_[int(w)] = c + int(n)
+                for (user, w), n in Counter(zip(frame["user_name"].tolist(), frame["window_ms"].tolist())).items():
+                    c = open_.get((user, w), 0)
+                    marks.extend((user, w, m) for m in range((c // every + 1) * every, c + n + 1, every))
+                    open_[user, w] = c + n
         watermark = state.getCurrentWatermarkMs()
-        for w in sorted(open_):
-            if w + WINDOW_MS <= watermark:
-                c = open_.pop(w)
-                if c % every:
-                    marks_w.append(w)
-                    marks_c.append(c)
+        for user, w in [k for k in open_ if k[1] + WINDOW_MS <= watermark]:
+            c = open_.pop((user, w))
+            if c % every:
+                marks.append((user, w, c))
         if open_:
-            ws = sorted(open_)
-            state.update((ws, [open_[w] for w in ws]))
-            state.setTimeoutTimestamp(ws[0] + WINDOW_MS)
+            users, windows = zip(*open_)
+            state.update((list(users), list(windows), list(open_.values())))
+            state.setTimeoutTimestamp(min(windows) + WINDOW_MS)
         else:
             state.remove()
-        if marks_w:
-            yield pd.DataFrame({"user_name": [user] * len(marks_w), "window_ms": marks_w, "seen": marks_c})
+        if marks:
+            yield pd.DataFrame(marks, columns=COUNT_OUTPUT.names)
     return emit
 
 
 def start_count_trigger(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None,
-                        every: int = COUNT_EVERY):
+                        every: int = COUNT_EVERY, user_groups: int = 16):
+    """Users share their state in ``user_groups`` groups per time block, as a call for each user costs far more than
+    its few rows; a busy user's windows are spread over the blocks.  More groups keep each one small where very many
+    users are active; their number stays the same for a work folder.
+    """
     s = _user_clicks(spark, source, work, files_per_batch).withWatermark("ts", ALLOWANCE)
-    keyed = s.select(CONTROL, "user_name", "ts", F.unix_millis(F.window("ts", "1 minute").start).alias("window_ms"))
-    out = keyed.groupBy(CONTROL, "user_name").applyInPandasWithState(
+    group = time_block("ts", COUNT_BLOCK_SECONDS) * user_groups + F.pmod(F.xxhash64("user_name"), F.lit(user_groups))
+    keyed = s.select(F.when(~F.col(CONTROL), group).alias("group"), "user_name", "ts",
+                     F.unix_millis(F.window("ts", "1 minute").start).alias("window_ms"))
+    out = keyed.groupBy("group").applyInPandasWithState(
         _count_emitter(every), COUNT_OUTPUT, COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return start(out, work)
 

@@ -121,6 +121,24 @@ def test_count_trigger_emits_every_three_and_the_rest(spark, scratch, tmp_path):
     assert run_outputs == [[], [3], [3, 6]] and final == [3, 6, 7]
 
 
+def test_count_trigger_keeps_users_apart_that_share_their_state(spark, scratch, tmp_path):
+    """Forty users take at most one state row per group; rows without a user are left out and repeated rows count."""
+    inbox = Inbox(tmp_path)
+    users = ["", *(f"u{i}" for i in range(39))]
+    first = [click(i, u, 60 * (i % 3)) for i, u in enumerate(users)]
+    inbox.put(clicks_table([*first, *first, click(99, None, 5)]))
+    q = J.start_count_trigger(spark, inbox.path, scratch)
+    run_to_end(q)
+    assert 0 < q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 16
+    inbox.put(clicks_table([click(100 + i, u, 60 * (i % 3) + 30) for i, u in enumerate(users)] + [click(200, "u0", 5 * 3600)]))
+    run_to_end(J.start_count_trigger(spark, inbox.path, scratch))
+    assert {(r.user_name, r.seen) for r in spark.read.parquet(scratch + "/out").collect()} == {(u, 3) for u in users}
+    drain(spark, scratch, CLICK_SCHEMA)
+    run_to_end(J.start_count_trigger(spark, inbox.path, scratch))
+    got = sorted((r.user_name, r.seen) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == sorted([*((u, 3) for u in users), ("u0", 1)])
+
+
 def test_running_count_carries_state_across_restarts(spark, scratch, tmp_path):
     inbox = Inbox(tmp_path)
     for p in chunks("user_clicks", "arrival_ts", 3):
